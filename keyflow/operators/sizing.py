@@ -1,0 +1,19 @@
+"""Broadcast a join side only when its size is proven small.
+
+``small_side`` counts at most ``max_rows + 1`` rows of a (typically already
+aggregated) table; below the bound it returns the table with a broadcast
+hint, otherwise unchanged so Spark plans a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
