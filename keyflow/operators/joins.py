@@ -28,16 +28,19 @@ from keyflow.operators.running import time_bucket
 SIDE_COLUMNS = ("partition", "offset", "ts", "value")
 
 
-def _side(df: DataFrame, prefix: str, key: str) -> DataFrame:
+def _side(df: DataFrame, prefix: str, key: str, columns=SIDE_COLUMNS) -> DataFrame:
     return df.select(F.col(key).alias("key"),
-                     *[F.col(c).alias(f"{prefix}_{c}") for c in SIDE_COLUMNS])
+                     *[F.col(c).alias(f"{prefix}_{c}") for c in columns])
 
 
 def interval_pairs(left: DataFrame, right: DataFrame, within_seconds: int,
-                   key: str = "key") -> DataFrame:
-    """Every matching (left, right) pair: key, l_*, r_* columns."""
-    lt = _side(left, "l", key).withColumn("_b", time_bucket("l_ts", within_seconds))
-    rt = (_side(right, "r", key)
+                   key: str = "key", columns=SIDE_COLUMNS) -> DataFrame:
+    """Every matching (left, right) pair: key, l_*, r_* columns.
+
+    ``columns`` are the per-side columns carried along (``ts`` included).
+    """
+    lt = _side(left, "l", key, columns).withColumn("_b", time_bucket("l_ts", within_seconds))
+    rt = (_side(right, "r", key, columns)
           .withColumn("_rb", time_bucket("r_ts", within_seconds))
           .withColumn("_b", F.explode(F.array(F.col("_rb") - 1, F.col("_rb"), F.col("_rb") + 1)))
           .drop("_rb"))
