@@ -92,3 +92,16 @@ def _unmatched(side: DataFrame, pairs: DataFrame, me: str, other: str, emit: str
     empty = [F.lit(None).cast(t).alias(f"{other}_{c}") for c, t in
              zip(SIDE_COLUMNS, ("int", "long", "timestamp", "string"))]
     return alone.select(*cols, *empty)
+
+
+def eager_join_parts(left: DataFrame, right: DataFrame, within_seconds: int,
+                     key: str = "key") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(pairs, left records unmatched on arrival, right records unmatched on arrival).
+
+    The three parts of inner, left and outer joins with eager emission, from a
+    single pair computation; all share the pair columns (null for a missing
+    side) so they can be unioned.
+    """
+    pairs = interval_pairs(left, right, within_seconds, key)
+    return (pairs, _unmatched(left, pairs, "l", "r", "eager", key),
+            _unmatched(right, pairs, "r", "l", "eager", key))

@@ -43,15 +43,22 @@ def map_records(df: DataFrame, key: Column, value: Column,
     return df.select(*others, key.alias(key_name), value.alias(value_name))
 
 
-def flat_map_records(df: DataFrame, outputs: Sequence[tuple[Column, Column]],
+def flat_map_records(df: DataFrame, outputs: Sequence[tuple[Column, ...]],
                      seq: str = "seq", key_name: str = "key", value_name: str = "value") -> DataFrame:
-    """Emit one record per (key, value) expression pair; ``seq`` is its position.
+    """Emit 0..n records per input, one per ``(key, value[, condition])`` output.
 
-    A null pair (from ``when`` without ``otherwise``) emits nothing.
+    An output is emitted when its condition (default true) holds; ``seq`` is
+    its position in ``outputs``.  One ``posexplode``: no re-scan or union.
     """
-    items = F.array(*[F.struct(k.alias("k"), v.alias("v")) for k, v in outputs])
+    items = []
+    for out in outputs:
+        k, v = out[0], out[1]
+        item = F.struct(k.alias("k"), v.alias("v"))
+        if len(out) > 2:
+            item = F.when(F.coalesce(out[2], F.lit(False)), item)
+        items.append(item)
     others = [c for c in df.columns if c not in (key_name, value_name)]
-    exploded = df.select(*others, F.posexplode(items).alias(seq, "_kv"))
+    exploded = df.select(*others, F.posexplode(F.array(*items)).alias(seq, "_kv"))
     return exploded.filter(F.col("_kv").isNotNull()).select(
         *others, F.col(seq).cast("int").alias(seq),
         F.col("_kv.k").alias(key_name), F.col("_kv.v").alias(value_name))
