@@ -1,0 +1,77 @@
+"""Incremental (timestamp-mode) pulls from a database table.
+
+Each poll reads the rows whose update timestamp lies in
+``(cursor, poll_time]`` and then stores ``poll_time`` as the new cursor, so
+every row with a non-null update timestamp is pulled exactly once, at the
+first poll at or after its update.  The cursor lives in a small JSON file in
+a state folder; a restarted puller continues from it.
+
+``read_increment`` pushes the bounds into the database query and splits the
+read over ``num_partitions`` ranges of the timestamp column.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_increment(spark: SparkSession, url: str, table: str, ts_column: str,
+                   lower: dt.datetime | None, upper: dt.datetime,
+                   properties: dict | None = None, num_partitions: int = 8) -> DataFrame:
+    """Rows with ``lower < ts_column <= upper`` read over JDBC (bounds pushed down)."""
+    lo = lower.isoformat(sep=" ") if lower else None
+    hi = upper.isoformat(sep=" ")
+    where = f"{ts_column} <= TIMESTAMP '{hi}'" + (f" AND {ts_column} > TIMESTAMP '{lo}'" if lo else "")
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if lower is not None and num_partitions > 1:
+        reader = (reader.option("partitionColumn", ts_column).option("lowerBound", lo)
+                  .option("upperBound", hi).option("numPartitions", num_partitions))
+    return reader.load().where(where)
+
+
+def read_cursor(state_dir: str) -> dt.datetime | None:
+    path = os.path.join(state_dir, "cursor.json")
+    if not os.path.exists(path):
+        return None
+    with open(path) as f:
+        return dt.datetime.fromisoformat(json.load(f)["cursor"])
+
+
+def store_cursor(state_dir: str, cursor: dt.datetime) -> None:
+    """Replace the stored cursor atomically (write then rename)."""
+    os.makedirs(state_dir, exist_ok=True)
+    tmp = os.path.join(state_dir, "cursor.json.tmp")
+    with open(tmp, "w") as f:
+        json.dump({"cursor": cursor.isoformat()}, f)
+    os.replace(tmp, os.path.join(state_dir, "cursor.json"))
+
+
+def pull_once(source: DataFrame, ts_column: str, cursor: dt.datetime | None,
+              poll_time: dt.datetime) -> DataFrame:
+    """The rows one poll pulls from an already loaded source."""
+    ts = F.col(ts_column)
+    cond = ts <= F.lit(poll_time)
+    if cursor is not None:
+        cond = cond & (ts > F.lit(cursor))
+    return source.filter(cond).withColumn("poll_ts", F.lit(poll_time).cast("timestamp"))
+
+
+def poll_time_of(ts: Column, first_poll: dt.datetime, last_poll: dt.datetime, every: str = "1 day") -> Column:
+    """The poll that pulls a row updated at ``ts`` under a daily schedule.
+
+    The first poll at or after ``ts`` (the first poll for earlier rows); null
+    after the last poll or for a null ``ts``.
+    """
+    if every != "1 day":
+        raise ValueError("only daily polls aligned to midnight are supported")
+    day = F.date_trunc("day", ts)
+    nxt = F.when(ts == day, day).otherwise(day + F.expr("INTERVAL 1 DAY"))
+    poll = F.greatest(nxt, F.lit(first_poll).cast("timestamp"))
+    return F.when(ts.isNotNull() & (poll <= F.lit(last_poll).cast("timestamp")), poll)
