@@ -106,31 +106,45 @@ def frame_magic_ok(value: Column) -> Column:
 
 
 def _bytes_array(body: Column) -> Column:
-    h = F.hex(body)
+    """The body's bytes as ints 0..255.
+
+    Decoding as ISO-8859-1 maps every byte to the character with the same
+    code, which ``ascii`` returns.
+    """
+    text = F.decode(body, "ISO-8859-1")
     n = F.octet_length(body)
-    conv = F.transform(F.sequence(F.lit(1), n),
-                       lambda i: F.conv(F.substr(h, i * 2 - 1, F.lit(2)), 16, 10).cast("int"))
-    return F.when(n > 0, conv).otherwise(F.array().cast("array<int>"))
+    codes = F.transform(F.sequence(F.lit(1), n), lambda i: F.ascii(F.substr(text, i, F.lit(1))))
+    return F.when(n > 0, codes).otherwise(F.array().cast("array<int>"))
 
 
 _TYPE_CODE = {"int": 0, "long": 1, "boolean": 2, "string": 3}
 
 
-def _read_varint(arr: Column, pos: Column) -> Column:
-    """Struct (raw, len, done) of the varint starting at 0-based byte ``pos``.
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element transform)."""
+    return F.get(F.transform(F.array(value), body), 0)
 
-    A fold over the next ten bytes; ``done`` is false when no terminating
-    byte (high bit clear) was found.
-    """
-    init = F.struct(F.lit(0).cast("long").alias("raw"), F.lit(0).alias("len"), F.lit(False).alias("done"))
 
-    def merge(s: Column, b: Column) -> Column:
-        bits = F.call_function("shiftleft", b.bitwiseAND(F.lit(0x7F)).cast("long"), s["len"] * 7)
-        nxt = F.struct(s["raw"].bitwiseOR(bits).alias("raw"), (s["len"] + 1).alias("len"),
-                       (b < 128).alias("done"))
-        return F.when(s["done"], s).otherwise(nxt)
+def _read_varint(arr: Column, pos: Column, body) -> Column:
+    """Call ``body`` with the struct (raw, len, done) of the varint at 0-based ``pos``.
 
-    return F.aggregate(F.slice(arr, pos + 1, F.lit(10)), init, merge)
+    ``done`` is false when none of the next ten bytes ends the varint.
+    """
+    def from_bytes(bs: Column) -> Column:
+        b = [F.try_element_at(bs, F.lit(i + 1)) for i in range(10)]
+        length = F.when(b[0] < 128, F.lit(1))
+        for i in range(1, 10):
+            length = length.when(b[i] < 128, F.lit(i + 1))
+
+        def assemble(ln: Column) -> Column:
+            raw = F.lit(0).cast("long")
+            for i in range(10):
+                part = F.shiftleft(F.coalesce(b[i], F.lit(0)).bitwiseAND(F.lit(0x7F)).cast("long"), 7 * i)
+                raw = raw.bitwiseOR(F.when(ln > i, part).otherwise(F.lit(0).cast("long")))
+            return F.struct(raw.alias("raw"), F.coalesce(ln, F.lit(0)).alias("len"),
+                            ln.isNotNull().alias("done"))
+        return _let(length, assemble)
+    return _let(_let(F.slice(arr, pos + 1, F.lit(10)), from_bytes), body)
 
 
 def _unzigzag_int(raw: Column) -> Column:
@@ -165,27 +179,24 @@ def _step(body: Column, arr: Column, n: Column):
                             F.concat(acc["nums"], F.array(num)).alias("nums"),
                             F.concat(acc["strs"], F.array(text)).alias("strs"))
 
-        # transform over a one-element array binds the varint once (a "let").
-        return F.get(F.transform(F.array(_read_varint(arr, pos)), with_varint), 0)
+        return _read_varint(arr, pos, with_varint)
     return step
 
 
 def decode_body(body: Column, fields: Sequence[Field]) -> Column:
-    """Struct ``(ok, nums, strs)`` decoding a body written with ``fields``.
+    """Fold state ``(pos, nums, strs)`` after decoding a body written with ``fields``.
 
     One SQL ``aggregate`` folds over the field list, so the expression size
     does not grow with the number of fields.  ``nums[i]`` / ``strs[i]`` hold
-    field i (by type); ``ok`` is true when every field decoded and the body
-    was consumed exactly.
+    field i (by type); the body decoded completely when ``pos`` equals its
+    length (``pos`` is null after any invalid field).
     """
     arr = _bytes_array(body)
     n = F.octet_length(body)
     codes = F.array(*[F.lit(_TYPE_CODE[f.type]) for f in fields])
     init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<bigint>").alias("nums"),
                     F.array().cast("array<string>").alias("strs"))
-    state = F.aggregate(codes, init, _step(body, arr, n))
-    return F.struct(F.coalesce(state["pos"] == n, F.lit(False)).alias("ok"),
-                    state["nums"].alias("nums"), state["strs"].alias("strs"))
+    return F.aggregate(codes, init, _step(body, arr, n))
 
 
 def _field_value(decoded: Column, index: int, field: Field) -> Column:
@@ -209,12 +220,12 @@ def decode_frames(df: DataFrame, value: str, schema_id: str,
     df = df.withColumn("_av_body", F.when(frame_magic_ok(val), F.substr(val, F.lit(6), F.lit(1 << 30))))
     body = F.col("_av_body")
     sid = F.col(schema_id)
-    decoded = F.lit(None).cast("struct<ok:boolean,nums:array<bigint>,strs:array<string>>")
+    decoded = F.lit(None).cast("struct<pos:int,nums:array<bigint>,strs:array<string>>")
     for wid, fields in writers.items():
         decoded = F.when(sid == wid, decode_body(body, fields)).otherwise(decoded)
     out = df.withColumn("_av_dec", decoded)
     dec = F.col("_av_dec")
-    ok = F.coalesce(dec["ok"], F.lit(False))
+    ok = F.coalesce(dec["pos"] == F.octet_length(body), F.lit(False))
     cols = {"_avro_ok": ok}
     for field in reader:
         expr = F.lit(None).cast(spark_type(field.type))
