@@ -94,14 +94,52 @@ def _unmatched(side: DataFrame, pairs: DataFrame, me: str, other: str, emit: str
     return alone.select(*cols, *empty)
 
 
+def _probe(me_df: DataFrame, other_df: DataFrame, me: str, other: str, within_seconds: int,
+           key: str, columns=SIDE_COLUMNS) -> DataFrame:
+    """Each ``me`` record left-outer-joined to its partners on the other side.
+
+    ``me`` stays in its own time bucket and the other side is replicated to
+    the neighbouring buckets, so every record of ``me`` is in exactly one
+    (key, bucket) task together with all its possible partners.
+    """
+    mt = _side(me_df, me, key, columns).withColumn("_b", time_bucket(f"{me}_ts", within_seconds))
+    ot = (_side(other_df, other, key, columns).withColumnRenamed("key", "_okey")
+          .withColumn("_ob", time_bucket(f"{other}_ts", within_seconds))
+          .withColumn("_b2", F.explode(F.array(F.col("_ob") - 1, F.col("_ob"), F.col("_ob") + 1)))
+          .drop("_ob"))
+    w = F.expr(f"INTERVAL {int(within_seconds)} SECONDS")
+    cond = ((mt["key"] == ot["_okey"]) & (mt["_b"] == ot["_b2"])
+            & (ot[f"{other}_ts"] >= mt[f"{me}_ts"] - w) & (ot[f"{other}_ts"] <= mt[f"{me}_ts"] + w))
+    return mt.join(ot, cond, "left_outer").drop("_okey", "_b2")
+
+
+def _alone_on_arrival(probe: DataFrame, me: str, other: str) -> DataFrame:
+    """Records of ``me`` with no partner that arrived before them.
+
+    Grouping by the record (including its bucket) keeps the join's
+    (key, bucket) partitioning, so no further shuffle is needed.
+    """
+    if me == "l":
+        earlier = F.col("r_ts") < F.col("l_ts")
+    else:
+        earlier = F.col("l_ts") <= F.col("r_ts")
+    mine = ["key", "_b", *[f"{me}_{c}" for c in SIDE_COLUMNS]]
+    flags = probe.groupBy(*mine).agg(F.max(F.coalesce(earlier, F.lit(False))).alias("_seen"))
+    empty = [F.lit(None).cast(t).alias(f"{other}_{c}") for c, t in
+             zip(SIDE_COLUMNS, ("int", "long", "timestamp", "string"))]
+    return flags.filter(~F.col("_seen")).select("key", *[f"{me}_{c}" for c in SIDE_COLUMNS], *empty)
+
+
 def eager_join_parts(left: DataFrame, right: DataFrame, within_seconds: int,
                      key: str = "key") -> tuple[DataFrame, DataFrame, DataFrame]:
     """(pairs, left records unmatched on arrival, right records unmatched on arrival).
 
-    The three parts of inner, left and outer joins with eager emission, from a
-    single pair computation; all share the pair columns (null for a missing
-    side) so they can be unioned.
+    Two bucketed left-outer probes (left against right, right against left)
+    give the pairs and, per record, whether a partner arrived before it.  All
+    three parts share the pair columns (null for a missing side) so they can
+    be unioned.
     """
-    pairs = interval_pairs(left, right, within_seconds, key)
-    return (pairs, _unmatched(left, pairs, "l", "r", "eager", key),
-            _unmatched(right, pairs, "r", "l", "eager", key))
+    lprobe = _probe(left, right, "l", "r", within_seconds, key)
+    rprobe = _probe(right, left, "r", "l", within_seconds, key)
+    pairs = lprobe.filter(F.col("r_partition").isNotNull()).drop("_b")
+    return pairs, _alone_on_arrival(lprobe, "l", "r"), _alone_on_arrival(rprobe, "r", "l")

@@ -91,6 +91,16 @@ def frame_rejects(spark: SparkSession, tables: str, topic: str) -> DataFrame:
             .select("partition", "offset", "key", F.col("status").alias("reason")))
 
 
+def person_frame_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected frames of the employees topic."""
+    return frame_rejects(spark, tables, PERSON_TOPIC)
+
+
+def purchase_frame_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected frames of the inventory-purchases topic."""
+    return frame_rejects(spark, tables, PURCHASE_TOPIC)
+
+
 def purchase_avro_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Purchase records of the inventory-purchases topic as a typed table."""
     dec = decode_topic(spark, tables, PURCHASE_TOPIC)

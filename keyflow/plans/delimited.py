@@ -54,7 +54,7 @@ def vacation_stream(spark: SparkSession, tables: str) -> DataFrame:
     return rows.select("partition", "offset", "rowtime", "rowkey", "employee_id", "name", "vacation_days")
 
 
-def malformed_records(spark: SparkSession, tables: str, spec=VACATIONS) -> DataFrame:
+def malformed_records(spark: SparkSession, tables: str, spec: tuple[str, str] = VACATIONS) -> DataFrame:
     """Records of a delimited topic that do not fit its declared columns."""
     topic, ddl = spec
     recs = delimited_records(spark, tables, topic).filter(F.col("value").isNotNull())
