@@ -48,7 +48,7 @@ def quantile_buckets(df: DataFrame, by: Iterable[str], order_col: str,
 
 def running_aggregate(df: DataFrame, by: Iterable[str], order: Iterable[str],
                       chunk: Column | str, measures: Mapping[str, tuple[str, Column]],
-                      inclusive: bool = True) -> DataFrame:
+                      inclusive: bool = True, distinct_on: Iterable[str] | None = None) -> DataFrame:
     """Add running aggregates over ``order`` within ``by``.
 
     ``measures`` maps an output name to ``(kind, column)`` with kind ``sum``,
@@ -56,15 +56,22 @@ def running_aggregate(df: DataFrame, by: Iterable[str], order: Iterable[str],
     group.  With ``inclusive=False`` a row sees only strictly earlier rows (a
     ``max`` is then null for a group's first row; a ``sum`` is 0).
     ``by`` columns must not be null.
+
+    ``distinct_on`` removes copies (rows equal in these columns) inside the
+    (group, chunk) partitioning, which is valid when copies always share
+    their group and chunk (for example copies of a record, which share key
+    and time); it saves a separate shuffle on the record id.
     """
     by = list(by)
     order = list(order)
     chunk_col = F.col(chunk) if isinstance(chunk, str) else chunk
     d = df.withColumn("_rk_chunk", chunk_col)
+    keys = [*by, "_rk_chunk"]
+    if distinct_on is not None:
+        d = d.repartition(*keys).dropDuplicates([*keys, *distinct_on])
     for name, (_, expr) in measures.items():
         d = d.withColumn(f"_rk_in_{name}", expr)
 
-    keys = [*by, "_rk_chunk"]
     chunk_totals = d.groupBy(*keys).agg(
         *[_AGG[kind](f"_rk_in_{name}").alias(f"_rk_tot_{name}")
           for name, (kind, _) in measures.items()])

@@ -21,9 +21,17 @@ PURCHASE_TOPIC = "inventory_purchases"
 CHANGELOG_CHUNK_SECONDS = 3600
 
 
-def purchases(spark: SparkSession, tables: str, topic: str = PURCHASE_TOPIC) -> DataFrame:
-    """Distinct purchase records of ``topic`` with a non-null key, quantity parsed."""
-    recs = topic_scan(spark, tables, "purchase_log", topic, ["ts", "key", "value"])
+def purchases(spark: SparkSession, tables: str, topic: str = PURCHASE_TOPIC,
+              distinct: bool = True) -> DataFrame:
+    """Purchase records of ``topic`` with a non-null key, quantity parsed.
+
+    Each record once, unless ``distinct`` is false (the caller then removes
+    copies itself).
+    """
+    recs = read_table(spark, tables, "purchase_log").filter(F.col("topic") == topic) \
+        .select(*RECORD_ID, "ts", "key", "value")
+    if distinct:
+        recs = recs.dropDuplicates(list(RECORD_ID))
     return (recs.filter(F.col("key").isNotNull())
             .withColumn("quantity", int_or_zero("value"))
             .withColumn("parsed", strict_int("value").isNotNull()))
@@ -55,10 +63,11 @@ def write_inventory_totals(spark: SparkSession, tables: str, out: str) -> dict:
 
 def inventory_totals_changelog(spark: SparkSession, tables: str) -> DataFrame:
     """Running total per product after every purchase record (caching off)."""
-    recs = purchases(spark, tables)
+    recs = purchases(spark, tables, distinct=False)
     out = running_aggregate(recs, ["key"], list(ARRIVAL_ORDER),
                             time_bucket("ts", CHANGELOG_CHUNK_SECONDS),
-                            {"total_quantity": ("sum", F.col("quantity").cast("long"))})
+                            {"total_quantity": ("sum", F.col("quantity").cast("long"))},
+                            distinct_on=list(RECORD_ID))
     return out.select("topic", "partition", "offset", F.col("key").alias("product"),
                       "quantity", "total_quantity")
 

@@ -72,3 +72,12 @@ def kafka_scan(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str
     df = reader.load()
     return df.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
                      "key", "value")
+
+
+def sequence_records(spark: SparkSession, count: int, key: str = "count", topic: str = "count-topic",
+                     partitions: int = 2) -> DataFrame:
+    """``count`` records with values "0", "1", … under one key (a load generator)."""
+    return spark.range(count).select(
+        F.lit(topic).alias("topic"), (F.col("id") % partitions).cast("int").alias("partition"),
+        F.col("id").alias("offset"), F.current_timestamp().alias("ts"),
+        F.lit(key).alias("key"), F.col("id").cast("string").alias("value"))

@@ -318,3 +318,32 @@ class RunningTotalStep:
 def start_inventory_changelog(records: DataFrame, checkpoint: str, state_dir: str, out: str,
                               available_now: bool = True) -> StreamingQuery:
     return _start_batches(records, RunningTotalStep(state_dir, out), checkpoint, available_now)
+
+
+# ------------------------------------------------------ continuous SQL
+
+def start_continuous_select(records: DataFrame, checkpoint: str, out: str, view: str = "vacations",
+                            available_now: bool = True) -> StreamingQuery:
+    """``SELECT *`` with row time and row key over the typed vacation stream.
+
+    The typed stream is registered as a streaming temporary view and queried
+    with ``spark.sql``; rows are pushed to the output as records arrive.
+    """
+    topic, ddl = VACATIONS
+    typed = typed_topic(_distinct(records.filter(F.col("topic") == topic)), ddl)
+    typed.createOrReplaceTempView(view)
+    rows = records.sparkSession.sql(
+        f"SELECT partition, offset, unix_millis(rowtime) AS rowtime, rowkey, employee_id, name, vacation_days "
+        f"FROM {view}")
+    return start_append_files(rows, checkpoint, out, available_now)
+
+
+def start_email_signups(records: DataFrame, checkpoint: str, out: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Persist the derived stream of signups that opted into email notifications."""
+    from keyflow.plans.delimited import SIGNUPS_WITH_FLAG
+    topic, ddl = SIGNUPS_WITH_FLAG
+    typed = typed_topic(_distinct(records.filter(F.col("topic") == topic)), ddl)
+    rows = typed.filter(F.col("email_notifications")).select(
+        "partition", "offset", "rowtime", "rowkey", "firstname", "lastname", "email_notifications")
+    return start_append_files(rows, checkpoint, out, available_now)

@@ -41,3 +41,18 @@ def test_totals_and_changelog_survive_restart(spark, tmp_path):
     # apples in time order: (1,2)@5 -> 5, (0,1)@10 -> 6, (0,2)@20 -> 9
     assert got == {(1, 2): 5, (0, 1): 6, (0, 2): 9, (1, 1): 0, (0, 3): 7}
     assert log.filter(F.col("product") == "apples").count() == 3
+
+
+def test_continuous_select_and_derived_stream(spark, tmp_path):
+    schema = "topic string, partition int, offset long, ts timestamp, rowkey string, value string"
+    rows = [("ksql-test", 0, 1, BASE, "5", "5,sarah,2"), ("ksql-test", 0, 2, BASE, "7", "7,andy"),
+            ("member_signups", 0, 3, BASE, "m1", "Ann,Lee,TRUE"), ("member_signups", 0, 4, BASE, "m2", "Bo,Li,no")]
+    src = str(tmp_path / "src")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src)
+    stream = log_stream(spark, src, spark.createDataFrame([], schema).schema)
+    run(jobs.start_continuous_select(stream, str(tmp_path / "ck1"), str(tmp_path / "sel")))
+    run(jobs.start_email_signups(stream, str(tmp_path / "ck2"), str(tmp_path / "mail")))
+    sel = spark.read.parquet(str(tmp_path / "sel")).collect()
+    assert [(r["employee_id"], r["name"], r["vacation_days"]) for r in sel] == [(5, "sarah", 2)]
+    mail = spark.read.parquet(str(tmp_path / "mail")).collect()
+    assert [(r["rowkey"], r["firstname"]) for r in mail] == [("m1", "Ann")]
