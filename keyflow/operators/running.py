@@ -21,6 +21,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.operators.sizing import small_side
+
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -41,7 +43,7 @@ def quantile_buckets(df: DataFrame, by: Iterable[str], order_col: str,
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*by).agg(
         F.percentile_approx(order_col, probs, accuracy).alias("_bounds"))
-    joined = df.join(bounds, by, "left")
+    joined = df.join(small_side(bounds), by, "left")
     chunk = F.size(F.filter("_bounds", lambda b: b <= F.col(order_col)))
     return joined.withColumn("_chunk", chunk.cast("long")).drop("_bounds")
 

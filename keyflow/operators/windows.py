@@ -28,23 +28,28 @@ def window_start(ts, size_seconds: int) -> Column:
 
 
 def with_stream_time(df: DataFrame, by: Sequence[str] = ("topic", "partition"),
-                     order: str = "offset", ts: str = "ts", chunks: int = 64) -> DataFrame:
+                     order: str = "offset", ts: str = "ts", chunks: int = 64,
+                     distinct: bool = False) -> DataFrame:
     """Add ``stream_time``: the largest ``ts`` among earlier records of the partition.
 
     Null for a partition's first record.  Computed as a chunked running max so
-    that one log partition is scanned by many tasks.
+    that one log partition is scanned by many tasks.  With ``distinct``,
+    copies of a record (equal ``by`` and ``order`` values) are removed inside
+    the chunked partitioning instead of by a separate shuffle.
     """
     chunked = quantile_buckets(df, by, order, buckets=chunks)
     out = running_aggregate(chunked, by, [order], "_chunk",
-                            {"stream_time": ("max", F.col(ts))}, inclusive=False)
+                            {"stream_time": ("max", F.col(ts))}, inclusive=False,
+                            distinct_on=[order] if distinct else None)
     return out.drop("_chunk")
 
 
 def flag_late(df: DataFrame, size_seconds: int, grace_seconds: int = DEFAULT_GRACE_SECONDS,
               by: Sequence[str] = ("topic", "partition"), order: str = "offset",
-              ts: str = "ts") -> DataFrame:
+              ts: str = "ts", distinct: bool = False) -> DataFrame:
     """Add ``window_start``, ``stream_time`` and ``late`` to each record."""
     grace = F.expr(f"INTERVAL {int(grace_seconds)} SECONDS")
-    out = with_stream_time(df, by, order, ts).withColumn("window_start", window_start(ts, size_seconds))
+    out = with_stream_time(df, by, order, ts, distinct=distinct).withColumn(
+        "window_start", window_start(ts, size_seconds))
     late = F.coalesce(F.col("stream_time") >= F.col("window_start") + grace, F.lit(False))
     return out.withColumn("late", late)

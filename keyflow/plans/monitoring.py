@@ -113,9 +113,8 @@ def write_retained_log(spark: SparkSession, tables: str, out: str,
 def late_data_audit(spark: SparkSession, tables: str, window_seconds: int = 10,
                     grace_seconds: int = DEFAULT_GRACE_SECONDS) -> DataFrame:
     """Purchase records that arrive after their window closed (per partition)."""
-    recs = distinct_records(read_table(spark, tables, "purchase_log")
-                            .select("topic", "partition", "offset", "ts"))
-    flagged = flag_late(recs, window_seconds, grace_seconds)
+    recs = read_table(spark, tables, "purchase_log").select("topic", "partition", "offset", "ts")
+    flagged = flag_late(recs, window_seconds, grace_seconds, distinct=True)
     return flagged.filter("late").select("topic", "partition", "offset", "ts", "window_start", "stream_time")
 
 
