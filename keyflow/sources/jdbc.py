@@ -70,8 +70,11 @@ def poll_time_of(ts: Column, first_poll: dt.datetime, last_poll: dt.datetime, ev
     after the last poll or for a null ``ts``.
     """
     if every != "1 day":
-        raise ValueError("only daily polls aligned to midnight are supported")
-    day = F.date_trunc("day", ts)
-    nxt = F.when(ts == day, day).otherwise(day + F.expr("INTERVAL 1 DAY"))
+        raise ValueError("only daily polls aligned to midnight UTC are supported")
+    day_us = 86_400_000_000
+    # Ceiling to the next UTC midnight in epoch microseconds (independent of
+    # the session time zone); a time exactly at midnight stays on it.
+    us = F.unix_micros(ts)
+    nxt = F.timestamp_micros((F.floor((us + F.lit(day_us - 1)) / F.lit(day_us)) * F.lit(day_us)).cast("long"))
     poll = F.greatest(nxt, F.lit(first_poll).cast("timestamp"))
     return F.when(ts.isNotNull() & (poll <= F.lit(last_poll).cast("timestamp")), poll)
