@@ -61,6 +61,8 @@ def kafka_scan(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str
     """The same envelope read from a Kafka cluster (needs the Kafka connector).
 
     Keys and values arrive as bytes; decode them with ``keyflow.functions``.
+    ``arrival_ts`` is the broker's record timestamp (log-append time when the
+    topic is configured so), used by streaming jobs to bound dedupe state.
     """
     reader = spark.readStream if streaming else spark.read
     reader = (reader.format("kafka")
@@ -71,7 +73,7 @@ def kafka_scan(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str
         reader = reader.option(k, v)
     df = reader.load()
     return df.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
-                     "key", "value")
+                     "key", "value", F.col("timestamp").alias("arrival_ts"))
 
 
 def sequence_records(spark: SparkSession, count: int, key: str = "count", topic: str = "count-topic",

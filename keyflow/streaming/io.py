@@ -20,13 +20,17 @@ DELETED = "_deleted"
 
 def log_stream(spark: SparkSession, folder: str, schema: StructType,
                max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
-    """Records arriving as Parquet files in ``folder`` (oldest files first)."""
+    """Records arriving as Parquet files in ``folder`` (oldest files first).
+
+    Adds ``arrival_ts``, the landing time of the record's file, which the
+    jobs use to bound how long they remember record ids for deduplication.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+    return reader.parquet(folder).withColumn("arrival_ts", F.col("_metadata.file_modification_time"))
 
 
 class UpsertSink:

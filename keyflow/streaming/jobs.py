@@ -3,8 +3,11 @@
 Native jobs (totals, key statistics, mailing names, group consumption, the
 365-day join) are ordinary streaming DataFrame plans: Spark keeps their state
 in the checkpoint.  Copies of a record are dropped with streaming
-deduplication on the record id; pass ``dedupe_watermark`` (an event-time
-delay) to bound that state when record times arrive close to append time.
+deduplication on the record id.  When the stream carries ``arrival_ts`` (the
+landing time of a file, or a Kafka record's log-append time) ids are
+remembered only for ``dedupe_within`` of arrival time, which bounds that
+state; copies must arrive within that delay of each other.  Without it,
+every id is kept.
 
 Order-sensitive jobs (eager joins, windowed text with per-partition
 lateness, per-record running totals) run as ``foreachBatch`` steps over
@@ -30,19 +33,23 @@ from keyflow.streaming.io import start_append_files, start_upserts
 from keyflow.streaming.state import VersionedTables
 
 
-def _distinct(records: DataFrame, dedupe_watermark: str | None = None) -> DataFrame:
-    if dedupe_watermark:
-        return records.withWatermark("ts", dedupe_watermark).dropDuplicatesWithinWatermark(list(RECORD_ID))
+DEDUPE_WITHIN = "1 hour"
+
+
+def _distinct(records: DataFrame, dedupe_within: str | None = DEDUPE_WITHIN) -> DataFrame:
+    if dedupe_within and "arrival_ts" in records.columns:
+        return (records.withWatermark("arrival_ts", dedupe_within)
+                .dropDuplicatesWithinWatermark(list(RECORD_ID)))
     return records.dropDuplicates(list(RECORD_ID))
 
 
 # ------------------------------------------------------------ native jobs
 
 def start_inventory_totals(records: DataFrame, checkpoint: str, out: str,
-                           topic: str = "inventory_purchases", dedupe_watermark: str | None = None,
+                           topic: str = "inventory_purchases", dedupe_within: str | None = DEDUPE_WITHIN,
                            available_now: bool = True) -> StreamingQuery:
     """Product totals, upserted per micro-batch for the products that changed."""
-    recs = _distinct(records.filter(F.col("topic") == topic), dedupe_watermark)
+    recs = _distinct(records.filter(F.col("topic") == topic), dedupe_within)
     totals = (recs.filter(F.col("key").isNotNull())
               .groupBy(F.col("key").alias("product"))
               .agg(F.sum(int_or_zero("value")).cast("long").alias("total_quantity")))
@@ -50,18 +57,18 @@ def start_inventory_totals(records: DataFrame, checkpoint: str, out: str,
 
 
 def start_vacation_totals(records: DataFrame, checkpoint: str, out: str,
-                          dedupe_watermark: str | None = None, available_now: bool = True) -> StreamingQuery:
+                          dedupe_within: str | None = DEDUPE_WITHIN, available_now: bool = True) -> StreamingQuery:
     """Vacation days per employee id, upserted as records arrive."""
     topic, ddl = VACATIONS
-    recs = _distinct(records.filter(F.col("topic") == topic), dedupe_watermark)
+    recs = _distinct(records.filter(F.col("topic") == topic), dedupe_within)
     return start_upserts(sum_by_employee(typed_topic(recs, ddl)), checkpoint, out, available_now)
 
 
 def start_key_stats(records: DataFrame, checkpoint: str, out: str,
-                    topic: str = "aggregations-input-topic", dedupe_watermark: str | None = None,
+                    topic: str = "aggregations-input-topic", dedupe_within: str | None = DEDUPE_WITHIN,
                     available_now: bool = True) -> StreamingQuery:
     """Per-key character total, count and ordered concatenation, upserted."""
-    recs = keyed(_distinct(records.filter(F.col("topic") == topic), dedupe_watermark))
+    recs = keyed(_distinct(records.filter(F.col("topic") == topic), dedupe_within))
     stats = recs.groupBy("key").agg(
         F.sum(utf16_length("value")).cast("long").alias("characters"),
         F.count(F.lit(1)).alias("record_count"),
@@ -73,18 +80,18 @@ def start_key_stats(records: DataFrame, checkpoint: str, out: str,
 
 
 def start_signup_first_names(records: DataFrame, checkpoint: str, out: str,
-                             dedupe_watermark: str | None = None, available_now: bool = True) -> StreamingQuery:
+                             dedupe_within: str | None = DEDUPE_WITHIN, available_now: bool = True) -> StreamingQuery:
     """Mailing first names, appended exactly once to a Parquet folder."""
-    names = first_names(_distinct(records, dedupe_watermark))
+    names = first_names(_distinct(records, dedupe_within))
     return start_append_files(names.select("partition", "offset", "member_id", "first_name"),
                               checkpoint, out, available_now)
 
 
 def start_group_consumer(records: DataFrame, group_id: str, checkpoint: str, out: str,
-                         topic: str = "inventory_purchases", dedupe_watermark: str | None = None,
+                         topic: str = "inventory_purchases", dedupe_within: str | None = DEDUPE_WITHIN,
                          available_now: bool = True) -> StreamingQuery:
     """Consume ``topic`` as ``group_id``: the group's own checkpoint is its position."""
-    recs = _distinct(records.filter(F.col("topic") == topic), dedupe_watermark)
+    recs = _distinct(records.filter(F.col("topic") == topic), dedupe_within)
     rows = recs.select(F.lit(group_id).alias("group_id"), "partition", "offset", "key", "value")
     return start_append_files(rows, checkpoint, f"{out.rstrip('/')}/group_id={group_id}", available_now)
 
