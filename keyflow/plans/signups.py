@@ -192,3 +192,8 @@ SELECT "partition", "offset",
        encode(name) AS value_bytes
 FROM (SELECT DISTINCT * FROM signup_log)
 """
+
+ROUTING_REJECTS_SQL = """
+SELECT "partition", "offset", member_id, CASE WHEN name IS NULL THEN 'null name' ELSE 'empty name' END AS reason
+FROM (SELECT DISTINCT * FROM signup_log) WHERE name IS NULL OR name = ''
+"""

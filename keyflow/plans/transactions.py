@@ -118,3 +118,12 @@ SELECT file, line_no, CAST(NULL AS VARCHAR) AS key,
        CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS value
 FROM (SELECT DISTINCT file, line_no, line FROM transaction_lines)
 """
+
+TRANSACTION_LOG_REJECTS_SQL = r"""
+WITH l AS (SELECT DISTINCT file, line_no, line FROM transaction_lines),
+s AS (SELECT *, string_split(regexp_replace(line, ':+$', ''), ':') AS f FROM l)
+SELECT file, line_no, line,
+       CASE WHEN regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = '' THEN 'blank'
+            WHEN strpos(line, ':') = 0 THEN 'no separator' ELSE 'missing value' END AS reason
+FROM s WHERE len(f) < 2
+"""

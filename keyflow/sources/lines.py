@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyflow.functions.text import trim_control
+
 
 def split_key_value(line: Column, sep: str = ":") -> tuple[Column, Column, Column]:
     """(loads, key, value) columns for a ``key<sep>value`` line."""
@@ -24,7 +26,7 @@ def reject_reason(line: Column, sep: str = ":") -> Column:
     """Why a line cannot load (null when it loads)."""
     loads, _, _ = split_key_value(line, sep)
     return (F.when(loads, F.lit(None).cast("string"))
-            .when(F.trim(line) == "", "blank")
+            .when(trim_control(line) == "", "blank")
             .when(~line.contains(sep), "no separator")
             .otherwise("missing value"))
 

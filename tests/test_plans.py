@@ -51,6 +51,8 @@ CASES = [
     (text_topics.tumbling_reduce, text_topics.TUMBLING_REDUCE_SQL),
     (text_topics.windowed_key_export, text_topics.WINDOWED_KEY_EXPORT_SQL),
     (connectors.jdbc_incremental_pull, connectors.JDBC_INCREMENTAL_PULL_SQL),
+    (transactions.transaction_log_rejects, transactions.TRANSACTION_LOG_REJECTS_SQL),
+    (signups.routing_rejects, signups.ROUTING_REJECTS_SQL),
 ]
 
 
