@@ -30,13 +30,13 @@ def with_landing(df: DataFrame, topic: Column | str, partitions: int = DEFAULT_P
     """Attach the topic, partition and offset a record is written at.
 
     ``partition`` overrides the key hash (a routing rule).  Offsets come from
-    ``monotonically_increasing_id`` after clustering by (topic, partition):
-    unique and increasing per partition, assigned without a global sort.
+    ``monotonically_increasing_id``: unique across the write and increasing
+    within each task, assigned without a shuffle or a global sort, so a
+    topic with few partitions is still written by every task.
     """
     topic_col = F.lit(topic) if isinstance(topic, str) else topic
     part = partition if partition is not None else key_partition(F.col(key), partitions, spread)
     out = df.withColumn("topic", topic_col).withColumn("partition", part.cast("int"))
-    out = out.repartition("topic", "partition")
     return out.withColumn("offset", F.monotonically_increasing_id())
 
 
@@ -51,3 +51,20 @@ def read_topic(spark: SparkSession, out: str, topic: str | None = None) -> DataF
     if topic is not None:
         df = df.filter(F.col("topic") == topic)
     return df
+
+
+def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str | None = None,
+                options: dict | None = None) -> None:
+    """Produce records to Kafka (needs the Kafka connector).
+
+    ``key`` and ``value`` must be string or binary; a ``topic`` column picks
+    the topic per row unless ``topic`` is given, and a ``partition`` column
+    routes explicitly.  Equal keys land in one partition by the producer's
+    partitioner.
+    """
+    writer = df.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    if topic:
+        writer = writer.option("topic", topic)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
