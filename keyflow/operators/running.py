@@ -48,6 +48,34 @@ def quantile_buckets(df: DataFrame, by: Iterable[str], order_col: str,
     return joined.withColumn("_chunk", chunk.cast("long")).drop("_bounds")
 
 
+DEFAULT_CHUNK_ROWS = 2_000_000
+
+
+def range_buckets(df: DataFrame, by: Iterable[str], value: Column | str,
+                  target_rows: int = DEFAULT_CHUNK_ROWS, name: str = "_chunk") -> DataFrame:
+    """Add ``name``: an equal-width range bucket of ``value`` within each group.
+
+    A group gets ``ceil(rows / target_rows)`` buckets spanning its value
+    range, so the number of chunks grows with the data and a chunk holds
+    about ``target_rows`` rows when values are spread evenly (times and log
+    offsets are).  The bucket never decreases as ``value`` grows.  The group
+    statistics are one partial aggregate; adaptive execution measures the
+    materialized aggregate and broadcasts it only when it is small, without a
+    separate counting pass over the input.
+    """
+    by = list(by)
+    v = F.col(value) if isinstance(value, str) else value
+    d = df.withColumn("_rb_v", v.cast("double"))
+    stats = d.groupBy(*by).agg(F.count(F.lit(1)).alias("_rb_n"), F.min("_rb_v").alias("_rb_lo"),
+                               F.max("_rb_v").alias("_rb_hi"))
+    chunks = F.ceil(F.col("_rb_n") / F.lit(float(target_rows)))
+    width = (F.col("_rb_hi") - F.col("_rb_lo") + 1.0) / chunks
+    bucket = F.when(chunks <= 1, F.lit(0).cast("long")).otherwise(
+        F.floor((F.col("_rb_v") - F.col("_rb_lo")) / width).cast("long"))
+    return (d.join(stats, by, "left").withColumn(name, bucket)
+            .drop("_rb_v", "_rb_n", "_rb_lo", "_rb_hi"))
+
+
 def running_aggregate(df: DataFrame, by: Iterable[str], order: Iterable[str],
                       chunk: Column | str, measures: Mapping[str, tuple[str, Column]],
                       inclusive: bool = True, distinct_on: Iterable[str] | None = None) -> DataFrame:

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import int_or_zero, strict_int
 from keyflow.operators.aggregates import latest_by_key
-from keyflow.operators.running import running_aggregate, time_bucket
+from keyflow.operators.running import range_buckets, running_aggregate
 from keyflow.sources.logs import ARRIVAL_ORDER, RECORD_ID, read_table, topic_scan
 
 PURCHASE_TOPIC = "inventory_purchases"
-# Width of the time chunks that split a product's changelog scan over tasks.
-CHANGELOG_CHUNK_SECONDS = 3600
 
 
 def purchases(spark: SparkSession, tables: str, topic: str = PURCHASE_TOPIC,
@@ -63,9 +61,8 @@ def write_inventory_totals(spark: SparkSession, tables: str, out: str) -> dict:
 
 def inventory_totals_changelog(spark: SparkSession, tables: str) -> DataFrame:
     """Running total per product after every purchase record (caching off)."""
-    recs = purchases(spark, tables, distinct=False)
-    out = running_aggregate(recs, ["key"], list(ARRIVAL_ORDER),
-                            time_bucket("ts", CHANGELOG_CHUNK_SECONDS),
+    recs = range_buckets(purchases(spark, tables, distinct=False), ["key"], F.unix_micros("ts"))
+    out = running_aggregate(recs, ["key"], list(ARRIVAL_ORDER), "_chunk",
                             {"total_quantity": ("sum", F.col("quantity").cast("long"))},
                             distinct_on=list(RECORD_ID))
     return out.select("topic", "partition", "offset", F.col("key").alias("product"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyflow.operators.aggregates import latest_by_key, ordered_concat
 from keyflow.operators.fold import ordered_fold
 from keyflow.operators.joins import eager_join_parts, interval_join
-from keyflow.operators.running import quantile_buckets, running_aggregate, time_bucket
+from keyflow.operators.running import quantile_buckets, range_buckets, running_aggregate, time_bucket
 from keyflow.operators.transforms import branch_first_match, flat_map_records, merge_streams
 from keyflow.operators.windows import flag_late
 
@@ -141,3 +141,27 @@ def test_ordered_fold_matches_loop(spark):
         for _, q, _ in sorted((s, int(v), i) for i, (kk, v, s) in enumerate(rows) if kk == k):
             stock, n = max(stock + q, 0), n + 1
         assert got[k] == (n, stock)
+
+
+def test_range_buckets_scale_with_rows_and_keep_running_sums_exact(spark):
+    rnd = random.Random(9)
+    rows = [(rnd.choice("ab"), rnd.randint(1, 5), rnd.randint(0, 100_000), o) for o in range(500)]
+    df = spark.createDataFrame([(k, q, at(s), 0, o) for k, q, s, o in rows],
+                               "key string, q int, ts timestamp, partition int, offset long")
+    chunked = range_buckets(df, ["key"], F.unix_micros("ts"), target_rows=40)
+    n_chunks = {r[0]: r[1] for r in chunked.groupBy("key").agg(F.countDistinct("_chunk")).collect()}
+    assert all(n > 3 for n in n_chunks.values())
+    out = running_aggregate(chunked, ["key"], ["ts", "partition", "offset"], "_chunk",
+                            {"total": ("sum", F.col("q").cast("long"))})
+    got = {r["offset"]: r["total"] for r in out.collect()}
+    for key in "ab":
+        total = 0
+        for s, o, q in sorted((s, o, q) for k, q, s, o in rows if k == key):
+            total += q
+            assert got[o] == total
+
+
+def test_stream_time_with_small_chunks(spark):
+    df = records(spark, [("k", "v", s) for s in (0, 86399, 1, 86400, 2, 5, 86500, 3)])
+    out = flag_late(df, 10, 86400, chunk_rows=2)
+    assert [r["offset"] for r in out.filter("late").orderBy("offset").collect()] == [4, 5, 7]
