@@ -24,6 +24,7 @@ from keyflow.functions.text import format_record, int_or_zero, utf16_length
 from keyflow.operators.aggregates import keyed
 from keyflow.operators.joins import SIDE_COLUMNS, _unmatched, interval_pairs
 from keyflow.operators.running import running_aggregate, time_bucket
+from keyflow.operators.sizing import small_side
 from keyflow.operators.windows import DEFAULT_GRACE_SECONDS, window_start
 from keyflow.plans.delimited import CONTACTS, SIGNUPS, VACATIONS, member_pairs, sum_by_employee, typed_topic
 from keyflow.plans.signups import first_names
@@ -224,7 +225,7 @@ class WindowedTextStep:
         open_recs = tables.read("open", batch_id, self.OPEN)
         recs = (keyed(batch.filter(F.col("topic") == self.topic))
                 .dropDuplicates(list(RECORD_ID)).select("topic", "partition", "offset", "ts", "key", "value"))
-        recs = (recs.join(F.broadcast(parts), ["topic", "partition"], "left")
+        recs = (recs.join(small_side(parts), ["topic", "partition"], "left")
                 .filter(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))))
         before = Window.partitionBy("topic", "partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
         stream_time = F.greatest(F.col("max_ts"), F.max("ts").over(before))
@@ -289,7 +290,7 @@ class RunningTotalStep:
         totals = tables.read("totals", batch_id, self.TOTALS)
         new = (batch.filter((F.col("topic") == self.topic) & F.col("key").isNotNull())
                .dropDuplicates(list(RECORD_ID))
-               .join(F.broadcast(parts), ["topic", "partition"], "left")
+               .join(small_side(parts), ["topic", "partition"], "left")
                .filter(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
                .select("topic", "partition", "offset", "ts", "key", int_or_zero("value").alias("quantity")))
         new = tables.write("new", batch_id, new)

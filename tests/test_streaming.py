@@ -56,3 +56,19 @@ def test_continuous_select_and_derived_stream(spark, tmp_path):
     assert [(r["employee_id"], r["name"], r["vacation_days"]) for r in sel] == [(5, "sarah", 2)]
     mail = spark.read.parquet(str(tmp_path / "mail")).collect()
     assert [(r["rowkey"], r["firstname"]) for r in mail] == [("m1", "Ann")]
+
+
+def test_replayed_batches_give_the_same_output(spark, tmp_path):
+    """A micro-batch run twice (as after a crash before its commit) changes nothing."""
+    schema = spark.createDataFrame([], SCHEMA).schema
+    b0 = spark.createDataFrame([("inventory_purchases", 0, 1, BASE, "apples", "2"),
+                                ("inventory_purchases", 1, 1, BASE + dt.timedelta(seconds=9), "apples", "3")], schema)
+    b1 = spark.createDataFrame([("inventory_purchases", 1, 2, BASE + dt.timedelta(seconds=5), "apples", "4")], schema)
+    step = jobs.RunningTotalStep(str(tmp_path / "state"), str(tmp_path / "out"))
+    step(b0, 0)
+    step(b1, 1)
+    first = sorted(tuple(r) for r in read_upserts(spark, str(tmp_path / "out"), ["topic", "partition", "offset"]).collect())
+    step(b1, 1)
+    again = sorted(tuple(r) for r in read_upserts(spark, str(tmp_path / "out"), ["topic", "partition", "offset"]).collect())
+    assert first == again
+    assert {(r[1], r[2]): r[5] for r in first} == {(0, 1): 2, (1, 2): 6, (1, 1): 9}
