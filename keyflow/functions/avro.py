@@ -223,7 +223,10 @@ def decode_frames(df: DataFrame, value: str, schema_id: str,
     decoded = F.lit(None).cast("struct<pos:int,nums:array<bigint>,strs:array<string>>")
     for wid, fields in writers.items():
         decoded = F.when(sid == wid, decode_body(body, fields)).otherwise(decoded)
-    out = df.withColumn("_av_dec", decoded)
+    # A one-element explode makes the decoded state a generator output:
+    # filters on the decoded fields cannot be pushed below it and re-inline
+    # the decoding, so each body is decoded once.
+    out = df.select("*", F.explode(F.array(decoded)).alias("_av_dec"))
     dec = F.col("_av_dec")
     ok = F.coalesce(dec["pos"] == F.octet_length(body), F.lit(False))
     cols = {"_avro_ok": ok}
