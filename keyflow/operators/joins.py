@@ -58,20 +58,27 @@ def interval_join(left: DataFrame, right: DataFrame, within_seconds: int,
     ``l_`` and ``r_`` partition, offset, ts and value (null for a missing
     side) and ``ts``, the later of the two times.
     """
-    pairs = interval_pairs(left, right, within_seconds, key)
-    out = pairs
+    if how not in ("inner", "left", "outer"):
+        raise ValueError(f"unknown join type {how!r}")
+    if emit not in ("eager", "final"):
+        raise ValueError(f"unknown emit mode {emit!r}")
+    lprobe = _probe(left, right, "l", "r", within_seconds, key)
+    out = lprobe.filter(F.col("r_partition").isNotNull()).drop("_b")
     if how in ("left", "outer"):
-        out = out.unionByName(_unmatched(left, pairs, "l", "r", emit, key), allowMissingColumns=True)
+        out = out.unionByName(_alone(lprobe, "l", "r", emit))
     if how == "outer":
-        out = out.unionByName(_unmatched(right, pairs, "r", "l", emit, key), allowMissingColumns=True)
-    elif how not in ("inner", "left"):
-        raise ValueError(f"unknown join type {how!r}")
+        rprobe = _probe(right, left, "r", "l", within_seconds, key)
+        out = out.unionByName(_alone(rprobe, "r", "l", emit))
     return out.withColumn("ts", F.greatest("l_ts", "r_ts"))
 
 
-def _unmatched(side: DataFrame, pairs: DataFrame, me: str, other: str, emit: str,
-               key: str) -> DataFrame:
-    """Records of one side emitted with a null partner."""
+def unmatched_records(side: DataFrame, pairs: DataFrame, me: str, other: str, emit: str,
+                      key: str = "key") -> DataFrame:
+    """Records of ``side`` (``me`` is ``l`` or ``r``) not matched by ``pairs``.
+
+    For callers holding a subset of one side (new records of a micro-batch)
+    and the pairs computed over all candidates.
+    """
     if emit == "eager":
         # A partner counts only if it arrived first: for a left record, a right
         # record with a strictly earlier time; for a right record, a left one
@@ -113,13 +120,16 @@ def _probe(me_df: DataFrame, other_df: DataFrame, me: str, other: str, within_se
     return mt.join(ot, cond, "left_outer").drop("_okey", "_b2")
 
 
-def _alone_on_arrival(probe: DataFrame, me: str, other: str) -> DataFrame:
-    """Records of ``me`` with no partner that arrived before them.
+def _alone(probe: DataFrame, me: str, other: str, emit: str = "eager") -> DataFrame:
+    """Records of ``me`` emitted with a null partner.
 
-    Grouping by the record (including its bucket) keeps the join's
+    ``eager``: no partner arrived before the record; ``final``: no partner
+    at all.  Grouping by the record (including its bucket) keeps the join's
     (key, bucket) partitioning, so no further shuffle is needed.
     """
-    if me == "l":
+    if emit == "final":
+        earlier = F.col(f"{other}_partition").isNotNull()
+    elif me == "l":
         earlier = F.col("r_ts") < F.col("l_ts")
     else:
         earlier = F.col("l_ts") <= F.col("r_ts")
@@ -142,4 +152,4 @@ def eager_join_parts(left: DataFrame, right: DataFrame, within_seconds: int,
     lprobe = _probe(left, right, "l", "r", within_seconds, key)
     rprobe = _probe(right, left, "r", "l", within_seconds, key)
     pairs = lprobe.filter(F.col("r_partition").isNotNull()).drop("_b")
-    return pairs, _alone_on_arrival(lprobe, "l", "r"), _alone_on_arrival(rprobe, "r", "l")
+    return pairs, _alone(lprobe, "l", "r"), _alone(rprobe, "r", "l")

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.text import format_record, int_or_zero, utf16_length
 from keyflow.operators.aggregates import keyed
-from keyflow.operators.joins import SIDE_COLUMNS, _unmatched, interval_pairs
+from keyflow.operators.joins import SIDE_COLUMNS, interval_pairs, unmatched_records
 from keyflow.operators.running import running_aggregate, time_bucket
 from keyflow.operators.sizing import small_side
 from keyflow.operators.windows import DEFAULT_GRACE_SECONDS, window_start
@@ -177,8 +177,8 @@ class EagerJoinStep:
         pairs = interval_pairs(left, right, self.within, columns=cols)
         new_pairs = pairs.filter(F.col("l_is_new") | F.col("r_is_new")).drop("l_is_new", "r_is_new")
         plain = pairs.drop("l_is_new", "r_is_new")
-        left_alone = _unmatched(left.filter("is_new"), plain, "l", "r", "eager", "key")
-        right_alone = _unmatched(right.filter("is_new"), plain, "r", "l", "eager", "key")
+        left_alone = unmatched_records(left.filter("is_new"), plain, "l", "r", "eager")
+        right_alone = unmatched_records(right.filter("is_new"), plain, "r", "l", "eager")
         tagged = (new_pairs.withColumn("_t", F.array(F.lit(INNER_TOPIC), F.lit(LEFT_OUT_TOPIC), F.lit(OUTER_TOPIC)))
                   .unionByName(left_alone.withColumn("_t", F.array(F.lit(LEFT_OUT_TOPIC), F.lit(OUTER_TOPIC))))
                   .unionByName(right_alone.withColumn("_t", F.array(F.lit(OUTER_TOPIC)))))
