@@ -20,7 +20,7 @@ compares only records at most two bucket widths apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.running import time_bucket
@@ -60,16 +60,9 @@ def interval_join(left: DataFrame, right: DataFrame, within_seconds: int,
     """
     if how not in ("inner", "left", "outer"):
         raise ValueError(f"unknown join type {how!r}")
-    if emit not in ("eager", "final"):
-        raise ValueError(f"unknown emit mode {emit!r}")
-    lprobe = _probe(left, right, "l", "r", within_seconds, key)
-    out = lprobe.filter(F.col("r_partition").isNotNull()).drop("_b")
-    if how in ("left", "outer"):
-        out = out.unionByName(_alone(lprobe, "l", "r", emit))
-    if how == "outer":
-        rprobe = _probe(right, left, "r", "l", within_seconds, key)
-        out = out.unionByName(_alone(rprobe, "r", "l", emit))
-    return out.withColumn("ts", F.greatest("l_ts", "r_ts"))
+    rows = join_rows(left, right, within_seconds, emit=emit, key=key, right_alone=(how == "outer"))
+    keep = {"inner": ["pair"], "left": ["pair", "left"], "outer": ["pair", "left", "right"]}[how]
+    return rows.filter(F.col("_kind").isin(keep)).drop("_kind").withColumn("ts", F.greatest("l_ts", "r_ts"))
 
 
 def unmatched_records(side: DataFrame, pairs: DataFrame, me: str, other: str, emit: str,
@@ -120,12 +113,16 @@ def _probe(me_df: DataFrame, other_df: DataFrame, me: str, other: str, within_se
     return mt.join(ot, cond, "left_outer").drop("_okey", "_b2")
 
 
-def _alone(probe: DataFrame, me: str, other: str, emit: str = "eager") -> DataFrame:
-    """Records of ``me`` emitted with a null partner.
+_EMPTY_TYPES = ("int", "long", "timestamp", "string")
+
 
-    ``eager``: no partner arrived before the record; ``final``: no partner
-    at all.  Grouping by the record (including its bucket) keeps the join's
-    (key, bucket) partitioning, so no further shuffle is needed.
+def _probe_rows(probe: DataFrame, me: str, other: str, emit: str, with_pairs: bool) -> DataFrame:
+    """Pair rows and/or null-partner rows of ``me`` from one probe pass.
+
+    Per record of ``me`` a window (over its own probe rows, inside the join's
+    (key, bucket) partitioning) finds whether a partner arrived before it
+    (``eager``) or exists at all (``final``); a record without one emits one
+    row with a null partner.  ``_kind`` is ``pair``, ``left`` or ``right``.
     """
     if emit == "final":
         earlier = F.col(f"{other}_partition").isNotNull()
@@ -133,23 +130,50 @@ def _alone(probe: DataFrame, me: str, other: str, emit: str = "eager") -> DataFr
         earlier = F.col("r_ts") < F.col("l_ts")
     else:
         earlier = F.col("l_ts") <= F.col("r_ts")
-    mine = ["key", "_b", *[f"{me}_{c}" for c in SIDE_COLUMNS]]
-    flags = probe.groupBy(*mine).agg(F.max(F.coalesce(earlier, F.lit(False))).alias("_seen"))
-    empty = [F.lit(None).cast(t).alias(f"{other}_{c}") for c, t in
-             zip(SIDE_COLUMNS, ("int", "long", "timestamp", "string"))]
-    return flags.filter(~F.col("_seen")).select("key", *[f"{me}_{c}" for c in SIDE_COLUMNS], *empty)
+    record = ["key", "_b", f"{me}_partition", f"{me}_offset"]
+    per_record = Window.partitionBy(*record)
+    first = Window.partitionBy(*record).orderBy(F.col(f"{other}_ts").asc_nulls_first(),
+                                                F.col(f"{other}_partition"), F.col(f"{other}_offset"))
+    flagged = (probe.withColumn("_seen", F.max(F.coalesce(earlier, F.lit(False))).over(per_record))
+               .withColumn("_first", F.row_number().over(first) == 1))
+    mine = [F.col(f"{me}_{c}").alias(f"{me}_{c}") for c in SIDE_COLUMNS]
+    theirs = [F.col(f"{other}_{c}").alias(f"{other}_{c}") for c in SIDE_COLUMNS]
+    empty = [F.lit(None).cast(t).alias(f"{other}_{c}") for c, t in zip(SIDE_COLUMNS, _EMPTY_TYPES)]
+    alone_kind = "left" if me == "l" else "right"
+    items = [F.when(F.col("_first") & ~F.col("_seen"), F.struct(F.lit(alone_kind).alias("_kind"), *mine, *empty))]
+    if with_pairs:
+        items.append(F.when(F.col(f"{other}_partition").isNotNull(),
+                            F.struct(F.lit("pair").alias("_kind"), *mine, *theirs)))
+    out = flagged.select("key", F.explode(F.array(*items)).alias("_row")).filter(F.col("_row").isNotNull())
+    cols = [f"{side}_{c}" for side in ("l", "r") for c in SIDE_COLUMNS]
+    return out.select("key", *[F.col(f"_row.{c}").alias(c) for c in cols], F.col("_row._kind").alias("_kind"))
+
+
+def join_rows(left: DataFrame, right: DataFrame, within_seconds: int, emit: str = "eager",
+              key: str = "key", right_alone: bool = True) -> DataFrame:
+    """All rows of an interval join, tagged by ``_kind``.
+
+    ``pair`` rows are the matching pairs, ``left`` / ``right`` rows the
+    records emitted with a null partner (on arrival for ``eager``, never
+    matched for ``final``).  Inner, left and outer joins are filters on
+    ``_kind``.  The pairs and the left records come from one left probe; the
+    right records from one right probe.
+    """
+    if emit not in ("eager", "final"):
+        raise ValueError(f"unknown emit mode {emit!r}")
+    rows = _probe_rows(_probe(left, right, "l", "r", within_seconds, key), "l", "r", emit, True)
+    if right_alone:
+        rows = rows.unionByName(
+            _probe_rows(_probe(right, left, "r", "l", within_seconds, key), "r", "l", emit, False))
+    return rows
 
 
 def eager_join_parts(left: DataFrame, right: DataFrame, within_seconds: int,
                      key: str = "key") -> tuple[DataFrame, DataFrame, DataFrame]:
     """(pairs, left records unmatched on arrival, right records unmatched on arrival).
 
-    Two bucketed left-outer probes (left against right, right against left)
-    give the pairs and, per record, whether a partner arrived before it.  All
-    three parts share the pair columns (null for a missing side) so they can
-    be unioned.
+    Convenience split of ``join_rows``; use ``join_rows`` directly to compute
+    all three in one pass.
     """
-    lprobe = _probe(left, right, "l", "r", within_seconds, key)
-    rprobe = _probe(right, left, "r", "l", within_seconds, key)
-    pairs = lprobe.filter(F.col("r_partition").isNotNull()).drop("_b")
-    return pairs, _alone(lprobe, "l", "r"), _alone(rprobe, "r", "l")
+    rows = join_rows(left, right, within_seconds, key=key)
+    return tuple(rows.filter(F.col("_kind") == k).drop("_kind") for k in ("pair", "left", "right"))
