@@ -201,17 +201,32 @@ def start_stream_joins(records: DataFrame, checkpoint: str, state_dir: str, out:
     return _start_batches(records, step, checkpoint, available_now)
 
 
+DAY_US = 86_400_000_000
+
+
+def _day(ts) -> F.Column:
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("long")
+
+
+def _min_day(df: DataFrame, ts: str):
+    return df.agg(F.min(_day(ts))).first()[0]
+
+
 class WindowedTextStep:
     """10-second windowed concatenation per key with per-partition lateness.
 
     Records of each partition arrive in offset order.  State: per partition
-    the highest offset and record time seen, and the kept records of windows
-    that are still open.  A window is dropped from state once every
-    partition's stream time has passed its start plus the grace period.
+    the highest offset and record time seen (a small versioned table), and
+    the kept records, appended by window day.  A batch reads back only the
+    kept records of the days its windows fall on, recomputes the windows it
+    touched and upserts them.  Records for windows whose partition stream
+    time passed start plus grace are dropped as late, so closed windows'
+    state is never read again.
     """
 
     PARTS = "topic string, partition int, max_offset long, max_ts timestamp"
-    OPEN = "key string, window_start timestamp, ts timestamp, partition int, offset long, value string"
+    KEPT = "key string, window_start timestamp, ts timestamp, partition int, offset long, value string"
 
     def __init__(self, state_dir: str, out: str, topic: str = "windowing-input-topic",
                  window_seconds: int = 10, grace_seconds: int = DEFAULT_GRACE_SECONDS):
@@ -222,7 +237,6 @@ class WindowedTextStep:
         spark = batch.sparkSession
         tables = VersionedTables(spark, self.state_dir)
         parts = tables.read("parts", batch_id, self.PARTS)
-        open_recs = tables.read("open", batch_id, self.OPEN)
         recs = (keyed(batch.filter(F.col("topic") == self.topic))
                 .dropDuplicates(list(RECORD_ID)).select("topic", "partition", "offset", "ts", "key", "value"))
         recs = (recs.join(small_side(parts), ["topic", "partition"], "left")
@@ -233,11 +247,13 @@ class WindowedTextStep:
         flagged = (recs.withColumn("stream_time", stream_time)
                    .withColumn("window_start", window_start("ts", self.size)))
         flagged = tables.write("batch", batch_id, flagged)
-        kept = flagged.filter(F.col("stream_time").isNull() | (F.col("stream_time") < F.col("window_start") + grace))
-        new_open = open_recs.unionByName(kept.select(*[c.split()[0] for c in self.OPEN.split(", ")]))
+        kept = (flagged.filter(F.col("stream_time").isNull()
+                               | (F.col("stream_time") < F.col("window_start") + grace))
+                .select(*[c.split()[0] for c in self.KEPT.split(", ")]))
+        earlier = tables.read_appended("kept", batch_id, self.KEPT, "ws_day", _min_day(kept, "window_start"))
         touched = kept.select("key", "window_start").distinct()
         size = F.expr(f"INTERVAL {self.size} SECONDS")
-        changed = (new_open.join(touched, ["key", "window_start"], "left_semi")
+        changed = (earlier.join(touched, ["key", "window_start"], "left_semi").unionByName(kept)
                    .groupBy("key", "window_start")
                    .agg(F.expr("listagg(value, ' ') WITHIN GROUP (ORDER BY ts, partition, offset)").alias("concatenation"),
                         F.count(F.lit(1)).alias("record_count"))
@@ -245,16 +261,11 @@ class WindowedTextStep:
                            "concatenation", "record_count"))
         changed.withColumn("_batch", F.lit(batch_id).cast("long")) \
             .write.mode("overwrite").parquet(f"{self.out}/_batch={batch_id}")
+        tables.append("kept", batch_id, kept.withColumn("ws_day", _day("window_start")), "ws_day")
         seen = flagged.groupBy("topic", "partition").agg(F.max("offset").alias("b_off"), F.max("ts").alias("b_ts"))
-        new_parts = (parts.join(seen, ["topic", "partition"], "full")
-                     .select("topic", "partition",
-                             F.greatest("max_offset", "b_off").alias("max_offset"),
-                             F.greatest("max_ts", "b_ts").alias("max_ts")))
-        new_parts = tables.write("parts", batch_id, new_parts)
-        closed_before = new_parts.agg(F.min("max_ts")).first()[0]
-        if closed_before is not None:
-            new_open = new_open.filter(F.col("window_start") + grace > F.lit(closed_before))
-        tables.write("open", batch_id, new_open)
+        tables.write("parts", batch_id, parts.join(seen, ["topic", "partition"], "full").select(
+            "topic", "partition", F.greatest("max_offset", "b_off").alias("max_offset"),
+            F.greatest("max_ts", "b_ts").alias("max_ts")))
 
 
 def start_windowed_text(records: DataFrame, checkpoint: str, state_dir: str, out: str,
@@ -269,24 +280,25 @@ class RunningTotalStep:
     after records of its key with later times.  Each batch emits every new
     record with its running total and re-emits the key's already-emitted
     records that follow it, with corrected totals; the output is keyed by
-    record id, so the newest row per record is the current one.  Records
-    within ``horizon_seconds`` of the newest time are kept for corrections;
-    per-key totals make the seed of each correction exact.
+    record id, so the newest row per record is the current one.
+
+    State: per-partition high-water offsets and per-key totals (small
+    versioned tables), and the records themselves, appended by day.  A batch
+    reads back only the days from its earliest record on, so the work per
+    batch follows how late its records are, not the size of the history.
     """
 
     PARTS = "topic string, partition int, max_offset long"
-    RECENT = "topic string, partition int, offset long, ts timestamp, key string, quantity int"
+    RECS = "topic string, partition int, offset long, ts timestamp, key string, quantity int"
     TOTALS = "key string, total long"
 
-    def __init__(self, state_dir: str, out: str, topic: str = "inventory_purchases",
-                 horizon_seconds: int = 7 * 24 * 3600):
-        self.state_dir, self.out, self.topic, self.horizon = state_dir, out.rstrip("/"), topic, horizon_seconds
+    def __init__(self, state_dir: str, out: str, topic: str = "inventory_purchases"):
+        self.state_dir, self.out, self.topic = state_dir, out.rstrip("/"), topic
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tables = VersionedTables(spark, self.state_dir)
         parts = tables.read("parts", batch_id, self.PARTS)
-        recent = tables.read("recent", batch_id, self.RECENT)
         totals = tables.read("totals", batch_id, self.TOTALS)
         new = (batch.filter((F.col("topic") == self.topic) & F.col("key").isNotNull())
                .dropDuplicates(list(RECORD_ID))
@@ -294,6 +306,7 @@ class RunningTotalStep:
                .filter(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
                .select("topic", "partition", "offset", "ts", "key", int_or_zero("value").alias("quantity")))
         new = tables.write("new", batch_id, new)
+        recent = tables.read_appended("recs", batch_id, self.RECS, "day", _min_day(new, "ts"))
         first_new = new.groupBy("key").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_first"))
         order = F.struct(*ARRIVAL_ORDER)
         later_old = (recent.join(first_new, "key", "inner").filter(order > F.col("_first")).drop("_first"))
@@ -309,18 +322,13 @@ class RunningTotalStep:
                         (F.col("_seed") + F.col("_run")).alias("total_quantity"),
                         F.lit(batch_id).cast("long").alias("_batch")))
         rows.write.mode("overwrite").parquet(f"{self.out}/_batch={batch_id}")
+        tables.append("recs", batch_id, new.withColumn("day", _day("ts")), "day")
         sums = new.groupBy("key").agg(F.sum("quantity").cast("long").alias("_add"))
-        new_totals = (totals.join(sums, "key", "full")
-                      .select("key", (F.coalesce("total", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("total")))
-        tables.write("totals", batch_id, new_totals)
+        tables.write("totals", batch_id, totals.join(sums, "key", "full").select(
+            "key", (F.coalesce("total", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("total")))
         seen = new.groupBy("topic", "partition").agg(F.max("offset").alias("b_off"))
         tables.write("parts", batch_id, parts.join(seen, ["topic", "partition"], "full").select(
             "topic", "partition", F.greatest("max_offset", "b_off").alias("max_offset")))
-        pool = recent.unionByName(new)
-        latest = _max_ts(pool)
-        if latest is not None:
-            pool = pool.filter(F.col("ts") >= F.lit(latest) - F.expr(f"INTERVAL {self.horizon} SECONDS"))
-        tables.write("recent", batch_id, pool)
 
 
 def start_inventory_changelog(records: DataFrame, checkpoint: str, state_dir: str, out: str,

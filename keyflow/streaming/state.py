@@ -1,12 +1,21 @@
-"""Versioned state tables for ``foreachBatch`` jobs.
+"""State tables for ``foreachBatch`` jobs.
 
 Some results depend on record order in ways Spark's built-in stateful
 operators do not express (eager join emission, per-partition window closing,
 per-record running totals that must be corrected when a record with an
-earlier time arrives).  Those jobs keep small DataFrame tables in the query's
-state folder, one version per micro-batch: batch ``n`` reads the newest
-version below ``n`` and writes version ``n``.  A replayed batch rewrites the
-same version, so the result is the same however often a batch runs.
+earlier time arrives).  Those jobs keep their state as DataFrame tables in
+the query's state folder, in two forms:
+
+* versioned tables for small state (per-partition positions, per-key
+  totals): batch ``n`` reads the newest version below ``n`` and writes
+  version ``n``;
+* append-only record tables for large state: batch ``n`` writes only its own
+  records under ``batch=n``, partitioned by a day column, and later batches
+  read back only the days they need (partition pruning), so no batch
+  rewrites or rescans the whole state.
+
+A replayed batch rewrites exactly its own version or folder, so the result is
+the same however often a batch runs.
 """
 
 from __future__ import annotations
@@ -47,3 +56,20 @@ class VersionedTables:
         path = f"{self.root}/{name}/v={batch_id}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def append(self, name: str, batch_id: int, df: DataFrame, day_column: str) -> None:
+        """Write this batch's records of an append-only table, by day."""
+        (df.write.mode("overwrite").partitionBy(day_column)
+         .parquet(f"{self.root}/{name}/batch={batch_id}"))
+
+    def read_appended(self, name: str, batch_id: int, schema: str, day_column: str,
+                      from_day: int | None) -> DataFrame:
+        """Records appended by batches before ``batch_id`` on days >= ``from_day``."""
+        fs, p = self._fs(f"{self.root}/{name}")
+        if from_day is None or not fs.exists(p):
+            return self.spark.createDataFrame([], schema)
+        full = f"{schema}, {day_column} long, batch long"
+        df = self.spark.read.schema(full).option("basePath", f"{self.root}/{name}").parquet(
+            f"{self.root}/{name}/batch=*")
+        return (df.filter((df["batch"] < batch_id) & (df[day_column] >= from_day))
+                .drop("batch", day_column))
