@@ -26,7 +26,7 @@ from keyflow.operators.joins import SIDE_COLUMNS, interval_pairs, unmatched_reco
 from keyflow.operators.running import running_aggregate, time_bucket
 from keyflow.operators.sizing import small_side
 from keyflow.operators.windows import DEFAULT_GRACE_SECONDS, window_start
-from keyflow.plans.delimited import CONTACTS, SIGNUPS, VACATIONS, member_pairs, sum_by_employee, typed_topic
+from keyflow.plans.delimited import CONTACTS, SIGNUPS, VACATIONS, sum_by_employee, typed_topic
 from keyflow.plans.signups import first_names
 from keyflow.plans.text_topics import (INNER_TOPIC, LEFT_OUT_TOPIC, OUTER_TOPIC)
 from keyflow.sources.logs import ARRIVAL_ORDER, RECORD_ID
