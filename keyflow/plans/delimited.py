@@ -184,3 +184,10 @@ FROM sg JOIN ct ON sg.rowkey = ct.rowkey
  AND ct.ts >= sg.ts - INTERVAL 365 DAY AND ct.ts <= sg.ts + INTERVAL 365 DAY
 WHERE len(sg.f) = 2 AND len(ct.f) = 1
 """
+
+VACATION_MALFORMED_SQL = f"""
+WITH rec AS (SELECT DISTINCT * FROM delimited_log WHERE topic = 'ksql-test' AND value IS NOT NULL),
+s AS (SELECT *, string_split(value, ',') AS f FROM rec)
+SELECT "partition", "offset", rowkey, value FROM s
+WHERE NOT (len(f) = 3 AND {_INT_OK.format(i=1)} AND {_INT_OK.format(i=3)})
+"""

@@ -53,6 +53,7 @@ CASES = [
     (connectors.jdbc_incremental_pull, connectors.JDBC_INCREMENTAL_PULL_SQL),
     (transactions.transaction_log_rejects, transactions.TRANSACTION_LOG_REJECTS_SQL),
     (signups.routing_rejects, signups.ROUTING_REJECTS_SQL),
+    (delimited.malformed_records, delimited.VACATION_MALFORMED_SQL),
 ]
 
 
