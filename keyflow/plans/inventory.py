@@ -8,7 +8,7 @@ an optional sign and ASCII digits in the 32-bit range; anything else counts 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import int_or_zero, strict_int
@@ -48,7 +48,6 @@ def write_inventory_totals(spark: SparkSession, tables: str, out: str) -> dict:
     Returns counts of records and of values that were not integers, gathered
     in the same pass as the totals (an ``Observation``, no extra scan).
     """
-    from pyspark.sql import Observation
     obs = Observation("purchase_values")
     recs = purchases(spark, tables).observe(
         obs, F.count(F.lit(1)).alias("records"),

@@ -26,7 +26,7 @@ from keyflow.operators.joins import SIDE_COLUMNS, interval_pairs, unmatched_reco
 from keyflow.operators.running import running_aggregate, time_bucket
 from keyflow.operators.sizing import small_side
 from keyflow.operators.windows import DEFAULT_GRACE_SECONDS, window_start
-from keyflow.plans.delimited import CONTACTS, SIGNUPS, VACATIONS, sum_by_employee, typed_topic
+from keyflow.plans.delimited import CONTACTS, SIGNUPS, SIGNUPS_WITH_FLAG, VACATIONS, sum_by_employee, typed_topic
 from keyflow.plans.signups import first_names
 from keyflow.plans.text_topics import (INNER_TOPIC, LEFT_OUT_TOPIC, OUTER_TOPIC)
 from keyflow.sources.logs import ARRIVAL_ORDER, RECORD_ID
@@ -357,7 +357,6 @@ def start_continuous_select(records: DataFrame, checkpoint: str, out: str, view:
 def start_email_signups(records: DataFrame, checkpoint: str, out: str,
                         available_now: bool = True) -> StreamingQuery:
     """Persist the derived stream of signups that opted into email notifications."""
-    from keyflow.plans.delimited import SIGNUPS_WITH_FLAG
     topic, ddl = SIGNUPS_WITH_FLAG
     typed = typed_topic(_distinct(records.filter(F.col("topic") == topic)), ddl)
     rows = typed.filter(F.col("email_notifications")).select(
