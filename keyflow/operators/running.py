@@ -87,10 +87,11 @@ def running_aggregate(df: DataFrame, by: Iterable[str], order: Iterable[str],
     ``max`` is then null for a group's first row; a ``sum`` is 0).
     ``by`` columns must not be null.
 
-    ``distinct_on`` removes copies (rows equal in these columns) inside the
-    (group, chunk) partitioning, which is valid when copies always share
-    their group and chunk (for example copies of a record, which share key
-    and time); it saves a separate shuffle on the record id.
+    ``distinct_on`` names the record id; identical copies of a record are
+    removed inside the (group, chunk) partitioning, which is valid because
+    copies share their group and chunk (copies of a record share key and
+    time).  It saves a separate shuffle on the record id, and ``distinct``
+    plans a hash aggregate.
     """
     by = list(by)
     order = list(order)
@@ -98,7 +99,7 @@ def running_aggregate(df: DataFrame, by: Iterable[str], order: Iterable[str],
     d = df.withColumn("_rk_chunk", chunk_col)
     keys = [*by, "_rk_chunk"]
     if distinct_on is not None:
-        d = d.repartition(*keys).dropDuplicates([*keys, *distinct_on])
+        d = d.repartition(*keys).distinct()
     for name, (_, expr) in measures.items():
         d = d.withColumn(f"_rk_in_{name}", expr)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import int_or_zero, strict_int
 from keyflow.operators.aggregates import latest_by_key
 from keyflow.operators.running import range_buckets, running_aggregate
-from keyflow.sources.logs import ARRIVAL_ORDER, RECORD_ID, read_table, topic_scan
+from keyflow.sources.logs import ARRIVAL_ORDER, RECORD_ID, distinct_records, read_table, topic_scan
 
 PURCHASE_TOPIC = "inventory_purchases"
 
@@ -29,7 +29,7 @@ def purchases(spark: SparkSession, tables: str, topic: str = PURCHASE_TOPIC,
     recs = read_table(spark, tables, "purchase_log").filter(F.col("topic") == topic) \
         .select(*RECORD_ID, "ts", "key", "value")
     if distinct:
-        recs = recs.dropDuplicates(list(RECORD_ID))
+        recs = distinct_records(recs)
     return (recs.filter(F.col("key").isNotNull())
             .withColumn("quantity", int_or_zero("value"))
             .withColumn("parsed", strict_int("value").isNotNull()))
@@ -85,7 +85,7 @@ def purchase_log_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 def write_deduplicated_log(spark: SparkSession, tables: str, out: str) -> None:
     """Write the purchase log with every record once, partitioned by topic."""
-    log = read_table(spark, tables, "purchase_log").dropDuplicates(list(RECORD_ID))
+    log = distinct_records(read_table(spark, tables, "purchase_log"))
     log.write.mode("overwrite").partitionBy("topic").parquet(out)
 
 

@@ -31,8 +31,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def distinct_records(df: DataFrame, id_cols: Iterable[str] = RECORD_ID) -> DataFrame:
-    """Keep one row per record id; copies in a dump are identical rows."""
+def distinct_records(df: DataFrame, id_cols: Iterable[str] = RECORD_ID,
+                     exact_copies: bool = True) -> DataFrame:
+    """Keep one row per record id.
+
+    Copies of a record in a dump are identical rows, so by default they are
+    removed with ``distinct`` over the (already projected) columns, which
+    plans a hash aggregate.  ``dropDuplicates`` on the id columns would plan
+    a sort aggregate (its ``first`` of string columns has no fixed-width
+    buffer); use ``exact_copies=False`` when copies may differ outside the id.
+    """
+    if exact_copies:
+        return df.distinct()
     return df.dropDuplicates(list(id_cols))
 
 

@@ -166,8 +166,7 @@ class EagerJoinStep:
         recent = tables.read("recent", batch_id, self.RECENT)
         side = F.when(F.col("topic") == self.left_topic, "l").when(F.col("topic") == self.right_topic, "r")
         new = (keyed(batch.withColumn("side", side).filter(F.col("side").isNotNull()))
-               .dropDuplicates(["side", "partition", "offset"])
-               .select("side", "key", "partition", "offset", "ts", "value")
+               .select("side", "key", "partition", "offset", "ts", "value").distinct()
                .join(recent.select("side", "partition", "offset"), ["side", "partition", "offset"], "left_anti"))
         pool = (recent.withColumn("is_new", F.lit(False))
                 .unionByName(new.withColumn("is_new", F.lit(True))))
@@ -238,7 +237,7 @@ class WindowedTextStep:
         tables = VersionedTables(spark, self.state_dir)
         parts = tables.read("parts", batch_id, self.PARTS)
         recs = (keyed(batch.filter(F.col("topic") == self.topic))
-                .dropDuplicates(list(RECORD_ID)).select("topic", "partition", "offset", "ts", "key", "value"))
+                .select("topic", "partition", "offset", "ts", "key", "value").distinct())
         recs = (recs.join(small_side(parts), ["topic", "partition"], "left")
                 .filter(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))))
         before = Window.partitionBy("topic", "partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
@@ -301,7 +300,7 @@ class RunningTotalStep:
         parts = tables.read("parts", batch_id, self.PARTS)
         totals = tables.read("totals", batch_id, self.TOTALS)
         new = (batch.filter((F.col("topic") == self.topic) & F.col("key").isNotNull())
-               .dropDuplicates(list(RECORD_ID))
+               .select("topic", "partition", "offset", "ts", "key", "value").distinct()
                .join(small_side(parts), ["topic", "partition"], "left")
                .filter(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
                .select("topic", "partition", "offset", "ts", "key", int_or_zero("value").alias("quantity")))
