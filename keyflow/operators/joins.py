@@ -60,6 +60,8 @@ def interval_join(left: DataFrame, right: DataFrame, within_seconds: int,
     """
     if how not in ("inner", "left", "outer"):
         raise ValueError(f"unknown join type {how!r}")
+    if how == "inner":
+        return interval_pairs(left, right, within_seconds, key).withColumn("ts", F.greatest("l_ts", "r_ts"))
     rows = join_rows(left, right, within_seconds, emit=emit, key=key, right_alone=(how == "outer"))
     keep = {"inner": ["pair"], "left": ["pair", "left"], "outer": ["pair", "left", "right"]}[how]
     return rows.filter(F.col("_kind").isin(keep)).drop("_kind").withColumn("ts", F.greatest("l_ts", "r_ts"))
