@@ -176,3 +176,66 @@ s AS (SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
 SELECT topic, "partition", "offset", ts, ws AS window_start, stream_time FROM s
 WHERE stream_time >= ws + INTERVAL 24 HOUR
 """
+
+
+LOG_TABLES = ("purchase_log", "text_log", "signup_log", "delimited_log", "avro_log")
+
+
+def _all_logs(spark: SparkSession, tables: str, key_column: bool = False) -> DataFrame:
+    """Distinct records of every log table, as (topic, partition, offset, ts[, key])."""
+    keys = {"signup_log": F.col("member_id").cast("string"), "delimited_log": F.col("rowkey")}
+    out = None
+    for t in LOG_TABLES:
+        df = read_table(spark, tables, t)
+        cols = [F.col("topic"), F.col("partition"), F.col("offset"), F.col("ts")]
+        if key_column:
+            cols.append(keys.get(t, F.col("key")).alias("key"))
+        part = distinct_records(df.select(*cols))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def topic_partition_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per topic partition: records, offset range and record-time range."""
+    return (_all_logs(spark, tables).groupBy("topic", "partition")
+            .agg(F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
+                 F.max("offset").alias("last_offset"), F.min("ts").alias("first_ts"),
+                 F.max("ts").alias("last_ts")))
+
+
+def hot_keys(spark: SparkSession, tables: str, top: int = 10) -> DataFrame:
+    """The ``top`` keys by record count per topic, with their share of the topic.
+
+    A skew report: a key holding a large share of a topic is the one that
+    limits per-key parallelism.  Counting is a partial aggregate; the ranking
+    runs over one row per (topic, key).
+    """
+    counts = (_all_logs(spark, tables, key_column=True).filter(F.col("key").isNotNull())
+              .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records")))
+    by_topic = Window.partitionBy("topic")
+    ranked = (counts.withColumn("share", F.col("records") / F.sum("records").over(by_topic))
+              .withColumn("rank", F.row_number().over(by_topic.orderBy(F.desc("records"), "key"))))
+    return ranked.filter(F.col("rank") <= top).select("topic", "rank", "key", "records", "share")
+
+
+_LOGS_SQL = """
+WITH logs AS (
+  SELECT DISTINCT topic, "partition", "offset", ts, key FROM purchase_log
+  UNION ALL SELECT DISTINCT topic, "partition", "offset", ts, key FROM text_log
+  UNION ALL SELECT DISTINCT topic, "partition", "offset", ts, CAST(member_id AS VARCHAR) FROM signup_log
+  UNION ALL SELECT DISTINCT topic, "partition", "offset", ts, rowkey FROM delimited_log
+  UNION ALL SELECT DISTINCT topic, "partition", "offset", ts, key FROM avro_log)
+"""
+
+TOPIC_PARTITION_STATS_SQL = _LOGS_SQL + """
+SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM logs GROUP BY topic, "partition"
+"""
+
+HOT_KEYS_SQL = _LOGS_SQL + """
+, c AS (SELECT topic, key, count(*) AS records FROM logs WHERE key IS NOT NULL GROUP BY topic, key),
+r AS (SELECT *, records / sum(records) OVER (PARTITION BY topic) AS share,
+             row_number() OVER (PARTITION BY topic ORDER BY records DESC, key) AS rank FROM c)
+SELECT topic, CAST(rank AS INTEGER) AS rank, key, records, share FROM r WHERE rank <= 10
+"""

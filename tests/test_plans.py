@@ -54,6 +54,8 @@ CASES = [
     (transactions.transaction_log_rejects, transactions.TRANSACTION_LOG_REJECTS_SQL),
     (signups.routing_rejects, signups.ROUTING_REJECTS_SQL),
     (delimited.malformed_records, delimited.VACATION_MALFORMED_SQL),
+    (monitoring.topic_partition_stats, monitoring.TOPIC_PARTITION_STATS_SQL),
+    (monitoring.hot_keys, monitoring.HOT_KEYS_SQL),
 ]
 
 
