@@ -39,6 +39,13 @@ def signup_first_names(spark: SparkSession, tables: str) -> DataFrame:
     return first_names(signups(spark, tables)).select("partition", "offset", "member_id", "first_name")
 
 
+def write_signup_first_names(spark: SparkSession, tables: str, out: str) -> None:
+    """Write the kept records (key member_id, value first name) to the mailing topic."""
+    recs = signup_first_names(spark, tables).select(
+        F.col("member_id").alias("key"), F.col("first_name").alias("value"), "offset")
+    write_topic(with_landing(recs, MAIL_TOPIC, spread=F.col("offset")), out)
+
+
 def routed(df: DataFrame) -> DataFrame:
     """Upper-cased names with the partition chosen by their initial.
 
@@ -85,6 +92,14 @@ def signup_mail_flow(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("partition", "offset", "member_id", "out_partition", "first_name")
 
 
+def write_signup_mail_flow(spark: SparkSession, tables: str, routed_out: str, mail_out: str) -> None:
+    """Write routed signups to the signup topic and first names to the mailing topic."""
+    write_signup_routing(spark, tables, routed_out)
+    recs = signup_mail_flow(spark, tables).select(
+        F.col("member_id").alias("key"), F.col("first_name").alias("value"), "offset")
+    write_topic(with_landing(recs, MAIL_TOPIC, spread=F.col("offset")), mail_out)
+
+
 def member_latest_name(spark: SparkSession, tables: str) -> DataFrame:
     """The member topic as a table: latest name per member, a null name deletes."""
     df = signups(spark, tables).filter(F.col("member_id").isNotNull())

@@ -30,7 +30,7 @@ from keyflow.plans.delimited import CONTACTS, SIGNUPS, SIGNUPS_WITH_FLAG, VACATI
 from keyflow.plans.signups import first_names
 from keyflow.plans.text_topics import (INNER_TOPIC, LEFT_OUT_TOPIC, OUTER_TOPIC)
 from keyflow.sources.logs import ARRIVAL_ORDER, RECORD_ID
-from keyflow.streaming.io import start_append_files, start_upserts
+from keyflow.streaming.io import DELETED, start_append_files, start_upserts
 from keyflow.streaming.state import VersionedTables
 
 
@@ -97,6 +97,25 @@ def start_group_consumer(records: DataFrame, group_id: str, checkpoint: str, out
     return start_append_files(rows, checkpoint, f"{out.rstrip('/')}/group_id={group_id}", available_now)
 
 
+def start_latest_by_key(records: DataFrame, key: str, value: str, checkpoint: str, out: str,
+                        topic: str | None = None, dedupe_within: str | None = DEDUPE_WITHIN,
+                        available_now: bool = True) -> StreamingQuery:
+    """A topic read as a table: the last record per key wins, a null value deletes.
+
+    A native update-mode aggregate keeps one candidate row per key
+    (``max_by`` over the arrival order); each micro-batch upserts the keys it
+    changed, marking keys whose last value is null as deleted, so
+    ``read_upserts`` returns the live table.
+    """
+    recs = records if topic is None else records.filter(F.col("topic") == topic)
+    recs = _distinct(recs, dedupe_within).filter(F.col(key).isNotNull())
+    last = recs.groupBy(key).agg(F.max_by(F.struct(value, *ARRIVAL_ORDER),
+                                          F.struct(*ARRIVAL_ORDER)).alias("_last"))
+    rows = last.select(key, *[F.col(f"_last.{c}").alias(c) for c in (value, *ARRIVAL_ORDER)],
+                       F.col(f"_last.{value}").isNull().alias(DELETED))
+    return start_upserts(rows, checkpoint, out, available_now)
+
+
 JOIN_LATENESS = "540 days"
 
 

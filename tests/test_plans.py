@@ -177,3 +177,12 @@ def test_vacation_example(spark, tmp_path):
     latest = {r["rowkey"]: (r["employee_id"], r["name"], r["vacation_days"])
               for r in delimited.vacation_latest(spark, str(tmp_path)).collect()}
     assert latest["5"] == (5, "sarah", 3) and latest["12"] == (12, " padded ", 4) and "8" not in latest
+
+
+def test_signup_writers_publish_every_record(spark, sf001, tmp_path):
+    routed, mail = str(tmp_path / "routed"), str(tmp_path / "mail")
+    signups.write_signup_mail_flow(spark, sf001, routed, mail)
+    assert spark.read.parquet(routed).count() == signups.signup_routing(spark, sf001).count()
+    landed = spark.read.parquet(mail)
+    assert landed.count() == signups.signup_mail_flow(spark, sf001).count()
+    assert {r[0] for r in landed.select("topic").distinct().collect()} == {"member-signups-mail"}

@@ -72,3 +72,17 @@ def test_replayed_batches_give_the_same_output(spark, tmp_path):
     again = sorted(tuple(r) for r in read_upserts(spark, str(tmp_path / "out"), ["topic", "partition", "offset"]).collect())
     assert first == again
     assert {(r[1], r[2]): r[5] for r in first} == {(0, 1): 2, (1, 2): 6, (1, 1): 9}
+
+
+def test_latest_by_key_stream_applies_deletes(spark, tmp_path):
+    src = str(tmp_path / "src")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    land(spark, src, [(0, 1, 0, "k", "1"), (0, 2, 1, "j", "5"), (0, 3, 2, "m", "7")])
+    run(jobs.start_latest_by_key(log_stream(spark, src, schema, 1), "key", "value",
+                                 str(tmp_path / "ck"), str(tmp_path / "out")))
+    land(spark, src, [(0, 4, 3, "k", None), (1, 1, 4, "j", "6"), (1, 2, 0, "m", None)])
+    run(jobs.start_latest_by_key(log_stream(spark, src, schema, 1), "key", "value",
+                                 str(tmp_path / "ck"), str(tmp_path / "out")))
+    table = {r["key"]: r["value"] for r in read_upserts(spark, str(tmp_path / "out"), ["key"]).collect()}
+    # k deleted last; j updated; m's null is older than its value, so m stays.
+    assert table == {"j": "6", "m": "7"}
