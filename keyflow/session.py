@@ -27,7 +27,16 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, app_name: str = "keyflow",
                   shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or return) a session with the settings the jobs assume."""
+    """Create (or return) a session with the settings the jobs assume.
+
+    Times are handled in UTC and adaptive execution is on: it coalesces small
+    shuffle partitions, splits skewed join partitions, and turns joins
+    against small materialized aggregates into broadcasts.  On a large
+    cluster set ``shuffle_partitions`` so a shuffle partition holds roughly
+    100-200 MB (for example input bytes / 150 MB) and leave
+    ``spark.sql.files.maxPartitionBytes`` at about 128-256 MB; pass other
+    settings through ``extra``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -186,3 +186,20 @@ def test_signup_writers_publish_every_record(spark, sf001, tmp_path):
     landed = spark.read.parquet(mail)
     assert landed.count() == signups.signup_mail_flow(spark, sf001).count()
     assert {r[0] for r in landed.select("topic").distinct().collect()} == {"member-signups-mail"}
+
+
+def test_totals_writer_reports_unparsable_values(spark, sf001, tmp_path):
+    report = inventory.write_inventory_totals(spark, sf001, str(tmp_path))
+    log = pd.read_parquet(os.path.join(sf001, "purchase_log.parquet"))
+    log = log[(log.topic == "inventory_purchases") & log.key.notna()].drop_duplicates(["topic", "partition", "offset"])
+    strict = log.value.fillna("").str.fullmatch(r"[+-]?[0-9]+")
+    in_range = pd.to_numeric(log.value.where(strict), errors="coerce").between(-2**31, 2**31 - 1)
+    assert report["records"] == len(log)
+    assert report["unparsable_values"] == int((~(strict & in_range)).sum())
+    written = spark.read.parquet(str(tmp_path / "total_purchases"))
+    assert written.count() == inventory.inventory_totals(spark, sf001).count()
+
+
+def test_stateless_chain_writer_observes_the_merged_count(spark, sf001, tmp_path):
+    metrics = text_topics.write_stateless_chain(spark, sf001, str(tmp_path / "out"))
+    assert metrics["records"] == spark.read.parquet(str(tmp_path / "out")).count()
