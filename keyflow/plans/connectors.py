@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.sinks.topics import with_landing, write_topic
@@ -40,13 +40,12 @@ def run_poll(source: DataFrame, state_dir: str, poll_time: dt.datetime, out: str
     """
     rows = pull_once(source, "update_ts", read_cursor(state_dir), poll_time)
     rows = rows.select(F.lit(topic).alias("topic"), *PURCHASE_COLUMNS, "poll_ts")
-    rows = rows.cache()
-    n = rows.count()
+    pulled = Observation("pulled_rows")
+    rows = rows.observe(pulled, F.count(F.lit(1)).alias("rows"))
     write_topic(with_landing(rows.withColumn("key", F.col("purchase_id").cast("string")), topic,
                              spread=F.col("purchase_id")), out)
-    rows.unpersist()
     store_cursor(state_dir, poll_time)
-    return n
+    return int(pulled.get["rows"])
 
 
 def run_jdbc_poll(spark: SparkSession, url: str, table: str, state_dir: str,
