@@ -114,7 +114,10 @@ def running_aggregate(df: DataFrame, by: Iterable[str], order: Iterable[str],
 
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
-    out = d.join(carry, keys, "inner")
+    # Every row has its chunk in ``carry``; a left join (same result as inner)
+    # adds no inferred filters to this branch, so both branches keep an
+    # identical input plan and Spark reuses its shuffle.
+    out = d.join(carry, keys, "left")
     for name, (kind, _) in measures.items():
         local = _AGG[kind](f"_rk_in_{name}").over(within)
         carried = F.col(f"_rk_carry_{name}")
