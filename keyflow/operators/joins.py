@@ -104,6 +104,11 @@ def _probe(me_df: DataFrame, other_df: DataFrame, me: str, other: str, within_se
     the neighbouring buckets, so every record of ``me`` is in exactly one
     (key, bucket) task together with all its possible partners.
     """
+    # Both probes see each input through the same filter, so the inputs' plans
+    # match across probes (no differing inferred filters) and their shuffles
+    # are reused.
+    me_df = me_df.filter(F.col(key).isNotNull() & F.col("ts").isNotNull())
+    other_df = other_df.filter(F.col(key).isNotNull() & F.col("ts").isNotNull())
     mt = _side(me_df, me, key, columns).withColumn("_b", time_bucket(f"{me}_ts", within_seconds))
     ot = (_side(other_df, other, key, columns).withColumnRenamed("key", "_okey")
           .withColumn("_ob", time_bucket(f"{other}_ts", within_seconds))
