@@ -78,11 +78,11 @@ def _calibrate(rows: DataFrame, scores: dict[str, Column]) -> tuple[dict[str, np
     for view, c in counts.items():
         blocks: list[list[float]] = []  # good, all, steps: neighbours merge until their shares rise
         for bad, good in c:
-            blocks.append([good + prior, good + bad + 1, 1])
+            blocks.append([good + prior / STEPS, good + bad + 1 / STEPS, 1])
             while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
                 last = blocks.pop()
                 blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
-        share = np.repeat([b[0] / b[1] for b in blocks], [int(b[2]) for b in blocks]).clip(1e-6, 1 - 1e-6)
+        share = np.repeat([b[0] / b[1] for b in blocks], [int(b[2]) for b in blocks]).clip(1e-3, 1 - 1e-3)
         out[view] = np.log(share / (1 - share))
     return out, float(np.log(prior / (1 - prior)))
 
