@@ -65,7 +65,7 @@ def _line_sets(dealt: DataFrame, shards: int, least_chars: int, text: str, doc_i
                          "n_docs": pa.array([facts[s, 0].astype(np.uint32).tobytes() for s in cut], pa.binary()),
                          "last_doc": pa.array([facts[s, 1].tobytes() for s in cut], pa.binary())})
 
-    return dealt.select("__block", doc_id, text).groupBy("__block").applyInArrow(collect, "shard int, block int, hashes binary, n_docs binary, last_doc binary")
+    return dealt.groupBy("__block").applyInArrow(collect, "shard int, block int, hashes binary, n_docs binary, last_doc binary")
 
 
 def line_index(line_sets: DataFrame) -> DataFrame:

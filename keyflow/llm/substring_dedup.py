@@ -126,7 +126,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, text: str = "text
             out = out.append_column(name, pa.array(values, kind))
         return out
 
-    sent = dealt.select("__block", text).groupBy("__block").applyInArrow(send, "bucket int, block int, hashes binary, repeated binary")
+    # Both passes over the documents read one shuffle: they take the same columns.
+    sent = dealt.groupBy("__block").applyInArrow(send, "bucket int, block int, hashes binary, repeated binary")
     answers = sent.groupBy("bucket").applyInArrow(count, "__block int, bucket int, repeated binary")
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + [added])
     return dealt.groupBy("__block").cogroup(answers.groupBy("__block")).applyInArrow(remove, schema)
