@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 LANES = 0x0000000100000001
 LOW_LANE = 0xFFFFFFFF
 BLOCKS = 5
+#: Stands for a null id, so that all joins by id read one shuffle of the texts.
+NO_ID = -(1 << 63)
 
 
 def simhash(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -62,11 +64,11 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
 
 
 def next_ids(ids: DataFrame) -> DataFrame:
-    """``doc_id`` and ``next_id``, the next smaller id; after the smallest comes the largest.
+    """``doc_id`` and ``next_id``, the next smaller id; after the smallest comes the largest.  NO_ID has no next.
 
     Sorted in ranges; only the largest id of each range is compared across them.
     """
-    ranged = ids.select("doc_id").where("doc_id is not null").distinct().repartitionByRange(F.desc("doc_id")).withColumn("part", F.spark_partition_id()).checkpoint()
+    ranged = ids.select("doc_id").where(F.col("doc_id") != NO_ID).distinct().repartitionByRange(F.desc("doc_id")).withColumn("part", F.spark_partition_id()).checkpoint()
     heads = ranged.groupBy("part").agg(F.max("doc_id").alias("head"))
     heads = heads.select("part", F.coalesce(F.lead("head").over(Window.orderBy("part")), F.max("head").over(Window.partitionBy(F.lit(0)))).alias("next_head"))
     within = F.lead("doc_id").over(Window.partitionBy("part").orderBy(F.desc("doc_id")))
@@ -78,9 +80,9 @@ def with_half_of_next(docs: DataFrame) -> DataFrame:
 
     The next document is that with the next smaller id.  If an id repeats, its
     smallest text is the one that others continue with; a row without an id
-    has no next document and just loses its second half.
+    (here NO_ID) has no next document and just loses its second half.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
     wanted = docs.groupBy("doc_id").agg(F.max(half).alias("half")).join(next_ids(docs), "doc_id").select(F.col("doc_id").alias("to"), "half", F.col("next_id").alias("doc_id"))
     starts = docs.join(wanted, "doc_id").select(F.col("to").alias("doc_id"), F.col("doc_id").alias("next_id"), F.expr("substring(text, 1, half)").alias("start"))
@@ -109,7 +111,7 @@ def fingerprint_report(docs: DataFrame, radius: int = 3, every: int = 50) -> Dat
     n_near = close.join(marked.groupBy("fingerprint").agg(F.count("*").alias("n")), "fingerprint").groupBy(F.col("query").alias("fingerprint")).agg(F.sum("n").alias("n_near"))
     digits = lambda c: F.lpad(F.lower(F.hex(c)), 16, "0").alias(c)
     return marked.join(after, "next_id", "left").join(n_near, "fingerprint", "left").select(
-        "doc_id", "n_chars", "edited_sha256", digits("fingerprint"), digits("edited_fingerprint"),
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_chars", "edited_sha256", digits("fingerprint"), digits("edited_fingerprint"),
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"), likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
         F.when(F.col("doc_id") % every == 0, F.col("n_near")).alias("n_near"))
 

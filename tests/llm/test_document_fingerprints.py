@@ -1,7 +1,7 @@
 import hashlib
 import random
 
-from keyflow.llm.document_fingerprints import fingerprint_report, near_fingerprints, with_half_of_next
+from keyflow.llm.document_fingerprints import NO_ID, fingerprint_report, near_fingerprints, with_half_of_next
 
 
 def edited(rows):
@@ -43,5 +43,5 @@ def test_near_search_finds_all_within_radius(spark):
 def test_odd_rows(make):
     assert fingerprint_report(make([])).count() == 0
     got = sorted(map(tuple, with_half_of_next(make([(None, "abcd"), (2, "efgh"), (2, "efgz"), (1, "ijkl")])).collect()), key=str)
-    assert got == [(1, 2, "ijkl", "ijef"), (2, 1, "efgh", "efij"), (2, 1, "efgz", "efij"), (None, None, "abcd", "ab")]
-    assert fingerprint_report(make([(1, "a b"), (1, "a b"), (None, "a b")])).count() == 2
+    assert got == [(NO_ID, None, "abcd", "ab"), (1, 2, "ijkl", "ijef"), (2, 1, "efgh", "efij"), (2, 1, "efgz", "efij")]
+    assert sorted(str(r.doc_id) for r in fingerprint_report(make([(1, "a b"), (1, "a b"), (None, "a b")])).collect()) == ["1", "None"]
