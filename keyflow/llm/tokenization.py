@@ -22,39 +22,44 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _schema(docs: DataFrame, without: tuple[str, ...], added: str) -> str:
-    return ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in without] + [added])
+def _schema(docs: DataFrame, added: str) -> str:
+    return ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + [added])
 
 
 def encode_texts(docs: DataFrame, pieces: Pieces, dropout: float = 0.1, seed: int = 1, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Each row of ``docs`` with ``ids``, the pieces of its text.
+    """Each row of ``docs`` with ``ids``, the pieces of its text, and ``lossless``, whether they decode to it.
 
     Each candidate merge is skipped with probability ``dropout``, decided by a
     hash of the seed, the document id, the place in the text and the merged
     piece: a document is encoded alike in every run with one seed, and another
     way with the next.  With ``dropout`` 0 the pieces are SentencePiece's own.
-    Decoding always gives the text back; characters without a piece are spelled
+    Decoding gives every text back; characters without a piece are spelled
     in bytes.  Null and empty texts have no pieces.  Rows without an id share
-    one key.  A column named ``ids`` is replaced.
+    one key.  Columns with the names of the added ones are replaced.
     """
-    docs = docs.drop("ids", "__key")
+    docs = docs.drop("ids", "lossless", "__key")
     keyed = docs.withColumn("__key", F.xxhash64(doc_id))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(pieces, dropout, seed)
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text)).fill_null("")
-            keys = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
-            sizes = np.concatenate([[0], np.cumsum(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False))]).astype(np.int64)
-            ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for first, last in portions(sizes, PORTION_BYTES):
-                found, bounds = encoder.encode(texts[first:last].to_pylist(), keys[first:last])
-                ids.append(found)
-                counts.append(np.diff(bounds))
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], [*batch.schema.names[:-1], "ids"])
+            column = batch.schema.get_field_index(text)
+            sizes = np.cumsum([0, *pa.compute.binary_length(batch.column(column).fill_null("")).to_pylist()])
+            for first, last in portions(sizes, PORTION_BYTES):  # each goes back on its own, so that memory stays small
+                part = batch.slice(first, last - first)
+                texts = part.column(column).fill_null("").to_pylist()
+                ids, bounds = encoder.encode(texts, part.column(part.num_columns - 1).to_numpy().view(np.uint64))
+                lossless = [a == b for a, b in zip(_texts(pieces, ids, bounds), texts)]
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists, pa.array(lossless, pa.bool_())], [*part.schema.names[:-1], "ids", "lossless"])
 
-    return keyed.mapInArrow(encode, _schema(docs, (), "ids array<int>"))
+    return keyed.mapInArrow(encode, _schema(docs, "ids array<int>, lossless boolean"))
+
+
+def _texts(pieces: Pieces, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+    """The texts that the pieces spell, without the space that the encoder puts before each."""
+    data, at = pieces.decode(ids).tobytes(), np.concatenate([[0], np.cumsum(pieces.lengths[ids])])[bounds].tolist()
+    return [data[a + 1 : b].decode("utf-8", "replace") for a, b in zip(at, at[1:])]
 
 
 def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
@@ -64,22 +69,17 @@ def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(batch.schema.get_field_index("ids"))
-            ids = lists.flatten().to_numpy()
-            bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())]).astype(np.int64)
-            data = pieces.decode(ids)
-            at = np.concatenate([[0], np.cumsum(pieces.lengths[ids])])[bounds]
-            # The encoder begins every text with a space.
-            texts = [data[a + 1 : b].tobytes().decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])]
+            bounds = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+            texts = _texts(pieces, lists.flatten().to_numpy(), bounds)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(decode, _schema(encoded, (), "decoded string"))
+    return encoded.mapInArrow(decode, _schema(encoded, "decoded string"))
 
 
 def encode_and_check(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` and whether decoding them gives the text back (``lossless``)."""
-    pieces = Pieces(model_file or default_model())
-    decoded = decode_texts(encode_texts(docs.select("doc_id", "text"), pieces), pieces)
-    return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    encoded = encode_texts(docs.select("doc_id", "text"), Pieces(model_file or default_model()))
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "lossless")
 
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
