@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.functions.binary import bytes_to_int
+
 SUPPORTED_TYPES = ("int", "long", "boolean", "string")
 _MAX_VARINT = {"int": 5, "long": 10}
 
@@ -96,27 +98,14 @@ def frame(schema_id: int, body: Column) -> Column:
 # ---------------------------------------------------------------- decoding
 
 def frame_schema_id(value: Column) -> Column:
-    """The 4-byte schema id of a frame (null when shorter than 5 bytes)."""
-    return F.when(F.octet_length(value) >= 5,
-                  F.conv(F.hex(F.substr(value, F.lit(2), F.lit(4))), 16, 10).cast("long"))
+    """The signed 4-byte schema id of a frame (null when shorter than 5 bytes)."""
+    return F.when(F.octet_length(value) >= 5, bytes_to_int(F.substr(value, F.lit(2), F.lit(4)), 4))
 
 
 def frame_magic_ok(value: Column) -> Column:
     return (F.octet_length(value) >= 5) & (F.hex(F.substr(value, F.lit(1), F.lit(1))) == "00")
 
 
-def _bytes_array(body: Column) -> Column:
-    """The body's bytes as ints 0..255.
-
-    Decoding as ISO-8859-1 maps every byte to the character with the same
-    code, which ``ascii`` returns.
-    """
-    text = F.decode(body, "ISO-8859-1")
-    n = F.octet_length(body)
-    codes = F.transform(F.sequence(F.lit(1), n), lambda i: F.ascii(F.substr(text, i, F.lit(1))))
-    return F.when(n > 0, codes).otherwise(F.array().cast("array<int>"))
-
-
 _TYPE_CODE = {"int": 0, "long": 1, "boolean": 2, "string": 3}
 
 
@@ -125,13 +114,17 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def _read_varint(arr: Column, pos: Column, body) -> Column:
+def _read_varint(data: Column, pos: Column, body) -> Column:
     """Call ``body`` with the struct (raw, len, done) of the varint at 0-based ``pos``.
 
-    ``done`` is false when none of the next ten bytes ends the varint.
+    ``done`` is false when none of the next ten bytes ends the varint.  Only
+    those bytes are looked at, so a body is decoded in time linear in its
+    length.
     """
     def from_bytes(bs: Column) -> Column:
-        b = [F.try_element_at(bs, F.lit(i + 1)) for i in range(10)]
+        # ISO-8859-1 maps every byte to the character with the same code, which ``ascii`` returns.
+        text = F.decode(bs, "ISO-8859-1")
+        b = [F.when(F.octet_length(bs) > i, F.ascii(F.substr(text, F.lit(i + 1), F.lit(1)))) for i in range(10)]
         length = F.when(b[0] < 128, F.lit(1))
         for i in range(1, 10):
             length = length.when(b[i] < 128, F.lit(i + 1))
@@ -144,7 +137,7 @@ def _read_varint(arr: Column, pos: Column, body) -> Column:
             return F.struct(raw.alias("raw"), F.coalesce(ln, F.lit(0)).alias("len"),
                             ln.isNotNull().alias("done"))
         return _let(length, assemble)
-    return _let(_let(F.slice(arr, pos + 1, F.lit(10)), from_bytes), body)
+    return _let(_let(F.substr(data, pos + 1, F.lit(10)), from_bytes), body)
 
 
 def _unzigzag_int(raw: Column) -> Column:
@@ -156,7 +149,7 @@ def _unzigzag_long(raw: Column) -> Column:
     return F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(F.lit(1))))
 
 
-def _step(body: Column, arr: Column, n: Column):
+def _step(body: Column, n: Column):
     """Fold step decoding one field; the state is (pos, nums, strs)."""
     def step(acc: Column, code: Column) -> Column:
         pos = acc["pos"]
@@ -168,18 +161,17 @@ def _step(body: Column, arr: Column, n: Column):
                    .when(code == 2, F.when(valid & (length == 1) & (raw <= 1), raw)))
             size = _unzigzag_long(raw)
             start = pos + length
-            end = start + size
-            fits = valid & (size >= 0) & (end <= n)
+            fits = valid & (size >= 0) & (size <= n - start)  # a corrupt size may be near 2**63: never add to it
             data = F.substr(body, (start + 1).cast("int"), F.when(fits, size).cast("int"))
             text_ok = (code == 3) & fits & F.is_valid_utf8(data)
             text = F.when(text_ok, data.cast("string"))
-            next_pos = (F.when(code == 3, F.when(text_ok, end))
+            next_pos = (F.when(code == 3, F.when(text_ok, start + F.when(fits, size)))
                         .otherwise(F.when(num.isNotNull(), start))).cast("int")
             return F.struct(next_pos.alias("pos"),
                             F.concat(acc["nums"], F.array(num)).alias("nums"),
                             F.concat(acc["strs"], F.array(text)).alias("strs"))
 
-        return _read_varint(arr, pos, with_varint)
+        return _read_varint(body, pos, with_varint)
     return step
 
 
@@ -191,12 +183,11 @@ def decode_body(body: Column, fields: Sequence[Field]) -> Column:
     field i (by type); the body decoded completely when ``pos`` equals its
     length (``pos`` is null after any invalid field).
     """
-    arr = _bytes_array(body)
     n = F.octet_length(body)
     codes = F.array(*[F.lit(_TYPE_CODE[f.type]) for f in fields])
     init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<bigint>").alias("nums"),
                     F.array().cast("array<string>").alias("strs"))
-    return F.aggregate(codes, init, _step(body, arr, n))
+    return F.aggregate(codes, init, _step(body, n))
 
 
 def _field_value(decoded: Column, index: int, field: Field) -> Column:
@@ -217,7 +208,7 @@ def decode_frames(df: DataFrame, value: str, schema_id: str,
     writer schema takes its default.  Other columns pass through.
     """
     val = F.col(value)
-    df = df.withColumn("_av_body", F.when(frame_magic_ok(val), F.substr(val, F.lit(6), F.lit(1 << 30))))
+    df = df.withColumn("_av_body", F.when(frame_magic_ok(val), F.substr(val, F.lit(6))))
     body = F.col("_av_body")
     sid = F.col(schema_id)
     decoded = F.lit(None).cast("struct<pos:int,nums:array<bigint>,strs:array<string>>")

@@ -47,7 +47,7 @@ def after_first(c, delimiter: str = ",") -> Column:
     """Everything after the first ``delimiter`` (null when it is absent)."""
     c = _col(c)
     pos = F.instr(c, delimiter)
-    return F.when(pos > 0, c.substr(pos + len(delimiter), F.lit(1 << 30)))
+    return F.when(pos > 0, F.substr(c, pos + len(delimiter)))
 
 
 def first_code_point_bucket(c, threshold: int = 77) -> Column:

@@ -23,8 +23,6 @@ from keyflow.sources.logs import ARRIVAL_ORDER, read_table, topic_scan
 
 PERSON_TOPIC = "employees"
 PURCHASE_TOPIC = "inventory-purchases"
-# Upper bound on registry rows read to the driver.
-MAX_REGISTRY_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -40,18 +38,21 @@ class Registry:
         return sid, self.entries[sid][2]
 
 
-def load_registry(spark: SparkSession, tables: str) -> Registry:
-    rows = (read_table(spark, tables, "schema_versions")
-            .select("schema_id", "subject", "version", "schema")
-            .limit(MAX_REGISTRY_ROWS + 1).collect())
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError("schema registry larger than expected")
+def load_registry(spark: SparkSession, tables: str, topic: str | None = None) -> Registry:
+    """Schemas registered for the values of ``topic`` (or of all topics).
+
+    A schema that cannot be decoded raises an error: skipping it would turn
+    its records into rejects.
+    """
+    rows = read_table(spark, tables, "schema_versions")
+    if topic is not None:
+        rows = rows.filter(F.col("subject") == f"{topic}-value")
     entries = {}
-    for r in rows:
+    for r in rows.select("schema_id", "subject", "version", "schema").collect():
         try:
             fields = parse_record_schema(r["schema"])
-        except ValueError:
-            continue
+        except ValueError as e:
+            raise ValueError(f"schema {r['schema_id']} of {r['subject']}: {e}") from e
         entries[int(r["schema_id"])] = (r["subject"], int(r["version"]), fields)
     return Registry(entries)
 
@@ -62,7 +63,7 @@ def decode_topic(spark: SparkSession, tables: str, topic: str, registry: Registr
     Adds ``schema_id``, the reader fields, and ``status``: ``ok``, ``delete``
     (null value), ``bad_magic``, ``unknown_schema`` or ``bad_body``.
     """
-    registry = registry or load_registry(spark, tables)
+    registry = registry or load_registry(spark, tables, topic)
     subject = f"{topic}-value"
     writers = registry.writers(subject)
     _, reader = registry.newest(subject)
@@ -129,13 +130,13 @@ def _export(rows: DataFrame, schema_id: int, fields: list[Field]) -> DataFrame:
 
 def avro_purchase_export(spark: SparkSession, tables: str) -> DataFrame:
     """Typed purchases published as framed Avro under the newest Purchase schema."""
-    sid, fields = load_registry(spark, tables).newest(f"{PURCHASE_TOPIC}-value")
+    sid, fields = load_registry(spark, tables, PURCHASE_TOPIC).newest(f"{PURCHASE_TOPIC}-value")
     return _export(purchase_avro_ingest(spark, tables), sid, fields)
 
 
 def person_avro_export(spark: SparkSession, tables: str) -> DataFrame:
     """Typed persons published as framed Avro under the newest Person schema."""
-    sid, fields = load_registry(spark, tables).newest(f"{PERSON_TOPIC}-value")
+    sid, fields = load_registry(spark, tables, PERSON_TOPIC).newest(f"{PERSON_TOPIC}-value")
     return _export(person_ingest(spark, tables), sid, fields)
 
 

@@ -76,13 +76,24 @@ def vacation_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def vacation_latest(spark: SparkSession, tables: str) -> DataFrame:
     """The vacation topic as a table keyed by row key (null value deletes)."""
-    topic, ddl = VACATIONS
-    rows = typed_topic(delimited_records(spark, tables, topic), ddl, keep_deletes=True)
-    rows = rows.withColumn("ts", F.col("rowtime"))
-    latest = latest_by_key(rows, "rowkey", list(ARRIVAL_ORDER),
-                           ["employee_id", "name", "vacation_days", "rowtime", "is_delete"])
-    return (latest.filter(~F.col("is_delete"))
-            .select("rowkey", "employee_id", "name", "vacation_days", "rowtime"))
+    columns = ["employee_id", "name", "vacation_days", "rowtime"]
+    return _current_rows(spark, tables, VACATIONS, columns).select("rowkey", *columns)
+
+
+def _current_rows(spark: SparkSession, tables: str, spec: tuple[str, str], columns: list[str]) -> DataFrame:
+    """The last well-formed or deleting record per row key, without the deleted keys."""
+    topic, ddl = spec
+    records = topic_scan(spark, tables, "delimited_log", topic, ["ts", "rowkey", "value"], distinct=False)
+    rows = typed_topic(records, ddl, keep_deletes=True).withColumn("ts", F.col("rowtime"))
+    return latest_by_key(rows, "rowkey", list(ARRIVAL_ORDER), [*columns, "is_delete"]).filter(~F.col("is_delete"))
+
+
+def mailing_list(spark: SparkSession, tables: str) -> DataFrame:
+    """Members whose current signup opts into email, with their current address."""
+    signups = _current_rows(spark, tables, SIGNUPS_WITH_FLAG, ["firstname", "lastname", "email_notifications"])
+    contacts = _current_rows(spark, tables, CONTACTS, ["email"]).filter(F.col("email").isNotNull())
+    return (signups.filter(F.col("email_notifications")).join(contacts.select("rowkey", "email"), "rowkey")
+            .select("rowkey", "firstname", "lastname", "email"))
 
 
 def continuous_select(spark: SparkSession, tables: str) -> DataFrame:
@@ -191,3 +202,15 @@ s AS (SELECT *, string_split(value, ',') AS f FROM rec)
 SELECT "partition", "offset", rowkey, value FROM s
 WHERE NOT (len(f) = 3 AND {_INT_OK.format(i=1)} AND {_INT_OK.format(i=3)})
 """
+
+MAILING_LIST_SQL = """
+WITH rec AS (SELECT DISTINCT * FROM delimited_log WHERE rowkey IS NOT NULL),
+split AS (SELECT *, string_split(value, ',') AS f FROM rec),
+signup AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY rowkey ORDER BY ts DESC, "partition" DESC, "offset" DESC) AS rn FROM split
+           WHERE topic = 'member_signups' AND (value IS NULL OR (len(f) = 3 AND lower(f[3]) IN ('true', 'false', '')))),
+contact AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY rowkey ORDER BY ts DESC, "partition" DESC, "offset" DESC) AS rn FROM split
+            WHERE topic = 'member_contact' AND (value IS NULL OR len(f) = 1))
+SELECT rowkey, nullif(s.f[1], '') AS firstname, nullif(s.f[2], '') AS lastname, c.value AS email
+FROM signup s JOIN contact c USING (rowkey)
+WHERE s.rn = 1 AND c.rn = 1 AND lower(s.f[3]) = 'true' AND c.value <> ''
+"""

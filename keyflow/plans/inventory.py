@@ -26,13 +26,11 @@ def purchases(spark: SparkSession, tables: str, topic: str = PURCHASE_TOPIC,
     Each record once, unless ``distinct`` is false (the caller then removes
     copies itself).
     """
-    recs = read_table(spark, tables, "purchase_log").filter(F.col("topic") == topic) \
-        .select(*RECORD_ID, "ts", "key", "value")
-    if distinct:
-        recs = distinct_records(recs)
-    return (recs.filter(F.col("key").isNotNull())
-            .withColumn("quantity", int_or_zero("value"))
-            .withColumn("parsed", strict_int("value").isNotNull()))
+    recs = read_table(spark, tables, "purchase_log").filter((F.col("topic") == topic) & F.col("key").isNotNull())
+    # Parsed before copies are removed, so that no value text is shuffled.
+    recs = recs.select(*RECORD_ID, "ts", "key", int_or_zero("value").alias("quantity"),
+                       strict_int("value").isNotNull().alias("parsed"))
+    return distinct_records(recs) if distinct else recs
 
 
 def inventory_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,7 +68,7 @@ def inventory_totals_changelog(spark: SparkSession, tables: str) -> DataFrame:
 
 def latest_value_by_product(spark: SparkSession, tables: str) -> DataFrame:
     """The purchase topic read as a table: last value per product, null deletes."""
-    recs = topic_scan(spark, tables, "purchase_log", PURCHASE_TOPIC, ["ts", "key", "value"])
+    recs = topic_scan(spark, tables, "purchase_log", PURCHASE_TOPIC, ["ts", "key", "value"], distinct=False)
     latest = latest_by_key(recs, "key", list(ARRIVAL_ORDER), ["value", "ts", "partition", "offset"],
                            tombstone="value")
     return latest.select(F.col("key").alias("product"), "value", "ts", "partition", "offset")

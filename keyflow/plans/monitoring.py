@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.sizing import small_side
 from keyflow.operators.windows import DEFAULT_GRACE_SECONDS, flag_late, window_start
-from keyflow.sources.logs import distinct_records, read_table
+from keyflow.sources.logs import RECORD_ID, distinct_records, read_table
 
 DEFAULT_RETENTION_MS = 168 * 3600 * 1000
 RETENTION_AS_OF = dt.datetime(2026, 3, 30, tzinfo=dt.timezone.utc)
@@ -82,13 +82,12 @@ def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
 
 def traffic_rates(spark: SparkSession, tables: str, window_seconds: int = 3600) -> DataFrame:
     """Records and bytes per second by topic over epoch-aligned windows."""
-    cols = ["topic", "partition", "offset", "ts", "key", "value"]
-    logs = [distinct_records(read_table(spark, tables, t).select(*cols))
+    size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    logs = [distinct_records(read_table(spark, tables, t).select(*RECORD_ID, "ts", size.alias("size")))
             for t in ("purchase_log", "text_log")]
     recs = logs[0].unionByName(logs[1])
-    size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
     out = (recs.groupBy("topic", window_start("ts", window_seconds).alias("window_start"))
-           .agg(F.count(F.lit(1)).alias("records"), F.sum(size).cast("long").alias("bytes")))
+           .agg(F.count(F.lit(1)).alias("records"), F.sum("size").cast("long").alias("bytes")))
     return (out.withColumn("records_per_sec", F.col("records") / F.lit(float(window_seconds)))
             .withColumn("bytes_per_sec", F.col("bytes") / F.lit(float(window_seconds))))
 
@@ -96,12 +95,12 @@ def traffic_rates(spark: SparkSession, tables: str, window_seconds: int = 3600)
 def retention_filter(spark: SparkSession, tables: str, as_of: dt.datetime = RETENTION_AS_OF) -> DataFrame:
     """Purchase records still within their topic's retention at ``as_of``."""
     configs = small_side(read_table(spark, tables, "topic_configs").select("topic", "retention_ms"))
-    recs = distinct_records(read_table(spark, tables, "purchase_log"))
+    recs = read_table(spark, tables, "purchase_log")
     as_of_us = int(as_of.timestamp() * 1_000_000)
     retention_us = F.coalesce(F.col("retention_ms"), F.lit(DEFAULT_RETENTION_MS)) * 1000
     kept = (recs.join(configs, "topic", "left")
             .filter(F.unix_micros("ts") >= F.lit(as_of_us) - retention_us))
-    return kept.select("topic", "partition", "offset", "ts", "key", "value")
+    return distinct_records(kept.select("topic", "partition", "offset", "ts", "key", "value"))
 
 
 def write_retained_log(spark: SparkSession, tables: str, out: str,

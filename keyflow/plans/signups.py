@@ -102,7 +102,7 @@ def write_signup_mail_flow(spark: SparkSession, tables: str, routed_out: str, ma
 
 def member_latest_name(spark: SparkSession, tables: str) -> DataFrame:
     """The member topic as a table: latest name per member, a null name deletes."""
-    df = signups(spark, tables).filter(F.col("member_id").isNotNull())
+    df = topic_scan(spark, tables, "signup_log", None, ["ts", "member_id", "name"], distinct=False)
     latest = latest_by_key(df, "member_id", list(ARRIVAL_ORDER), ["name", "ts", "partition", "offset"],
                            tombstone="name")
     return latest.select("member_id", "name", "ts", "partition", "offset")

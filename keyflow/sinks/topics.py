@@ -10,6 +10,7 @@ partial output, and a failed job raises its error to the caller.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +42,30 @@ def with_landing(df: DataFrame, topic: Column | str, partitions: int = DEFAULT_P
 
 
 def write_topic(df: DataFrame, out: str, mode: str = "append") -> None:
-    """Write landed records (with ``topic`` and ``partition``) to a topic folder."""
+    """Write landed records (with ``topic`` and ``partition``) to a topic folder.
+
+    An append continues each partition above its largest stored offset, so no
+    position is used twice.  One writer at a time.
+    """
+    if mode == "append":
+        df = _after_stored(df, out)
     df.write.mode(mode).partitionBy("topic", "partition").parquet(out)
 
 
+def _after_stored(df: DataFrame, out: str) -> DataFrame:
+    """The records with their offsets moved above those that each partition of the folder holds."""
+    try:
+        stored = df.sparkSession.read.parquet(out)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return df
+    ends = stored.groupBy(F.col("topic").cast("string").alias("topic"), F.col("partition").cast("int").alias("partition")).agg(
+        (F.max("offset") + 1).alias("_next"))
+    return (df.join(ends, ["topic", "partition"], "left")
+            .withColumn("offset", F.col("offset") + F.coalesce("_next", F.lit(0))).select(df.columns))
+
+
 def read_topic(spark: SparkSession, out: str, topic: str | None = None) -> DataFrame:
     """Read a topic folder back (partition pruning on ``topic``)."""
     df = spark.read.parquet(out)

@@ -9,6 +9,7 @@ digits within 32 bits; ``boolean`` fields 'true' or 'false' in any case;
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -38,7 +39,7 @@ def parse_delimited(value: Column, columns: Sequence[tuple[str, str]], sep: str
     The flag is false for null values as well; callers treat those as deletes
     or skip them.
     """
-    fields = F.split(value, sep, -1)
+    fields = F.split(value, re.escape(sep), -1)
     ok = value.isNotNull() & (F.size(fields) == len(columns))
     out = []
     for i, (name, kind) in enumerate(columns):

@@ -7,6 +7,8 @@ the key is the first and the value the second (later fields are ignored).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +18,8 @@ from keyflow.functions.text import trim_control
 
 def split_key_value(line: Column, sep: str = ":") -> tuple[Column, Column, Column]:
     """(loads, key, value) columns for a ``key<sep>value`` line."""
-    stripped = F.regexp_replace(line, f"{sep}+\\z", "")
-    fields = F.split(stripped, sep, -1)
+    stripped = F.regexp_replace(line, f"(?:{re.escape(sep)})+\\z", "")
+    fields = F.split(stripped, re.escape(sep), -1)
     loads = F.size(fields) >= 2
     return loads, F.get(fields, 0), F.get(fields, 1)
 

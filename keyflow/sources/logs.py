@@ -47,15 +47,19 @@ def distinct_records(df: DataFrame, id_cols: Iterable[str] = RECORD_ID,
 
 
 def topic_scan(spark: SparkSession, base: str, table: str, topic: str | None = None,
-               columns: Iterable[str] | None = None) -> DataFrame:
-    """Records of one topic (or all topics), each record once."""
+               columns: Iterable[str] | None = None, distinct: bool = True) -> DataFrame:
+    """Records of one topic (or all topics), each record once.
+
+    With ``distinct`` false, copies stay: a latest-value table does not need
+    the shuffle that removes them.
+    """
     df = read_table(spark, base, table)
     if topic is not None:
         df = df.filter(F.col("topic") == topic)
     if columns is not None:
         cols = list(dict.fromkeys([*RECORD_ID, *columns]))
         df = df.select(*cols)
-    return distinct_records(df)
+    return distinct_records(df) if distinct else df
 
 
 def multi_topic_scan(spark: SparkSession, base: str, table: str,

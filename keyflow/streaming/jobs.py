@@ -3,11 +3,12 @@
 Native jobs (totals, key statistics, mailing names, group consumption, the
 365-day join) are ordinary streaming DataFrame plans: Spark keeps their state
 in the checkpoint.  Copies of a record are dropped with streaming
-deduplication on the record id.  When the stream carries ``arrival_ts`` (the
-landing time of a file, or a Kafka record's log-append time) ids are
-remembered only for ``dedupe_within`` of arrival time, which bounds that
-state; copies must arrive within that delay of each other.  Without it,
-every id is kept.
+deduplication on the record id, however much later a copy arrives: the ids
+stay in the state store (use the RocksDB provider, which keeps them on disk).
+A caller whose source bounds how late copies arrive can pass that delay as
+``dedupe_within``; with a stream that carries ``arrival_ts`` (the landing time
+of a file, or a Kafka record's log-append time) ids are then forgotten after
+it, and later copies count again.
 
 Order-sensitive jobs (eager joins, windowed text with per-partition
 lateness, per-record running totals) run as ``foreachBatch`` steps over
@@ -27,17 +28,15 @@ from keyflow.operators.running import running_aggregate, time_bucket
 from keyflow.operators.sizing import small_side
 from keyflow.operators.windows import DEFAULT_GRACE_SECONDS, window_start
 from keyflow.plans.delimited import CONTACTS, SIGNUPS, SIGNUPS_WITH_FLAG, VACATIONS, sum_by_employee, typed_topic
-from keyflow.plans.signups import first_names
-from keyflow.plans.text_topics import (INNER_TOPIC, LEFT_OUT_TOPIC, OUTER_TOPIC)
+from keyflow.plans.signups import first_names, reverse_values
+from keyflow.plans.text_topics import INNER_TOPIC, LEFT_OUT_TOPIC, OUTER_TOPIC, STATELESS_TOPIC, branch_and_case
+from keyflow.sinks.topics import DEFAULT_PARTITIONS, key_partition
 from keyflow.sources.logs import ARRIVAL_ORDER, RECORD_ID
 from keyflow.streaming.io import DELETED, start_append_files, start_upserts
 from keyflow.streaming.state import VersionedTables
 
 
-DEDUPE_WITHIN = "1 hour"
-
-
-def _distinct(records: DataFrame, dedupe_within: str | None = DEDUPE_WITHIN) -> DataFrame:
+def _distinct(records: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     if dedupe_within and "arrival_ts" in records.columns:
         return (records.withWatermark("arrival_ts", dedupe_within)
                 .dropDuplicatesWithinWatermark(list(RECORD_ID)))
@@ -47,7 +46,7 @@ def _distinct(records: DataFrame, dedupe_within: str | None = DEDUPE_WITHIN) ->
 # ------------------------------------------------------------ native jobs
 
 def start_inventory_totals(records: DataFrame, checkpoint: str, out: str,
-                           topic: str = "inventory_purchases", dedupe_within: str | None = DEDUPE_WITHIN,
+                           topic: str = "inventory_purchases", dedupe_within: str | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Product totals, upserted per micro-batch for the products that changed."""
     recs = _distinct(records.filter(F.col("topic") == topic), dedupe_within)
@@ -58,7 +57,7 @@ def start_inventory_totals(records: DataFrame, checkpoint: str, out: str,
 
 
 def start_vacation_totals(records: DataFrame, checkpoint: str, out: str,
-                          dedupe_within: str | None = DEDUPE_WITHIN, available_now: bool = True) -> StreamingQuery:
+                          dedupe_within: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Vacation days per employee id, upserted as records arrive."""
     topic, ddl = VACATIONS
     recs = _distinct(records.filter(F.col("topic") == topic), dedupe_within)
@@ -66,7 +65,7 @@ def start_vacation_totals(records: DataFrame, checkpoint: str, out: str,
 
 
 def start_key_stats(records: DataFrame, checkpoint: str, out: str,
-                    topic: str = "aggregations-input-topic", dedupe_within: str | None = DEDUPE_WITHIN,
+                    topic: str = "aggregations-input-topic", dedupe_within: str | None = None,
                     available_now: bool = True) -> StreamingQuery:
     """Per-key character total, count and ordered concatenation, upserted."""
     recs = keyed(_distinct(records.filter(F.col("topic") == topic), dedupe_within))
@@ -81,7 +80,7 @@ def start_key_stats(records: DataFrame, checkpoint: str, out: str,
 
 
 def start_signup_first_names(records: DataFrame, checkpoint: str, out: str,
-                             dedupe_within: str | None = DEDUPE_WITHIN, available_now: bool = True) -> StreamingQuery:
+                             dedupe_within: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Mailing first names, appended exactly once to a Parquet folder."""
     names = first_names(_distinct(records, dedupe_within))
     return start_append_files(names.select("partition", "offset", "member_id", "first_name"),
@@ -89,7 +88,7 @@ def start_signup_first_names(records: DataFrame, checkpoint: str, out: str,
 
 
 def start_group_consumer(records: DataFrame, group_id: str, checkpoint: str, out: str,
-                         topic: str = "inventory_purchases", dedupe_within: str | None = DEDUPE_WITHIN,
+                         topic: str = "inventory_purchases", dedupe_within: str | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Consume ``topic`` as ``group_id``: the group's own checkpoint is its position."""
     recs = _distinct(records.filter(F.col("topic") == topic), dedupe_within)
@@ -97,8 +96,45 @@ def start_group_consumer(records: DataFrame, group_id: str, checkpoint: str, out
     return start_append_files(rows, checkpoint, f"{out.rstrip('/')}/group_id={group_id}", available_now)
 
 
+def _start_topic(rows: DataFrame, topic: str, checkpoint: str, out: str, spread: str, key: str = "key",
+                 available_now: bool = True) -> StreamingQuery:
+    """Append rows to a topic folder, equal keys in one partition, each exactly once."""
+    landed = rows.withColumn("topic", F.lit(topic)).withColumn(
+        "partition", key_partition(F.col(key), DEFAULT_PARTITIONS, F.col(spread)))
+    return start_append_files(landed, checkpoint, out, available_now, ["topic", "partition"])
+
+
+def start_topic_copy(records: DataFrame, checkpoint: str, out: str, topic: str = "streams-input-topic",
+                     out_topic: str = "streams-output-topic", available_now: bool = True) -> StreamingQuery:
+    """Copy a topic as records arrive, with the position that each came from."""
+    rows = _distinct(records.filter(F.col("topic") == topic)).select(
+        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "key", "value", "ts")
+    return _start_topic(rows, out_topic, checkpoint, out, "src_offset", available_now=available_now)
+
+
+def start_stateless_chain(records: DataFrame, checkpoint: str, out: str,
+                          out_topic: str = "stateless-transformations-output-topic",
+                          available_now: bool = True) -> StreamingQuery:
+    """Branch, filter and change case as records arrive.
+
+    The number of merged records of each batch is in the query's progress
+    (``observedMetrics``, under ``merged``).
+    """
+    merged = branch_and_case(_distinct(records.filter(F.col("topic") == STATELESS_TOPIC)))
+    merged = merged.observe("merged", F.count(F.lit(1)).alias("records"))
+    return _start_topic(merged, out_topic, checkpoint, out, "src_offset", available_now=available_now)
+
+
+def start_reverse_values(records: DataFrame, checkpoint: str, out: str, out_topic: str = "test-output-topic",
+                         available_now: bool = True) -> StreamingQuery:
+    """Reverse the text values of binary records (``key_bytes``, ``value_bytes``) as they arrive."""
+    rows = reverse_values(_distinct(records)).withColumnsRenamed(
+        {"partition": "src_partition", "offset": "src_offset"})
+    return _start_topic(rows, out_topic, checkpoint, out, "src_offset", "key_bytes", available_now)
+
+
 def start_latest_by_key(records: DataFrame, key: str, value: str, checkpoint: str, out: str,
-                        topic: str | None = None, dedupe_within: str | None = DEDUPE_WITHIN,
+                        topic: str | None = None, dedupe_within: str | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """A topic read as a table: the last record per key wins, a null value deletes.
 

@@ -1,8 +1,10 @@
 """Avro framing: fixed vectors, round trips and a byte-level reference decoder."""
 
 import os
+import time
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from keyflow.functions.avro import decode_frames, encode_body, frame, frame_schema_id, parse_record_schema
@@ -123,3 +125,29 @@ def test_purchase_export_reproduces_frames(spark, sf001):
         .select("partition", "offset", F.col("value").alias("source"))
     rows = src.join(avro_records.avro_purchase_export(spark, sf001), ["partition", "offset"]).collect()
     assert rows and all(bytes(r["value"]) == bytes(r["source"]) for r in rows)
+
+
+def test_corrupt_frames_are_rejected_not_fatal(spark):
+    """Frames damaged on purpose: an id of 2**32 - 1, a string length near 2**63, one beyond the body, an endless number."""
+    frames = ["FFFFFFFF" + "020241", "00000003" + "02" + "FE" + "FF" * 8 + "01", "00000003" + "026441", "00000003" + "FF" * 12]
+    rows = [(bytes.fromhex("00" + f),) for f in frames]
+    df = spark.createDataFrame(rows, "v binary").withColumn("sid", frame_schema_id(F.col("v")))
+    got = decode_frames(df, "v", "sid", {3: PURCHASE}, PURCHASE).collect()
+    assert [r["_avro_ok"] for r in got] == [False] * 4
+    assert got[0]["sid"] == -1
+
+
+def test_long_string_decodes_in_linear_time(spark):
+    df = spark.createDataFrame([(1, "y" * 1_000_000, 2)], "id int, product string, quantity int")
+    enc = df.withColumn("v", frame(3, encode_body(PURCHASE, {c: F.col(c) for c in df.columns}))).select("v", F.lit(3).alias("sid"))
+    began = time.time()
+    row = decode_frames(enc, "v", "sid", {3: PURCHASE}, PURCHASE).first()
+    assert row["_avro_ok"] and len(row["product"]) == 1_000_000 and time.time() - began < 20
+
+
+def test_unsupported_schema_is_named(spark, tmp_path):
+    spark.createDataFrame([(9, "t-value", 1, '{"type": "record", "name": "T", "fields": [{"name": "x", "type": "bytes"}]}')],
+                          "schema_id long, subject string, version int, schema string").write.parquet(str(tmp_path / "schema_versions.parquet"))
+    with pytest.raises(ValueError, match="schema 9 of t-value"):
+        avro_records.load_registry(spark, str(tmp_path), "t")
+    assert avro_records.load_registry(spark, str(tmp_path), "other").entries == {}

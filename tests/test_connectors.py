@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from keyflow.plans import connectors
 from keyflow.sinks.files import start_line_stream
-from keyflow.sources.lines import start_file_line_source
+from keyflow.sinks.topics import read_topic, with_landing, write_topic
+from keyflow.sources.lines import split_key_value, start_file_line_source
 from keyflow.sources.logs import read_table
 
 
@@ -54,3 +55,19 @@ def test_value_file_sink_appends_new_records(spark, tmp_path):
     start_line_stream(stream.select(F.coalesce("value", F.lit("null")).alias("line")), "line", out, ck) \
         .awaitTermination()
     assert sorted(r[0] for r in spark.read.text(out).collect()) == [" 7 ", "5", "null"]
+
+
+def test_appends_to_a_topic_never_reuse_a_position(spark, tmp_path):
+    out = str(tmp_path / "topics")
+    for start in range(0, 30, 10):
+        rows = spark.range(start, start + 10, numPartitions=3).selectExpr("cast(id as string) as key", "id as value")
+        write_topic(with_landing(rows, "t"), out)
+    stored = read_topic(spark, out, "t")
+    assert stored.count() == stored.select("partition", "offset").distinct().count() == 30
+    later = stored.where("value >= 20").groupBy("partition").agg(F.min("offset").alias("low"))
+    assert stored.where("value < 20").join(later, "partition").where("offset >= low").count() == 0
+
+
+def test_separators_are_taken_literally(spark):
+    row = spark.createDataFrame([("a|b||",)], "line string").select(*split_key_value(F.col("line"), "|")).first()
+    assert tuple(row) == (True, "a", "b")

@@ -40,6 +40,7 @@ CASES = [
     (delimited.vacation_stream, delimited.VACATION_STREAM_SQL),
     (delimited.vacation_totals, delimited.VACATION_TOTALS_SQL),
     (delimited.vacation_latest, delimited.VACATION_LATEST_SQL),
+    (delimited.mailing_list, delimited.MAILING_LIST_SQL),
     (delimited.continuous_select, delimited.CONTINUOUS_SELECT_SQL),
     (delimited.email_signups, delimited.EMAIL_SIGNUPS_SQL),
     (delimited.member_email_list, delimited.MEMBER_EMAIL_LIST_SQL),

@@ -1,9 +1,12 @@
 """Streaming jobs stopped and restarted between landed files (made-up records)."""
 
 import datetime as dt
+import glob
+import os
 
 from pyspark.sql import functions as F
 
+from keyflow.plans.text_topics import STATELESS_TOPIC
 from keyflow.streaming import jobs
 from keyflow.streaming.io import log_stream, read_upserts
 
@@ -86,3 +89,35 @@ def test_latest_by_key_stream_applies_deletes(spark, tmp_path):
     table = {r["key"]: r["value"] for r in read_upserts(spark, str(tmp_path / "out"), ["key"]).collect()}
     # k deleted last; j updated; m's null is older than its value, so m stays.
     assert table == {"j": "6", "m": "7"}
+
+
+def test_a_copy_that_lands_days_later_counts_once(spark, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    batches = [[(0, 1, 10, "apples", "5"), (0, 2, 11, "pears", "7")], [(0, 3, 12, "pears", "1")], [(0, 1, 10, "apples", "5"), (0, 4, 13, "pears", "2")]]
+    seen = set()
+    for day, batch in enumerate(batches):
+        land(spark, src, batch)
+        for f in set(glob.glob(f"{src}/part-*")) - seen:
+            os.utime(f, (1_700_000_000 + day * 86_400 * 3,) * 2)
+            seen.add(f)
+        run(jobs.start_inventory_totals(log_stream(spark, src, schema, 1), f"{root}/ck1", f"{root}/totals"))
+        run(jobs.start_group_consumer(log_stream(spark, src, schema, 1), "g", f"{root}/ck2", f"{root}/groups"))
+    assert dict(tuple(r) for r in read_upserts(spark, f"{root}/totals", ["product"]).collect()) == {"apples": 5, "pears": 10}
+    assert sorted(r.offset for r in spark.read.parquet(f"{root}/groups/group_id=g").collect()) == [1, 2, 3, 4]
+
+
+def test_stateless_topics_survive_restart(spark, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    first = [(0, 1, 1, "akey", "avalue"), (0, 2, 2, "akey", "other"), (1, 1, 3, None, " x ")]
+    for batch in (first, [first[0], (1, 2, 4, "b", None)]):
+        land(spark, src, batch)
+        copy = log_stream(spark, src, schema, 1)
+        run(jobs.start_topic_copy(copy, f"{root}/ck1", f"{root}/copy", topic="inventory_purchases"))
+        chain = log_stream(spark, src, schema, 1).withColumn("topic", F.lit(STATELESS_TOPIC))
+        run(jobs.start_stateless_chain(chain, f"{root}/ck2", f"{root}/chain"))
+    rows = spark.read.parquet(f"{root}/copy").select("src_partition", "src_offset", "key", "value").collect()
+    assert sorted(map(tuple, rows), key=str) == [(0, 1, "akey", "avalue"), (0, 2, "akey", "other"), (1, 1, None, " x "), (1, 2, "b", None)]
+    rows = spark.read.parquet(f"{root}/chain").select("src_partition", "src_offset", "seq", "key", "value").collect()
+    assert sorted(map(tuple, rows), key=str) == [(0, 1, 0, "AKEY", "AVALUE"), (0, 1, 1, "AKEY", "avalue"), (1, 1, 0, None, " x "), (1, 2, 0, "b", None)]
