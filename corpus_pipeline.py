@@ -24,9 +24,9 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the quality classifier does not take for bad ones."""
+    """Documents that the quality classifier takes neither for bad nor for toxic ones."""
     scored = score_quality(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return _without(docs, scored.where("quality_score < 0.5"))
+    return _without(docs, scored.where("quality_score < 0.5 or toxic_score >= 0.5"))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

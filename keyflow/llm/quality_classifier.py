@@ -8,10 +8,14 @@ to learn from.  Learning is counting how often each code occurs per label
 result is as small as the number of codes.  A quarter of the labelled
 documents is held out to turn each classifier's scores into probabilities;
 the two calibrated views are then combined.
+
+Toxic documents can be well written, so their wording is judged separately; see
+``keyflow.llm.toxic_wording``.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.quality_features import LANGUAGES, META_CODES, RANGES, SOURCES, TEXT_CODES, text_codes
+from keyflow.llm.toxic_wording import learn_wording, plain_words
 
 ROUNDS = 2
 #: Log-odds beyond which a classifier labels a document for the other one (about 98 %).
@@ -28,12 +33,23 @@ STEPS, STEP = 81, 0.5
 VIEWS = {"text_codes": TEXT_CODES, "meta_codes": META_CODES}
 
 
-def features(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id`` with the codes of both views; missing columns and nulls are a value of their own."""
+def features(docs: DataFrame, wording: tuple[dict[bytes, float], float], doc_id: str = "doc_id") -> DataFrame:
+    """``doc_id`` with the codes of both views and the log-odds that the wording is toxic.
+
+    Missing columns and nulls are a value of their own.
+    """
+    weights, constant = wording
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [text_codes(t.as_py()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(codes, pa.list_(pa.int32())), batch.column("meta_codes")], ["doc_id", "text_codes", "meta_codes"])
+            codes, toxic = [], []
+            for text in batch.column("text"):
+                data = (text.as_py() or "").encode()
+                counts = Counter(data.split())
+                codes.append(text_codes(data, counts))
+                toxic.append(constant + sum(weights[w] for w in plain_words(counts) & weights.keys()) if weights else constant)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(codes, pa.list_(pa.int32())), batch.column("meta_codes"), pa.array(toxic, pa.float64())],
+                                             ["doc_id", "text_codes", "meta_codes", "toxic_odds"])
 
     column = lambda name: F.col(name).cast("string") if name in docs.columns else F.lit(None).cast("string")
     bucket = lambda name, n: F.pmod(F.xxhash64(column(name)), F.lit(n)).cast("int")
@@ -41,7 +57,7 @@ def features(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     length = F.least(F.log2(chars + 1) * 2, F.lit(4.0 * RANGES - 1)).cast("int")
     meta = F.array(bucket("source", SOURCES), SOURCES + bucket("lang", LANGUAGES), SOURCES + LANGUAGES + length)
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), "text", meta.alias("meta_codes")).mapInArrow(compute, f"doc_id {kind}, text_codes array<int>, meta_codes array<int>")
+    return docs.select(F.col(doc_id).alias("doc_id"), "text", meta.alias("meta_codes")).mapInArrow(compute, f"doc_id {kind}, text_codes array<int>, meta_codes array<int>, toxic_odds double")
 
 
 def _score(view: str, weights: np.ndarray) -> Column:
@@ -90,13 +106,17 @@ def _calibrate(rows: DataFrame, scores: dict[str, Column]) -> tuple[dict[str, np
 def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, doc_id: str = "doc_id") -> DataFrame:
     """``doc_id``, ``text_score``, ``meta_score`` and ``quality_score`` (probabilities that it is good) of each row.
 
+    ``toxic_score`` is the probability that the document is toxic; it is 0 where
+    ``labels`` has no column ``toxic`` or no such documents to learn from.
+
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); of several labels
     of a document the lowest counts, null ones do not.  All documents are scored,
-    labelled or not.  Without any labels every score is 0.5.  Null and empty
+    labelled or not.  Without any labels every quality score is 0.5.  Null and empty
     texts, and missing metadata, are scored as such.
     """
     known = labels.where("quality is not null and doc_id is not null").groupBy(F.col("doc_id").alias("__labelled")).agg(F.min("quality").alias("quality"))
-    marked = features(docs, doc_id)
+    wording = learn_wording(docs, labels, doc_id) if "toxic" in labels.columns else ({}, -np.inf)
+    marked = features(docs, wording, doc_id)
     rows = marked.join(known, F.col("doc_id") == F.col("__labelled"), "left").select(
         *marked.columns, "quality", (F.col("quality").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)).alias("held_out")).checkpoint()
     taught = F.when(~F.col("held_out"), F.col("quality").cast("int"))
@@ -110,10 +130,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, doc_
             weights = _learn(rows, {"text_codes": F.coalesce(taught, sure["meta_codes"]), "meta_codes": F.coalesce(taught, sure["text_codes"])})
     chance = lambda x: 1 / (1 + F.exp(-x))
     return rows.select("doc_id", chance(odds["text_codes"]).alias("text_score"), chance(odds["meta_codes"]).alias("meta_score"),
-                       chance(odds["text_codes"] + odds["meta_codes"] - prior).alias("quality_score"))
+                       chance(odds["text_codes"] + odds["meta_codes"] - prior).alias("quality_score"), chance(F.col("toxic_odds")).alias("toxic_score"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Quality scores of all documents; ``keep`` is false where a bad one is likelier."""
+    """Quality scores of all documents; ``keep`` is false where a bad or a toxic one is likelier."""
     scored = score_quality(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet"))
-    return scored.withColumn("keep", F.col("quality_score") >= 0.5)
+    return scored.withColumn("keep", (F.col("quality_score") >= 0.5) & (F.col("toxic_score") < 0.5))

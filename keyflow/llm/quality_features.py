@@ -20,14 +20,15 @@ SOURCES, LANGUAGES = 1024, 64
 META_CODES = SOURCES + LANGUAGES + 4 * RANGES
 
 
-def text_codes(text: str | None) -> list[int]:
-    """Shares of kinds of characters, lengths of words and sentences, and how much repeats."""
-    data = (text or "").encode()
+def text_codes(data: bytes, counts: Counter[bytes]) -> list[int]:
+    """Shares of kinds of characters, lengths of words and sentences, and how much repeats.
+
+    ``counts`` holds how often each word of the text occurs.
+    """
     size = max(1, len(data))
     shares = np.bincount(np.frombuffer(data, np.uint8), minlength=256) @ _MEMBERS / size
-    words, lines = data.split(), data.split(b"\n")
-    counts = Counter(words)
-    n = max(1, len(words))
+    lines = data.split(b"\n")
+    n = max(1, counts.total())
     values = [*shares, min(1.0, len(data) / n / 32), len(counts) / n, max(counts.values(), default=0) / n,
               len(set(lines)) / len(lines), min(1.0, n / len(lines) / 256), min(1.0, (data.count(b".") + data.count(b"!") + data.count(b"?")) * 8 / n)]
     return [i * RANGES + min(RANGES - 1, int(RANGES * v**0.5)) for i, v in enumerate(values)]

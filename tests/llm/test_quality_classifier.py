@@ -36,3 +36,16 @@ def test_odd_tables(spark, make):
     assert [r.quality_score for r in score_quality(docs, labels).collect()] == [0.5] * 5
     assert score_quality(make([]), labels).count() == 0
     assert score_quality(docs.select("doc_id", "text").selectExpr("*", "1 as quality", "2 as text_codes"), labels).count() == 5
+
+
+def test_toxic_documents(spark):
+    """Made-up prose; a few made-up insults stand in for toxic wording."""
+    insults = ["Blargh!", "zonk", "(frumpf)"]
+    rng = random.Random(2)
+    rows = [(i, text + (" " + rng.choice(insults) if i % 8 == 0 else ""), int(i % 8 == 0)) for i, text, *_ in corpus(1600)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, toxic) for i, _, toxic in rows[:800]] + [(None, 1, 1), (3, 1, None)], "doc_id long, quality int, toxic int")
+    scores = {r.doc_id: r.toxic_score for r in score_quality(docs, labels).collect()}
+    wrong = [i for i, _, toxic in rows[800:] if (scores[i] >= 0.5) != bool(toxic)]
+    assert len(wrong) <= 8
+    assert {r.toxic_score for r in score_quality(docs, labels.where("toxic = 0")).collect()} == {0.0}
