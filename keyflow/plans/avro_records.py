@@ -58,16 +58,20 @@ def load_registry(spark: SparkSession, tables: str, topic: str | None = None) ->
 
 
 def decode_topic(spark: SparkSession, tables: str, topic: str, registry: Registry | None = None) -> DataFrame:
-    """Distinct records of ``topic`` decoded with the newest schema of its subject.
+    """Distinct records of ``topic``, decoded; see ``decode_records``."""
+    recs = topic_scan(spark, tables, "avro_log", topic, ["ts", "key", "value"])
+    return decode_records(recs, topic, registry or load_registry(spark, tables, topic))
+
+
+def decode_records(recs: DataFrame, topic: str, registry: Registry) -> DataFrame:
+    """Records of ``topic`` (batch or stream) decoded with the newest schema of its subject.
 
     Adds ``schema_id``, the reader fields, and ``status``: ``ok``, ``delete``
     (null value), ``bad_magic``, ``unknown_schema`` or ``bad_body``.
     """
-    registry = registry or load_registry(spark, tables, topic)
     subject = f"{topic}-value"
     writers = registry.writers(subject)
     _, reader = registry.newest(subject)
-    recs = topic_scan(spark, tables, "avro_log", topic, ["ts", "key", "value"])
     recs = recs.withColumn("schema_id", frame_schema_id(F.col("value")).cast("int"))
     dec = decode_frames(recs, "value", "schema_id", writers, reader)
     status = (F.when(F.col("value").isNull(), "delete")

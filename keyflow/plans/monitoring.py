@@ -47,13 +47,24 @@ def _purchase_records(spark: SparkSession, tables: str, columns) -> DataFrame:
     return distinct_records(log)
 
 
-def scan_from_offset(spark: SparkSession, tables: str) -> DataFrame:
+def scan_from_offset(spark: SparkSession, tables: str, reset: str = "earliest") -> DataFrame:
     """Per group, the purchase records at or after its committed position.
 
-    A (group, topic, partition) without a valid commit reads from the earliest
-    record.  Only pairs a group has commit rows for are read.
+    ``reset`` says where a (group, topic, partition) without a valid commit
+    starts: at the ``earliest`` record, after the ``latest`` one (so it reads
+    nothing yet), or ``none``, which raises an error.  Only pairs a group has
+    commit rows for are read.
     """
-    pairs = small_side(group_pairs(spark, tables).select("group_id", "topic", "partition", "position"))
+    pairs = group_pairs(spark, tables).select("group_id", "topic", "partition", "position")
+    if reset == "latest":
+        pairs = pairs.filter(F.col("position").isNotNull())
+    elif reset == "none":
+        missing = pairs.filter(F.col("position").isNull()).first()
+        if missing:
+            raise ValueError(f"group {missing.group_id} has no position in {missing.topic}-{missing.partition}")
+    elif reset != "earliest":
+        raise ValueError(f"unknown reset policy {reset!r}")
+    pairs = small_side(pairs)
     recs = _purchase_records(spark, tables, ["ts", "key", "value"])
     cond = ((recs["topic"] == pairs["topic"]) & (recs["partition"] == pairs["partition"])
             & (pairs["position"].isNull() | (recs["offset"] >= pairs["position"])))
@@ -62,24 +73,60 @@ def scan_from_offset(spark: SparkSession, tables: str) -> DataFrame:
         recs["ts"], recs["key"], recs["value"])
 
 
+def unread_records(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each distinct ``start`` of a topic partition with ``unread``, the records at or after it.
+
+    Every record is counted once, at the last start before it; the counts are
+    then added up from the end, so the work does not grow with the readers.
+    """
+    place = ["topic", "partition"]
+    starts = starts.select(*place, "start").filter(F.col("start").isNotNull()).distinct()
+    passed = F.array_max(F.filter("_starts", lambda s: s <= F.col("offset")))
+    counts = (records.join(starts.groupBy(*place).agg(F.collect_set("start").alias("_starts")), place)
+              .groupBy(*place, passed.alias("start")).agg(F.count(F.lit(1)).alias("_records")))
+    onwards = Window.partitionBy(*place).orderBy(F.desc("start"))
+    return (starts.join(counts, [*place, "start"], "left")
+            .select(*place, "start", F.sum(F.coalesce("_records", F.lit(0))).over(onwards).alias("unread")))
+
+
 def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
     """Records each group still has to read per topic partition, and its maximum."""
     pairs = group_pairs(spark, tables).select("group_id", "topic", "partition", "position")
+    pairs = pairs.withColumn("start", F.coalesce("position", F.lit(-1)))
     recs = _purchase_records(spark, tables, [])
     ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    small = small_side(pairs)
-    cond = ((recs["topic"] == small["topic"]) & (recs["partition"] == small["partition"])
-            & (small["position"].isNull() | (recs["offset"] >= small["position"])))
-    unread = (recs.join(small, cond, "inner")
-              .groupBy(small["group_id"], small["topic"], small["partition"])
-              .agg(F.count(F.lit(1)).alias("lag")))
     out = (pairs.join(ends, ["topic", "partition"], "left")
-           .join(unread, ["group_id", "topic", "partition"], "left")
-           .withColumn("lag", F.coalesce("lag", F.lit(0)).cast("long")))
+           .join(unread_records(recs, pairs), ["topic", "partition", "start"], "left")
+           .withColumn("lag", F.coalesce("unread", F.lit(0)).cast("long")))
     out = out.withColumn("group_max_lag", F.max("lag").over(Window.partitionBy("group_id")))
     return out.select("group_id", "topic", "partition", "position", "end_offset", "lag", "group_max_lag")
 
 
+NEW_GROUP = "new-group"
+
+
+def reset_policy_start(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every group, and one without commits, starts reading under each reset policy.
+
+    A committed position holds under every policy.  Without one, ``earliest``
+    starts at the first record, ``latest`` after the last, and ``none`` fails.
+    """
+    place = ["topic", "partition"]
+    recs = _purchase_records(spark, tables, [])
+    ends = recs.groupBy(*place).agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"))
+    committed = group_pairs(spark, tables).select("group_id", *place, "position")
+    groups = [r.group_id for r in committed.select("group_id").distinct().collect()]
+    readers = ends.select("*", F.explode(F.array(*[F.lit(g) for g in [*groups, NEW_GROUP]])).alias("group_id"))
+    policies = F.explode(F.array(F.lit("earliest"), F.lit("latest"), F.lit("none"))).alias("policy")
+    rows = readers.join(committed, ["group_id", *place], "left").select("*", policies)
+    known, policy = F.col("position").isNotNull(), F.col("policy")
+    status = F.when(known, "committed").when(policy == "none", "failed").otherwise("reset")
+    start = F.when(known, F.col("position")).when(policy == "earliest", F.col("first")).when(policy == "latest", F.col("end"))
+    rows = rows.select("policy", "group_id", *place, status.alias("status"), start.alias("start"))
+    return (rows.join(unread_records(recs, rows), [*place, "start"], "left")
+            .select("policy", "group_id", *place, "status", F.col("start").alias("start_offset"), "unread"))
+
+
 def traffic_rates(spark: SparkSession, tables: str, window_seconds: int = 3600) -> DataFrame:
     """Records and bytes per second by topic over epoch-aligned windows."""
     size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
@@ -151,6 +198,20 @@ SELECT group_id, topic, "partition", position, end_offset, CAST(lag AS BIGINT) A
        CAST(max(lag) OVER (PARTITION BY group_id) AS BIGINT) AS group_max_lag FROM lagged
 """
 
+RESET_POLICY_START_SQL = _POS_CTE + """
+, ends AS (SELECT topic, "partition", min("offset") AS lo, max("offset") + 1 AS hi FROM rec GROUP BY topic, "partition"),
+readers AS (SELECT DISTINCT group_id FROM group_offsets UNION SELECT 'new-group'),
+starts AS (
+  SELECT policy, r.group_id, e.topic, e."partition",
+         CASE WHEN position IS NOT NULL THEN 'committed' WHEN policy = 'none' THEN 'failed' ELSE 'reset' END AS status,
+         CASE WHEN position IS NOT NULL THEN position WHEN policy = 'earliest' THEN lo WHEN policy = 'latest' THEN hi END AS start_offset
+  FROM ends e, readers r, (VALUES ('earliest'), ('latest'), ('none')) p(policy)
+  LEFT JOIN pos ON pos.group_id = r.group_id AND pos.topic = e.topic AND pos."partition" = e."partition")
+SELECT s.*, CASE WHEN start_offset IS NOT NULL THEN
+         (SELECT count(*) FROM rec WHERE rec.topic = s.topic AND rec."partition" = s."partition" AND rec."offset" >= s.start_offset) END AS unread
+FROM starts s
+"""
+
 TRAFFIC_RATES_SQL = """
 WITH rec AS (SELECT DISTINCT topic, "partition", "offset", ts, key, value FROM purchase_log
              UNION ALL SELECT DISTINCT topic, "partition", "offset", ts, key, value FROM text_log),

@@ -81,7 +81,11 @@ def write_signup_routing(spark: SparkSession, tables: str, out: str) -> None:
 
 def signup_record_log(spark: SparkSession, tables: str) -> DataFrame:
     """One text line per signup record."""
-    df = signups(spark, tables)
+    return record_lines(signups(spark, tables))
+
+
+def record_lines(df: DataFrame) -> DataFrame:
+    """Signup records (batch or stream) as text lines, with their positions."""
     return df.select("partition", "offset",
                      format_record(RECORD_LINE, "member_id", "name", "topic", "partition", "offset").alias("line"))
 

@@ -17,7 +17,7 @@ versioned state tables; see ``keyflow.streaming.state``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,9 +27,11 @@ from keyflow.operators.joins import SIDE_COLUMNS, interval_pairs, unmatched_reco
 from keyflow.operators.running import running_aggregate, time_bucket
 from keyflow.operators.sizing import small_side
 from keyflow.operators.windows import DEFAULT_GRACE_SECONDS, window_start
+from keyflow.plans.avro_records import PERSON_TOPIC, Registry, decode_records
 from keyflow.plans.delimited import CONTACTS, SIGNUPS, SIGNUPS_WITH_FLAG, VACATIONS, sum_by_employee, typed_topic
-from keyflow.plans.signups import first_names, reverse_values
+from keyflow.plans.signups import first_names, record_lines, reverse_values
 from keyflow.plans.text_topics import INNER_TOPIC, LEFT_OUT_TOPIC, OUTER_TOPIC, STATELESS_TOPIC, branch_and_case
+from keyflow.sinks.files import start_line_stream
 from keyflow.sinks.topics import DEFAULT_PARTITIONS, key_partition
 from keyflow.sources.logs import ARRIVAL_ORDER, RECORD_ID
 from keyflow.streaming.io import DELETED, start_append_files, start_upserts
@@ -133,23 +135,55 @@ def start_reverse_values(records: DataFrame, checkpoint: str, out: str, out_topi
     return _start_topic(rows, out_topic, checkpoint, out, "src_offset", "key_bytes", available_now)
 
 
-def start_latest_by_key(records: DataFrame, key: str, value: str, checkpoint: str, out: str,
-                        topic: str | None = None, dedupe_within: str | None = None,
+def start_signup_record_log(records: DataFrame, checkpoint: str, out: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """One text line per signup record; progress is saved after a batch's lines are stored.
+
+    A batch that is run again after a crash adds no line: the sink's own log
+    says that the batch is there already.
+    """
+    return start_line_stream(record_lines(_distinct(records)), "line", out, checkpoint, available_now)
+
+
+def start_person_ingest(records: DataFrame, registry: Registry, checkpoint: str, out: str,
                         available_now: bool = True) -> StreamingQuery:
-    """A topic read as a table: the last record per key wins, a null value deletes.
+    """Decode framed Person records as they arrive, each exactly once.
 
-    A native update-mode aggregate keeps one candidate row per key
-    (``max_by`` over the arrival order); each micro-batch upserts the keys it
-    changed, marking keys whose last value is null as deleted, so
-    ``read_upserts`` returns the live table.
+    The output is partitioned by ``status``: ``ok`` holds the typed records,
+    the other folders the rejected frames by reason (with null fields).
     """
+    rows = decode_records(_distinct(records.filter(F.col("topic") == PERSON_TOPIC)), PERSON_TOPIC, registry)
+    rows = rows.filter(F.col("status") != "delete").select(
+        "partition", "offset", "key", "schema_id", "id", "first_name", "last_name", "email", "twitter", "status")
+    return start_append_files(rows, checkpoint, out, available_now, ["status"])
+
+
+def start_latest_by_key(records: DataFrame, key: str, value: str, checkpoint: str, out: str,
+                        topic: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """A topic read as a table: the last record per key wins, a null value deletes."""
     recs = records if topic is None else records.filter(F.col("topic") == topic)
-    recs = _distinct(recs, dedupe_within).filter(F.col(key).isNotNull())
-    last = recs.groupBy(key).agg(F.max_by(F.struct(value, *ARRIVAL_ORDER),
-                                          F.struct(*ARRIVAL_ORDER)).alias("_last"))
-    rows = last.select(key, *[F.col(f"_last.{c}").alias(c) for c in (value, *ARRIVAL_ORDER)],
-                       F.col(f"_last.{value}").isNull().alias(DELETED))
-    return start_upserts(rows, checkpoint, out, available_now)
+    return _start_latest(recs, key, [value], ARRIVAL_ORDER, F.col(value).isNull(), checkpoint, out, available_now)
+
+
+def start_vacation_latest(records: DataFrame, checkpoint: str, out: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """The vacation topic's latest row per row key; malformed values neither set nor delete."""
+    topic, ddl = VACATIONS
+    rows = typed_topic(records.filter(F.col("topic") == topic), ddl, keep_deletes=True)
+    return _start_latest(rows, "rowkey", ["employee_id", "name", "vacation_days"], ("rowtime", "partition", "offset"),
+                         F.col("is_delete"), checkpoint, out, available_now)
+
+
+def _start_latest(rows: DataFrame, key: str, columns: list[str], order: tuple[str, ...], deletes: Column,
+                  checkpoint: str, out: str, available_now: bool) -> StreamingQuery:
+    """Upsert the last row per key, marking deleted keys, so that ``read_upserts`` gives the live table.
+
+    A native update-mode aggregate keeps one candidate row per key.  Copies of
+    a record cannot change which row is last, so no record ids are remembered.
+    """
+    row = F.struct(*columns, *order, deletes.alias(DELETED))
+    last = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    return start_upserts(last.select(key, "_last.*"), checkpoint, out, available_now)
 
 
 JOIN_LATENESS = "540 days"

@@ -28,6 +28,7 @@ CASES = [
     (monitoring.consumer_group_positions, monitoring.CONSUMER_GROUP_POSITIONS_SQL),
     (monitoring.scan_from_offset, monitoring.SCAN_FROM_OFFSET_SQL),
     (monitoring.consumer_lag, monitoring.CONSUMER_LAG_SQL),
+    (monitoring.reset_policy_start, monitoring.RESET_POLICY_START_SQL),
     (monitoring.traffic_rates, monitoring.TRAFFIC_RATES_SQL),
     (monitoring.retention_filter, monitoring.RETENTION_FILTER_SQL),
     (monitoring.late_data_audit, monitoring.LATE_DATA_AUDIT_SQL),
@@ -204,3 +205,19 @@ def test_totals_writer_reports_unparsable_values(spark, sf001, tmp_path):
 def test_stateless_chain_writer_observes_the_merged_count(spark, sf001, tmp_path):
     metrics = text_topics.write_stateless_chain(spark, sf001, str(tmp_path / "out"))
     assert metrics["records"] == spark.read.parquet(str(tmp_path / "out")).count()
+
+
+def test_reset_policies(spark, tmp_path):
+    log = [("t", 0, o, dt.datetime(2026, 3, 2), "k", "1") for o in (10, 20, 20, 30)]
+    commits = [("g", "t", 0, 20, dt.datetime(2026, 3, 2)), ("h", "t", 0, -1, dt.datetime(2026, 3, 2))]
+    spark.createDataFrame(log, "topic string, partition int, offset long, ts timestamp, key string, value string").write.parquet(str(tmp_path / "purchase_log.parquet"))
+    spark.createDataFrame(commits, "group_id string, topic string, partition int, committed_offset long, commit_ts timestamp").write.parquet(str(tmp_path / "group_offsets.parquet"))
+    rows = {(r.policy, r.group_id): (r.status, r.start_offset, r.unread) for r in monitoring.reset_policy_start(spark, str(tmp_path)).collect()}
+    assert {rows[p, "g"] for p in ("earliest", "latest", "none")} == {("committed", 20, 2)}
+    for group in ("h", "new-group"):
+        assert [rows[p, group] for p in ("earliest", "latest", "none")] == [("reset", 10, 3), ("reset", 31, 0), ("failed", None, None)]
+    read = lambda policy: sorted((r.group_id, r.offset) for r in monitoring.scan_from_offset(spark, str(tmp_path), policy).collect())
+    assert read("latest") == [("g", 20), ("g", 30)]
+    assert read("earliest") == [("g", 20), ("g", 30), ("h", 10), ("h", 20), ("h", 30)]
+    with pytest.raises(ValueError, match="group h has no position"):
+        read("none")

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from keyflow.functions.avro import encode_body, frame, parse_record_schema
+from keyflow.plans.avro_records import Registry
 from keyflow.plans.text_topics import STATELESS_TOPIC
 from keyflow.streaming import jobs
 from keyflow.streaming.io import log_stream, read_upserts
@@ -121,3 +123,52 @@ def test_stateless_topics_survive_restart(spark, tmp_path):
     assert sorted(map(tuple, rows), key=str) == [(0, 1, "akey", "avalue"), (0, 2, "akey", "other"), (1, 1, None, " x "), (1, 2, "b", None)]
     rows = spark.read.parquet(f"{root}/chain").select("src_partition", "src_offset", "seq", "key", "value").collect()
     assert sorted(map(tuple, rows), key=str) == [(0, 1, 0, "AKEY", "AVALUE"), (0, 1, 1, "AKEY", "avalue"), (1, 1, 0, None, " x "), (1, 2, 0, "b", None)]
+
+
+def test_vacation_table_follows_record_time(spark, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path)
+    schema = spark.createDataFrame([], SCHEMA.replace("key", "rowkey")).schema
+    first = [(1, 10, "5", "5,sarah,2"), (2, 20, "7", "7,andy,1"), (3, 30, "7", None), (4, 31, "8", "8,bob")]
+    # An older row of a deleted key and a copy change nothing; a malformed value does not replace a row.
+    second = [(5, 5, "7", "7,andy,9"), (1, 10, "5", "5,sarah,2"), (6, 40, "5", "5,sarah,two"), (7, 41, "9", "9,,+4")]
+    for batch in (first, second):
+        rows = [("ksql-test", 0, o, BASE + dt.timedelta(seconds=t), k, v) for o, t, k, v in batch]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        run(jobs.start_vacation_latest(log_stream(spark, src, schema, 1), f"{root}/ck", f"{root}/out"))
+    table = read_upserts(spark, f"{root}/out", ["rowkey"]).select("rowkey", "employee_id", "name", "vacation_days").collect()
+    assert sorted(map(tuple, table)) == [("5", 5, "sarah", 2), ("9", 9, None, 4)]
+
+
+def test_signup_lines_are_written_once(spark, tmp_path):
+    """Made-up signups; the first run's progress is lost after its lines are stored."""
+    src, ck, out = (str(tmp_path / n) for n in ("src", "ck", "out"))
+    schema = spark.createDataFrame([], "topic string, partition int, offset long, ts timestamp, member_id int, name string").schema
+    rows = [("member-signups", 0, 1, BASE, 12, "Lee, Ann"), ("member-signups", 1, 4, BASE, None, None)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src)
+    run(jobs.start_signup_record_log(log_stream(spark, src, schema), ck, out))
+    for name in ("0", ".0.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    for _ in range(2):
+        run(jobs.start_signup_record_log(log_stream(spark, src, schema), ck, out))
+    assert sorted(r.value for r in spark.read.text(out).collect()) == [
+        "key=12, value=Lee, Ann, topic=member-signups, partition=0, offset=1",
+        "key=null, value=null, topic=member-signups, partition=1, offset=4"]
+
+
+def test_damaged_frames_do_not_end_the_stream(spark, tmp_path):
+    src, ck, out = (str(tmp_path / n) for n in ("src", "ck", "out"))
+    names = ["first_name", "last_name", "email", "twitter"]
+    fields = parse_record_schema('{"type": "record", "name": "Person", "fields": [{"name": "id", "type": "int"}, '
+                                 + ", ".join(f'{{"name": "{n}", "type": "string"}}' for n in names) + "]}")
+    body = encode_body(fields, {"id": F.lit(7)} | {n: F.lit(n[:3]) for n in names})
+    good = frame(2, body)
+    frames = [good, F.lit(b"\x01\x00\x00\x00\x02"), F.lit(b"\x00\xff\xff\xff\xff\x02"), F.lit(b"\x00\x00\x00\x00\x02\x0e\xff\xff"), F.lit(None).cast("binary")]
+    rows = spark.range(1).select(F.posexplode(F.array(*frames)).alias("offset", "value")).select(
+        F.lit("employees").alias("topic"), F.lit(0).alias("partition"), F.col("offset").cast("long").alias("offset"),
+        F.lit(BASE).alias("ts"), F.lit("7").alias("key"), "value")
+    registry = Registry({2: ("employees-value", 1, fields)})
+    for _ in range(2):
+        rows.write.mode("append").parquet(src)
+        run(jobs.start_person_ingest(log_stream(spark, src, rows.schema, 1), registry, ck, out))
+    got = spark.read.parquet(out).select("offset", "status", "id", "email").collect()
+    assert sorted(map(tuple, got)) == [(0, "ok", 7, "ema"), (1, "bad_magic", None, None), (2, "unknown_schema", None, None), (3, "bad_body", None, None)]
