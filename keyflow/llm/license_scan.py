@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflow.llm.license_templates import LICENSES, NOTICES, WORD_TABLE, compile_template
+from keyflow.llm.license_templates import LICENSES, NOTICES, WORD_TABLE, compile_template, creative_commons
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 COLUMNS = "n_words long, n_base long, first_word long, last_word long, base_labels array<string>, labels array<string>, score double, matches array<struct<first: long, last: long, label: string>>"
@@ -33,7 +33,7 @@ class Scanner:
             automaton, runs = compile_template(template)
             self.templates.append((label, automaton, runs, sum(map(len, runs))))
         #: A text without any of these words holds no phrase and no template.
-        self.needed = {max(p, key=len) for _, p in self.phrases} | {max(max(t[2], key=len), key=len) for t in self.templates}
+        self.needed = {max(p, key=len) for _, p in self.phrases} | {max((w for r in t[2] for w in r), key=len) for t in self.templates}
 
     def starts(self, joined: bytes, automaton, runs: list[list[bytes]]) -> list[int]:
         """Where a match may begin: at the words that a match can begin with, if all mandatory runs are there."""
@@ -49,13 +49,15 @@ class Scanner:
         words = words.split()
         joined = b" %b " % b" ".join(words)
         base = [(i, label) for label, phrase in self.phrases for i in places(joined, phrase)]
-        matches, score = [], 0.5 if base else 0.0
+        matches, most, score = [], {}, 0.5 if base else 0.0
         for label, automaton, runs, mandatory in self.templates:
             after = 0
             for start in self.starts(joined, automaton, runs):
                 if start >= after and (end := automaton.match(words, start)) >= 0:
-                    matches.append({"first": start, "last": end, "label": label})
+                    matches.append((mandatory, {"first": start, "last": end, "label": label}))
+                    most[start] = max(most.get(start, 0), mandatory)
                     after, score = end, max(score, 1 - 0.4 / mandatory)
+        matches = [m for mandatory, m in matches if mandatory == most[m["first"]]]
         at = [i for i, _ in base]
         return (len(words), len(base), min(at, default=None), max(at, default=None), sorted({x for _, x in base}),
                 sorted({x for _, x in base} | {m["label"] for m in matches}), score, sorted(matches, key=lambda m: (m["first"], m["last"], m["label"])))
@@ -67,15 +69,17 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     ``n_base``, ``first_word`` and ``last_word``: the places of the phrases, and
     the smallest and largest word at which one starts (words count from 0).
     ``matches``: word ranges that match a whole template; its mandatory wording
-    must be there exactly, in order, with nothing between.  ``base_labels`` are
-    those of phrases, ``labels`` of both, distinct and sorted.  ``score`` is 0
-    without a licence, 0.5 for a phrase alone, and nears 1 with the number of
-    mandatory words of a matched template.
+    must be there exactly, in order, with nothing between.  Of templates that
+    match from the same word on, the one with most mandatory words counts: "CC
+    BY-SA" is no "CC BY".  ``base_labels`` are those of phrases, ``labels`` of
+    both, distinct and sorted.  ``score`` is 0 without a licence, 0.5 for a
+    phrase alone, and nears 1 with the number of mandatory words of a matched
+    template.
 
     Null and empty texts have no words.  Columns of the input that have the
     name of an added one are replaced.
     """
-    templates = [*NOTICES.items(), *LICENSES.items()] if templates is None else templates
+    templates = [*NOTICES.items(), *creative_commons(), *LICENSES.items()] if templates is None else templates
     added = [c.split()[0] for c in COLUMNS.replace("array<struct<first: long, last: long, label: string>>", "x").split(", ")]
     rest = [f for f in docs.schema if f.name not in (*added, text)]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rest] + [COLUMNS])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from itertools import product
 
 #: Words are digits, letters a-z (after lower-casing A-Z) and non-ASCII characters; all else separates them.
 WORD_TABLE = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -17,9 +18,37 @@ NOTICES = {
     "mit": "Released under the MIT License",
     "apache": "Licensed under the Apache License<<beginOptional>>, Version <<var;name=version;words=2>><<endOptional>>",
     "gpl": "licensed under the <<beginOptional>>terms of the<<endOptional>> GNU General Public License<<beginOptional>>, version <<var;name=version;words=2>><<endOptional>>",
-    "cc-by-nc": "Licensed under CC BY-NC <<var;name=version;words=2>>",
+    "cc0": "Licensed under CC0 <<var;name=version;words=2>>",
 }
 
+#: What Creative Commons licences add to attribution, and the ways to write it.
+CC_TERMS = {
+    "nc": ["NC", "NonCommercial", "Non-Commercial"],
+    "sa": ["SA", "ShareAlike", "Share Alike"],
+    "nd": ["ND", "NoDerivatives", "NoDerivs", "No Derivatives", "No Derivs", "No Derivative Works"],
+}
+
+
+def creative_commons() -> list[tuple[str, str]]:
+    """Label and notice of each Creative Commons licence with attribution, in all ways to write it."""
+    notice = "Licensed under <<beginOptional>>the terms of<<endOptional>> <<beginOptional>>a<<endOptional>> <<beginOptional>>the<<endOptional>> %s <<var;name=version;words=2>>"
+    kinds = [(), ("sa",), ("nd",), ("nc",), ("nc", "sa"), ("nc", "nd")]
+    return [("-".join(["cc-by", *kind]), notice % " ".join([name, *terms]))
+            for kind in kinds for name in ("CC BY", "Creative Commons Attribution") for terms in product(*(CC_TERMS[k] for k in kind))]
+
+
+BSD_CONDITIONS = """<<beginOptional>>Copyright <<var;name=copyright;words=30>><<endOptional>>
+        Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions
+        are met: <<var;name=bullet;words=1>> Redistributions of source code must retain the above copyright notice, this list of conditions and
+        the following disclaimer. <<var;name=bullet;words=1>> Redistributions in binary form must reproduce the above copyright notice, this
+        list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY <<var;name=holder;words=20>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+        LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+        <<var;name=liable;words=20>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING,
+        BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+        CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+        ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 LICENSES = {
     "mit": """<<beginOptional>>MIT License<<endOptional>> <<beginOptional>>Copyright <<var;name=copyright;words=30>><<endOptional>>
         Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
@@ -35,11 +64,21 @@ LICENSES = {
         Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose with or without fee
         is hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED
         "AS IS" AND <<var;name=holder;words=20>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
-        MERCHANTABILITY AND FITNESS.""",
+        MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<var;name=liable;words=20>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
+        DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER
+        TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
     "apache": """<<beginOptional>>Copyright <<var;name=copyright;words=30>><<endOptional>> Licensed under the Apache License, Version 2.0 (the
         "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
         <<var;name=address;words=12>> Unless required by applicable law or agreed to in writing, software distributed under the License is
-        distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+        distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+        specific language governing permissions and limitations under the License.""",
+    "bsd-2-clause": f"<<beginOptional>>BSD 2-Clause License<<endOptional>> {BSD_CONDITIONS} {BSD_DISCLAIMER}",
+    "bsd-3-clause": f"""<<beginOptional>>BSD 3-Clause License<<endOptional>> {BSD_CONDITIONS} <<var;name=bullet;words=1>> Neither the name of
+        <<var;name=names;words=30>> may be used to endorse or promote products derived from this software without specific prior written
+        permission. {BSD_DISCLAIMER}""",
+    "mpl-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with
+        this file, You can obtain one at <<beginOptional>>http<<endOptional>> <<beginOptional>>https<<endOptional>>
+        <<beginOptional>>www<<endOptional>> mozilla.org/MPL/2.0/""",
 }
 
 
