@@ -18,15 +18,26 @@ from keyflow.llm.tokenization import encode_and_check
 from keyflow.session import scratch_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected; those without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _marked(docs: DataFrame) -> DataFrame:
+    """The documents with ``__row``: their id and a hash of all else, so that rows that share an id, or have none, are told apart.
+
+    Only rows that are equal throughout have the same.  It sorts by id, rows without one last.
+    """
+    others = [F.col(c) for c in docs.columns if c != "doc_id"]
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*others, *[c.isNull() for c in others]))
+    return docs.withColumn("__row", row.cast(f"struct<no_id: boolean, doc_id: {docs.schema['doc_id'].dataType.simpleString()}, content: long>"))
+
+
+def _without(marked: DataFrame, rejected: DataFrame, row: str = "doc_id") -> DataFrame:
+    """The marked documents that are not among the rejected, whose column ``row`` has their marks."""
+    return marked.join(rejected.select(F.col(row).alias("__row")).distinct(), "__row", "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality classifier takes neither for bad nor for toxic ones."""
-    scored = score_quality(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return _without(docs, scored.where("quality_score < 0.5 or toxic_score >= 0.5"))
+    marked = _marked(docs)
+    scored = score_quality(marked, spark.read.parquet(f"{tables}/labels.parquet"), also=("__row",))
+    return _without(marked, scored.where("quality_score < 0.5 or toxic_score >= 0.5"), "__row").select(docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -36,13 +47,16 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """The document with the smallest id of each group of near copies; one row of it, if it is repeated."""
+    marked = _marked(docs)
+    first = _without(marked, near_duplicates(marked, doc_id="__row").where("doc_id != component_id"))
+    return first.dropDuplicates(["__row"]).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return _without(docs, find_passages(docs, spark.read.parquet(f"{tables}/benchmark.parquet")))
+    marked = _marked(docs)
+    return _without(marked, find_passages(marked, spark.read.parquet(f"{tables}/benchmark.parquet"), doc_id="__row")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

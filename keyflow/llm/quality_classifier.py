@@ -33,10 +33,11 @@ STEPS, STEP = 81, 0.5
 VIEWS = {"text_codes": TEXT_CODES, "meta_codes": META_CODES}
 
 
-def features(docs: DataFrame, wording: tuple[dict[bytes, float], float], doc_id: str = "doc_id") -> DataFrame:
+def features(docs: DataFrame, wording: tuple[dict[bytes, float], float], doc_id: str = "doc_id", also: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id`` with the codes of both views and the log-odds that the wording is toxic.
 
-    Missing columns and nulls are a value of their own.
+    Missing columns and nulls are a value of their own.  Columns named in
+    ``also`` come along.
     """
     weights, constant = wording
 
@@ -48,16 +49,17 @@ def features(docs: DataFrame, wording: tuple[dict[bytes, float], float], doc_id:
                 counts = Counter(data.split())
                 codes.append(text_codes(data, counts))
                 toxic.append(constant + sum(weights[w] for w in plain_words(counts) & weights.keys()) if weights else constant)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(codes, pa.list_(pa.int32())), batch.column("meta_codes"), pa.array(toxic, pa.float64())],
-                                             ["doc_id", "text_codes", "meta_codes", "toxic_odds"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(codes, pa.list_(pa.int32())), batch.column("meta_codes"), pa.array(toxic, pa.float64()), *map(batch.column, also)],
+                                             ["doc_id", "text_codes", "meta_codes", "toxic_odds", *also])
 
     column = lambda name: F.col(name).cast("string") if name in docs.columns else F.lit(None).cast("string")
     bucket = lambda name, n: F.pmod(F.xxhash64(column(name)), F.lit(n)).cast("int")
     chars = F.greatest(column("n_chars").try_cast("double"), F.lit(0.0))
     length = F.least(F.log2(chars + 1) * 2, F.lit(4.0 * RANGES - 1)).cast("int")
     meta = F.array(bucket("source", SOURCES), SOURCES + bucket("lang", LANGUAGES), SOURCES + LANGUAGES + length)
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), "text", meta.alias("meta_codes")).mapInArrow(compute, f"doc_id {kind}, text_codes array<int>, meta_codes array<int>, toxic_odds double")
+    kind = lambda name: docs.schema[name].dataType.simpleString()
+    schema = ", ".join([f"doc_id {kind(doc_id)}, text_codes array<int>, meta_codes array<int>, toxic_odds double", *[f"`{c}` {kind(c)}" for c in also]])
+    return docs.select(F.col(doc_id).alias("doc_id"), "text", meta.alias("meta_codes"), *also).mapInArrow(compute, schema)
 
 
 def _score(view: str, weights: np.ndarray) -> Column:
@@ -103,7 +105,7 @@ def _calibrate(rows: DataFrame, scores: dict[str, Column]) -> tuple[dict[str, np
     return out, float(np.log(prior / (1 - prior)))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, doc_id: str = "doc_id") -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, doc_id: str = "doc_id", also: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``text_score``, ``meta_score`` and ``quality_score`` (probabilities that it is good) of each row.
 
     ``toxic_score`` is the probability that the document is toxic; it is 0 where
@@ -112,11 +114,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, doc_
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); of several labels
     of a document the lowest counts, null ones do not.  All documents are scored,
     labelled or not.  Without any labels every quality score is 0.5.  Null and empty
-    texts, and missing metadata, are scored as such.
+    texts, and missing metadata, are scored as such.  Columns of ``docs`` named
+    in ``also`` come along.
     """
     known = labels.where("quality is not null and doc_id is not null").groupBy(F.col("doc_id").alias("__labelled")).agg(F.min("quality").alias("quality"))
     wording = learn_wording(docs, labels, doc_id) if "toxic" in labels.columns else ({}, -np.inf)
-    marked = features(docs, wording, doc_id)
+    marked = features(docs, wording, doc_id, also)
     rows = marked.join(known, F.col("doc_id") == F.col("__labelled"), "left").select(
         *marked.columns, "quality", (F.col("quality").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)).alias("held_out")).checkpoint()
     taught = F.when(~F.col("held_out"), F.col("quality").cast("int"))
@@ -130,7 +133,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, doc_
             weights = _learn(rows, {"text_codes": F.coalesce(taught, sure["meta_codes"]), "meta_codes": F.coalesce(taught, sure["text_codes"])})
     chance = lambda x: 1 / (1 + F.exp(-x))
     return rows.select("doc_id", chance(odds["text_codes"]).alias("text_score"), chance(odds["meta_codes"]).alias("meta_score"),
-                       chance(odds["text_codes"] + odds["meta_codes"] - prior).alias("quality_score"), chance(F.col("toxic_odds")).alias("toxic_score"))
+                       chance(odds["text_codes"] + odds["meta_codes"] - prior).alias("quality_score"), chance(F.col("toxic_odds")).alias("toxic_score"), *also)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
