@@ -3,12 +3,12 @@
 From a sample of labelled documents, words that occur far more often in toxic
 ones are picked; a logistic regression on their presence then weighs them, so
 that a word that only comes along with stronger ones counts little.  The model
-is a list of at most ``MAX_WORDS`` weights, whatever the size of the corpus.
+has a weight for each such word of the sample, whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that the weights are learned from; those with the smallest hashed ids.
 MAX_LEARNED = 20_000
-MAX_WORDS = 500
 #: A picked word is in this many toxic documents, and so many standard deviations more than by chance.
 MIN_TOXIC, MIN_DEVIATIONS = 3, 4.0
 PENALTY = 0.1
@@ -28,16 +27,42 @@ def plain_words(words: Iterable[bytes]) -> set[bytes]:
     return {w.strip(b".,;:!?()[]\"'|-*").lower() for w in words} - {b""}
 
 
-def _weigh(present: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method; the last weight is the constant."""
-    x = np.column_stack([present, np.ones(len(present))])
-    penalty = np.full(x.shape[1], PENALTY)
+def _solve(curvature: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """The step whose product with the curvature is the slope, by conjugate gradients."""
+    step, rest = np.zeros(len(slope)), slope.copy()
+    scaled = rest / diagonal
+    way, size = scaled, rest @ scaled
+    least = size * 1e-20
+    for _ in range(10 * len(slope)):
+        if size <= least:
+            break
+        bent = curvature(way)
+        length = size / (way @ bent)
+        step, rest = step + length * way, rest - length * bent
+        scaled = rest / diagonal
+        size, before = rest @ scaled, size
+        way = scaled + size / before * way
+    return step
+
+
+def _weigh(documents: np.ndarray, words: np.ndarray, n_words: int, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method; the last weight is the constant.
+
+    ``documents`` and ``words`` say which word is in which document.  No matrix
+    is made of them, so that memory grows with their number alone.
+    """
+    by_document = lambda w: np.bincount(documents, w[words], len(toxic)) + w[-1]
+    by_word = lambda d: np.append(np.bincount(words, d[documents], n_words), d.sum())
+    penalty = np.full(n_words + 1, PENALTY)
     penalty[-1] = 1e-6
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(n_words + 1)
     for _ in range(25):
-        chance = 1 / (1 + np.exp(-(x @ weights).clip(-30, 30)))
-        curvature = (x * (chance * (1 - chance))[:, None]).T @ x + np.diag(penalty)
-        weights -= np.linalg.solve(curvature, x.T @ (chance - toxic) + penalty * weights)
+        chance = 1 / (1 + np.exp(-by_document(weights).clip(-30, 30)))
+        spread = chance * (1 - chance)
+        change = _solve(lambda w: by_word(spread * by_document(w)) + penalty * w, by_word(spread) + penalty, by_word(chance - toxic) + penalty * weights)
+        weights -= change
+        if np.abs(change).max() < 1e-9:
+            break
     return weights
 
 
@@ -63,15 +88,18 @@ def learn_wording(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id") ->
         return {}, -np.inf
     deviations = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
     picked = (sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-              .where((F.col("toxic") >= MIN_TOXIC) & (deviations > MIN_DEVIATIONS)).orderBy(deviations.desc(), "word").limit(MAX_WORDS))
+              .where((F.col("toxic") >= MIN_TOXIC) & (deviations > MIN_DEVIATIONS)).orderBy(deviations.desc(), "word"))
     words = [bytes(r.word) for r in picked.collect()]
     if not words:
         return {}, -np.inf
     column = {w: i for i, w in enumerate(words)}
-    telling = F.array_intersect("words", F.array(*[F.lit(w) for w in words]))
-    groups = sample.select("toxic", telling.alias("words")).collect()
-    present = np.zeros((len(groups), len(words)))
-    for row, group in zip(present, groups):
-        row[[column[bytes(w)] for w in group.words]] = 1
-    weights = _weigh(present, np.array([g.toxic for g in groups], float))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            telling = [[column[w] for w in document if w in column] for document in batch.column("words").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(telling, pa.list_(pa.int32()))], ["toxic", "telling"])
+
+    found = sample.mapInArrow(find, "toxic int, telling array<int>").collect()
+    documents = np.repeat(np.arange(len(found)), [len(r.telling) for r in found])
+    weights = _weigh(documents, np.array([w for r in found for w in r.telling], int), len(words), np.array([r.toxic for r in found], float))
     return dict(zip(words, weights[:-1].tolist())), float(weights[-1])

@@ -1,6 +1,7 @@
 import random
 
 from keyflow.llm.quality_classifier import score_quality
+from keyflow.llm.toxic_wording import learn_wording
 
 
 def corpus(n):
@@ -49,3 +50,14 @@ def test_toxic_documents(spark):
     wrong = [i for i, _, toxic in rows[800:] if (scores[i] >= 0.5) != bool(toxic)]
     assert len(wrong) <= 8
     assert {r.toxic_score for r in score_quality(docs, labels.where("toxic = 0")).collect()} == {0.0}
+
+
+def test_every_telling_word_is_learned(spark):
+    """Made-up insults, each in four of the toxic documents."""
+    insults = [f"zonk{i}" for i in range(700)]
+    texts = [(" ".join(insults[(i * 10 + k) % 700] for k in range(10)), 1) for i in range(280)] + [("plain words", 0)] * 1500
+    docs = spark.createDataFrame([(i, f"some {t}") for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(texts)], "doc_id long, toxic int")
+    weights, constant = learn_wording(docs, labels)
+    assert set(weights) == {w.encode() for w in insults}
+    assert min(weights.values()) > 0 > constant
