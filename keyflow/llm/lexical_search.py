@@ -23,6 +23,7 @@ from keyflow.llm.texts import LOWER, TERM_BYTES, portions, span_hashes, text_byt
 
 #: Terms of all queries that are searched in one pass over the documents.
 PASS_TERMS = 20_000
+PASS_QUERIES = 1000
 #: Cells of a tree's matrix of documents and query terms.
 TREE_CELLS = 1 << 23
 LEAST_ROWS = 64
@@ -132,8 +133,8 @@ def rank_documents(docs: DataFrame, queries: DataFrame, top: int = 50, text: str
     Repeated rows of ``docs`` are ranked each on their own.  Other columns are
     not looked at.
 
-    The documents are read twice for every ``PASS_TERMS`` terms of the queries,
-    so that what is sent to the tasks is bounded however many queries there are.
+    The documents are read twice for every ``PASS_TERMS`` terms or
+    ``PASS_QUERIES`` queries, so that what is sent to the tasks is bounded however many queries there are.
     """
     kind = queries.schema[item_id].dataType.simpleString()
 
@@ -145,10 +146,11 @@ def rank_documents(docs: DataFrame, queries: DataFrame, top: int = 50, text: str
 
     asked = queries.select(item_id, query_text).mapInArrow(split, f"item_id {kind}, terms array<long>")
     asked = asked.groupBy("item_id").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")).where(F.size("terms") > 0).checkpoint()
-    passes = 1 + (asked.agg(F.sum(F.size("terms"))).first()[0] or 0) // PASS_TERMS
+    number, total = asked.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    passes = 1 + max(number // PASS_QUERIES, (total or 0) // PASS_TERMS)
     found = []
-    for number in range(passes):
-        share = asked.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).collect()
+    for turn in range(passes):
+        share = asked.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == turn).collect()
         if share:
             found.append(_search(docs, [(r.item_id, np.array(r.terms, np.int64).view(np.uint64)) for r in share], kind, top, text, doc_id))
     if not found:
