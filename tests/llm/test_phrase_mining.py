@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from keyflow.llm import phrase_mining
-from keyflow.llm.phrase_mining import chunk_dictionary, mine_phrases
+from keyflow.llm.phrase_mining import deal_chunks, mine_phrases, phrase_counts, rank_phrases
 
 
 def phrases_of(text, longest=5):
@@ -53,19 +53,21 @@ def test_phrases_as_brute_force(spark, monkeypatch, block_bytes):
     assert sorted(map(tuple, found.collect())) == brute_force(docs, 8, 150)
 
 
-def test_scores_beyond_64_bits(spark):
-    """Frequencies of a corpus of 10**12 words, given as chunk counts."""
-    rows = [("en", "a b", 2, 10**12), ("en", "a", 1, 10**11), ("en", "b", 1, 3)]
-    dictionary = spark.createDataFrame(rows, "lang string, chunk string, owned long, times long")
-    counts = {r.phrase: r.times for r in phrase_mining.phrase_counts(dictionary, 100).collect()}
-    assert counts == {"a b": 10**12, "a": 10**12 + 10**11, "b": 10**12 + 3}
+def test_exact_beyond_64_bits(spark):
+    """Frequencies of a corpus of 10**13 words, given as chunk counts."""
+    rows = [("en", 0, "a b\na\n", [2, 1], [10**12, 10**11]), ("en", 0, "b\nc\n", [1, 1], [3, 10**13]), ("en", 1, "a b\n", [0], [9])]
+    counts = phrase_counts(spark.createDataFrame(rows, phrase_mining.CHUNKS), 100)
+    a, b, c = 10**12 + 10**11, 10**12 + 3, 10**13
+    assert {r.phrase: r.times for r in counts.collect()} == {"": a + b + c, "a b": 10**12, "a": a, "b": b, "c": c}
+    found = rank_phrases(counts, 5).collect()
+    assert [tuple(r) for r in found] == [("en", 1, "a b", 10**12, a, b, a + b + c, 1000 * 10**12 * (a + b + c) // (a * b))]
 
 
 def test_shared_passages_share_their_chunks(spark):
     passage = " ".join(f"w{i * i % 97}" for i in range(400))
-    docs = spark.createDataFrame([("en", f"{i} {i} {i} {passage}", 1) for i in range(50)], "lang string, text string, chunk int")
-    chunks = chunk_dictionary(docs).collect()
-    assert len(chunks) < 50 + 400 and sum(r.owned * r.times for r in chunks) == 50 * 403
+    docs = spark.createDataFrame([("en", f"x{i} y{i} {passage}", 1) for i in range(50)], "lang string, text string, chunks int")
+    rows = deal_chunks(docs.coalesce(1), 3).collect()
+    assert sum(len(r.owned) for r in rows) < 100 and sum(o * t for r in rows for o, t in zip(r.owned, r.times)) == 50 * 402
 
 
 def test_empty_table(spark):
