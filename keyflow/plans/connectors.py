@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.sinks.topics import with_landing, write_topic
+from keyflow.session import scratch_path
+from keyflow.sinks.topics import read_topic, with_landing, write_topic
 from keyflow.sources.jdbc import poll_time_of, pull_once, read_cursor, read_increment, store_cursor
 from keyflow.sources.logs import read_table
 from keyflow.sources.rest import explode_records, parse_requests
@@ -64,11 +65,35 @@ def rest_produce_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def rest_produce_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Rejected requests with their reason."""
-    parsed = parse_requests(read_table(spark, tables, "proxy_requests"))
+    return _rejected(parse_requests(read_table(spark, tables, "proxy_requests")))
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reject_reason").isNotNull()).select(
         "request_id", F.col("reject_reason").alias("reason"))
 
 
+def produce(requests: DataFrame, topics_out: str, rejects_out: str) -> None:
+    """Write the records of produce requests to their topics, and rejected requests to a folder of their own."""
+    parsed = parse_requests(requests)
+    records = explode_records(parsed, ["request_id", "topic"])
+    write_topic(with_landing(records, F.col("topic"), key="key_json", spread=F.xxhash64("request_id", "pos")), topics_out)
+    _rejected(parsed).write.mode("append").parquet(rejects_out)
+
+
+def rest_produce_delivery(spark: SparkSession, tables: str, topics_out: str | None = None, rejects_out: str | None = None) -> DataFrame:
+    """Write the records of REST produce requests to their topics and report where each record landed.
+
+    Reads the topics back, so a record that is missing there is missing here.
+    The outputs default to fresh folders under the session's checkpoint folder.
+    """
+    topics_out = topics_out or scratch_path(spark, "produced")
+    produce(read_table(spark, tables, "proxy_requests"), topics_out, rejects_out or scratch_path(spark, "produce-rejects"))
+    return read_topic(spark, topics_out).select(
+        "request_id", "pos", "topic", "key_json", "value_json",
+        F.col("partition").cast("int").alias("landed_partition"), F.col("offset").alias("landed_offset"))
+
+
 JDBC_INCREMENTAL_PULL_SQL = """
 WITH p AS (SELECT *, CASE WHEN update_ts = date_trunc('day', update_ts) THEN date_trunc('day', update_ts)
                           ELSE date_trunc('day', update_ts) + INTERVAL 1 DAY END AS nxt FROM source_purchases

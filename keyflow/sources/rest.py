@@ -4,7 +4,8 @@ Bodies are parsed once into Spark's VARIANT type (``try_parse_json``), so
 keys and values of any JSON type survive unchanged and are re-emitted as JSON
 text.  A request is accepted when its content type is the JSON embedded
 format and its body is an object whose ``records`` member is an array of
-objects; otherwise the whole request is rejected with a reason.
+objects; otherwise the whole request is rejected with a reason.  Of a member
+name that an object repeats, the last one counts.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEEP_LAST_OF_REPEATED = "spark.sql.variant.allowDuplicateKeys"
 JSON_CONTENT_TYPE = "application/vnd.kafka.json.v2+json"
 
 
@@ -20,7 +22,12 @@ def _is_object(v: Column) -> Column:
 
 
 def parse_requests(requests: DataFrame, body: str = "body", content_type: str = "content_type") -> DataFrame:
-    """Add ``records`` (array of variants, null when rejected) and ``reject_reason``."""
+    """Add ``records`` (array of variants, null when rejected) and ``reject_reason``.
+
+    Switches the session to accept repeated member names, which Spark reads
+    when it plans the query.
+    """
+    requests.sparkSession.conf.set(KEEP_LAST_OF_REPEATED, "true")
     doc = F.try_parse_json(F.col(body))
     records = F.try_variant_get(doc, "$.records", "array<variant>")
     all_objects = F.forall(records, _is_object)

@@ -44,6 +44,10 @@ class VersionedTables:
                 out.append(int(n[2:]))
         return sorted(out)
 
+    def newest(self, name: str) -> int:
+        """The number of the newest complete version, or -1 if there is none."""
+        return max(self._versions(name), default=-1)
+
     def read(self, name: str, batch_id: int, schema: str) -> DataFrame:
         """The newest version written by a batch before ``batch_id`` (empty if none)."""
         prior = [v for v in self._versions(name) if v < batch_id]

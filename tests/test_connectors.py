@@ -10,6 +10,7 @@ from keyflow.sinks.files import start_line_stream
 from keyflow.sinks.topics import read_topic, with_landing, write_topic
 from keyflow.sources.lines import split_key_value, start_file_line_source
 from keyflow.sources.logs import read_table
+from keyflow.streaming.state import VersionedTables
 
 
 def test_file_lines_stream_resumes_without_resending(spark, tmp_path):
@@ -57,6 +58,51 @@ def test_value_file_sink_appends_new_records(spark, tmp_path):
     assert sorted(r[0] for r in spark.read.text(out).collect()) == [" 7 ", "5", "null"]
 
 
+def test_appends_number_each_partition_without_gaps(spark, tmp_path):
+    out = str(tmp_path / "topics")
+    for first in (0, 200, 400):
+        rows = spark.range(first, first + 200, numPartitions=7).select(
+            F.when(F.col("id") % 4 != 0, F.col("id").cast("string")).alias("key"), F.col("id").alias("n"), F.col("id").alias("offset"))
+        write_topic(with_landing(rows, F.when(F.col("n") % 10 == 0, "rare").otherwise("busy"), spread=F.col("n")), out)
+    stored = read_topic(spark, out).groupBy("topic", "partition").agg(F.sort_array(F.collect_list("offset")).alias("at")).collect()
+    assert sum(len(r["at"]) for r in stored) == 600
+    assert all(r["at"] == list(range(len(r["at"]))) for r in stored)
+
+
+def test_append_continues_after_a_crash_and_in_older_folders(spark, tmp_path):
+    out = str(tmp_path / "topics")
+    old = spark.createDataFrame([("t", 0, 41)], "topic string, partition int, offset long")
+    old.write.partitionBy("topic", "partition").parquet(out)
+    one = spark.createDataFrame([("a",)], "key string")
+    write_topic(with_landing(one, "t", partitions=1), out)
+    assert sorted(r["offset"] for r in read_topic(spark, out).collect()) == [41, 42]
+    positions = VersionedTables(spark, f"{out}/_positions")  # a writer that took three offsets and stopped before it wrote
+    positions.write("next", 1, spark.createDataFrame([("t", 0, 46)], "topic string, partition int, next_offset long"))
+    write_topic(with_landing(one, "t", partitions=1), out)
+    assert sorted(r["offset"] for r in read_topic(spark, out).collect()) == [41, 42, 46]
+
+
+JSON_TYPE = "application/vnd.kafka.json.v2+json"
+
+
+def test_produced_records_report_where_they_landed(spark, tmp_path):
+    # Made-up request bodies for the test.
+    requests = [(1, "t", JSON_TYPE, '{"records": [{"key": "k", "value": 1}, {"key": "k", "value": 1}, {"value": {"b": [1, null]}}]}'),
+                (2, "t", JSON_TYPE, '{"records": [{"key": "x", "value": 1, "key": "k"}], "extra": 1, "extra": 2}'),
+                (3, "t", JSON_TYPE, '{"records": []}'), (4, "t", JSON_TYPE, '{"records": [{"key": 1}'), (5, "t", JSON_TYPE, '{"records": [1]}'),
+                (6, "t", "application/json", '{"records": [{"key": "k"}]}'), (7, "u", JSON_TYPE, '{"records": [{"key": null, "value": "\\u00e9"}]}')]
+    tables, topics, rejects = (str(tmp_path / n) for n in ("tables", "topics", "rejects"))
+    spark.createDataFrame(requests, "request_id long, topic string, content_type string, body string").write.parquet(f"{tables}/proxy_requests.parquet")
+    for _ in range(2):
+        report = connectors.rest_produce_delivery(spark, tables, topics, rejects)
+    rows = report.collect()
+    expected = [(1, 0, "t", '"k"', "1"), (1, 1, "t", '"k"', "1"), (1, 2, "t", None, '{"b":[1,null]}'), (2, 0, "t", '"k"', "1"), (7, 0, "u", None, '"é"')]
+    assert sorted(map(str, (tuple(r)[:5] for r in rows))) == sorted(map(str, expected * 2))
+    assert len({tuple(r)[2:3] + tuple(r)[5:] for r in rows}) == 10
+    assert len({r["landed_partition"] for r in rows if r["key_json"] == '"k"'}) == 1
+    assert sorted(r["request_id"] for r in spark.read.parquet(rejects).collect()) == [4, 4, 5, 5, 6, 6]
+
+
 def test_appends_to_a_topic_never_reuse_a_position(spark, tmp_path):
     out = str(tmp_path / "topics")
     for start in range(0, 30, 10):
