@@ -21,8 +21,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.sizing import small_side
-
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -43,7 +41,7 @@ def quantile_buckets(df: DataFrame, by: Iterable[str], order_col: str,
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*by).agg(
         F.percentile_approx(order_col, probs, accuracy).alias("_bounds"))
-    joined = df.join(small_side(bounds), by, "left")
+    joined = df.join(bounds, by, "left")
     chunk = F.size(F.filter("_bounds", lambda b: b <= F.col(order_col)))
     return joined.withColumn("_chunk", chunk.cast("long")).drop("_bounds")
 
@@ -130,3 +128,20 @@ def running_aggregate(df: DataFrame, by: Iterable[str], order: Iterable[str],
         out = out.withColumn(name, value)
     drop = ["_rk_chunk", *[c for c in out.columns if c.startswith("_rk_")]]
     return out.drop(*dict.fromkeys(drop))
+
+
+def ranks(records: DataFrame, marks: DataFrame, by: Iterable[str], value: str, chunk, inclusive: bool = False) -> DataFrame:
+    """The distinct ``marks`` with ``rank``, the number of records of the group whose ``value`` is smaller.
+
+    With ``inclusive``, records with an equal value count too.  ``marks`` has
+    the columns ``by`` and ``value``; ``chunk`` makes a chunk of a value (see
+    ``running_aggregate``).  Records and marks are put in one order and counted
+    along it, so that no mark is compared with each record.
+    """
+    by = list(by)
+    one = F.lit(1).cast("long")
+    rows = (records.select(*by, value, one.alias("_record"))
+            .unionByName(marks.select(*by, value).distinct().withColumn("_record", F.lit(0).cast("long"))))
+    rows = rows.withColumn("_tie", F.col("_record") * (-1 if inclusive else 1))
+    counted = running_aggregate(rows, by, [value, "_tie"], chunk(value), {"rank": ("sum", F.col("_record"))})
+    return counted.filter("_record = 0").select(*by, value, "rank")

@@ -1,19 +1,19 @@
 """Consumer positions and lag, scans from committed offsets, traffic rates,
 retention and late-data audits over the logs.
 
-Commit histories and topic settings are small next to the logs: they are
-reduced to one row per (group, topic, partition) or per topic first, then
-joined to the records by broadcast when their size is checked to be small.
+Commit histories are small next to the logs, but a log partition can hold a
+large part of all records.  Positions are therefore compared with records along
+their common order, in chunks, and never in one task per partition.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.sizing import small_side
+from keyflow.operators.running import range_buckets, ranks, running_aggregate, time_bucket
 from keyflow.operators.windows import DEFAULT_GRACE_SECONDS, flag_late, window_start
 from keyflow.sources.logs import RECORD_ID, distinct_records, read_table
 
@@ -64,29 +64,29 @@ def scan_from_offset(spark: SparkSession, tables: str, reset: str = "earliest")
             raise ValueError(f"group {missing.group_id} has no position in {missing.topic}-{missing.partition}")
     elif reset != "earliest":
         raise ValueError(f"unknown reset policy {reset!r}")
-    pairs = small_side(pairs)
-    recs = _purchase_records(spark, tables, ["ts", "key", "value"])
-    cond = ((recs["topic"] == pairs["topic"]) & (recs["partition"] == pairs["partition"])
-            & (pairs["position"].isNull() | (recs["offset"] >= pairs["position"])))
-    return recs.join(pairs, cond, "inner").select(
-        pairs["group_id"], recs["topic"], recs["partition"], recs["offset"],
-        recs["ts"], recs["key"], recs["value"])
+    # The pairs are repeated for each chunk of their partition, so that many tasks share its records.
+    place = ["topic", "partition", "_chunk"]
+    recs = range_buckets(_purchase_records(spark, tables, ["ts", "key", "value"]), ["topic", "partition"], "offset")
+    chunks = recs.groupBy(*place).agg(F.max("offset").alias("_last"))
+    readers = pairs.join(chunks, ["topic", "partition"]).filter(F.col("position").isNull() | (F.col("_last") >= F.col("position")))
+    return (recs.join(readers, place).filter(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
+            .select("group_id", "topic", "partition", "offset", "ts", "key", "value"))
 
 
-def unread_records(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each distinct ``start`` of a topic partition with ``unread``, the records at or after it.
+OFFSET_CHUNK = 1 << 24
 
-    Every record is counted once, at the last start before it; the counts are
-    then added up from the end, so the work does not grow with the readers.
-    """
+
+def _offset_chunk(offset: str) -> Column:
+    return F.floor(F.col(offset) / F.lit(OFFSET_CHUNK)).cast("long")
+
+
+def unread_records(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each distinct ``start`` of a topic partition with ``unread``, the records at or after it."""
     place = ["topic", "partition"]
-    starts = starts.select(*place, "start").filter(F.col("start").isNotNull()).distinct()
-    passed = F.array_max(F.filter("_starts", lambda s: s <= F.col("offset")))
-    counts = (records.join(starts.groupBy(*place).agg(F.collect_set("start").alias("_starts")), place)
-              .groupBy(*place, passed.alias("start")).agg(F.count(F.lit(1)).alias("_records")))
-    onwards = Window.partitionBy(*place).orderBy(F.desc("start"))
-    return (starts.join(counts, [*place, "start"], "left")
-            .select(*place, "start", F.sum(F.coalesce("_records", F.lit(0))).over(onwards).alias("unread")))
+    marks = starts.select(*place, F.col("start").alias("offset")).filter(F.col("offset").isNotNull())
+    total = records.groupBy(*place).agg(F.count(F.lit(1)).alias("_total"))
+    return (ranks(records, marks, place, "offset", _offset_chunk).join(total, place, "left")
+            .select(*place, F.col("offset").alias("start"), (F.coalesce("_total", F.lit(0)) - F.col("rank")).alias("unread")))
 
 
 def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
@@ -115,8 +115,8 @@ def reset_policy_start(spark: SparkSession, tables: str) -> DataFrame:
     recs = _purchase_records(spark, tables, [])
     ends = recs.groupBy(*place).agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"))
     committed = group_pairs(spark, tables).select("group_id", *place, "position")
-    groups = [r.group_id for r in committed.select("group_id").distinct().collect()]
-    readers = ends.select("*", F.explode(F.array(*[F.lit(g) for g in [*groups, NEW_GROUP]])).alias("group_id"))
+    groups = committed.agg(F.collect_set("group_id").alias("_groups"))  # one row
+    readers = ends.crossJoin(F.broadcast(groups)).select(*ends.columns, F.explode(F.array_append("_groups", F.lit(NEW_GROUP))).alias("group_id"))
     policies = F.explode(F.array(F.lit("earliest"), F.lit("latest"), F.lit("none"))).alias("policy")
     rows = readers.join(committed, ["group_id", *place], "left").select("*", policies)
     known, policy = F.col("position").isNotNull(), F.col("policy")
@@ -127,6 +127,27 @@ def reset_policy_start(spark: SparkSession, tables: str) -> DataFrame:
             .select("policy", "group_id", *place, "status", F.col("start").alias("start_offset"), "unread"))
 
 
+def consumer_lag_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each group's largest lag per topic and hour, over the commits it made then.
+
+    At the time of a commit the partition ended before the first record that is
+    later than the commit.  The largest record time seen so far never falls
+    along the offsets, so those records are counted by comparing it with the
+    commit time; the records below the committed offset are counted likewise.
+    """
+    place = ["topic", "partition"]
+    commits = (read_table(spark, tables, "group_offsets").filter("committed_offset <> -1")
+               .select("group_id", *place, "committed_offset", "commit_ts").distinct())
+    recs = range_buckets(_purchase_records(spark, tables, ["ts"]), place, "offset")
+    seen = running_aggregate(recs, place, ["offset"], "_chunk", {"seen_ts": ("max", F.col("ts"))})
+    there = ranks(seen, commits.withColumnRenamed("commit_ts", "seen_ts"), place, "seen_ts", lambda ts: time_bucket(ts, 3600), inclusive=True)
+    read = ranks(seen, commits.withColumnRenamed("committed_offset", "offset"), place, "offset", _offset_chunk)
+    lags = (commits.join(there.select(*place, F.col("seen_ts").alias("commit_ts"), F.col("rank").alias("_there")), [*place, "commit_ts"])
+            .join(read.select(*place, F.col("offset").alias("committed_offset"), F.col("rank").alias("_read")), [*place, "committed_offset"]))
+    return (lags.groupBy("group_id", "topic", window_start("commit_ts", 3600).alias("hour_start"))
+            .agg(F.max(F.greatest(F.col("_there") - F.col("_read"), F.lit(0))).alias("records_lag_max"), F.count(F.lit(1)).alias("commits")))
+
+
 def traffic_rates(spark: SparkSession, tables: str, window_seconds: int = 3600) -> DataFrame:
     """Records and bytes per second by topic over epoch-aligned windows."""
     size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
@@ -141,7 +162,7 @@ def traffic_rates(spark: SparkSession, tables: str, window_seconds: int = 3600)
 
 def retention_filter(spark: SparkSession, tables: str, as_of: dt.datetime = RETENTION_AS_OF) -> DataFrame:
     """Purchase records still within their topic's retention at ``as_of``."""
-    configs = small_side(read_table(spark, tables, "topic_configs").select("topic", "retention_ms"))
+    configs = read_table(spark, tables, "topic_configs").select("topic", "retention_ms")
     recs = read_table(spark, tables, "purchase_log")
     as_of_us = int(as_of.timestamp() * 1_000_000)
     retention_us = F.coalesce(F.col("retention_ms"), F.lit(DEFAULT_RETENTION_MS)) * 1000
@@ -198,6 +219,20 @@ SELECT group_id, topic, "partition", position, end_offset, CAST(lag AS BIGINT) A
        CAST(max(lag) OVER (PARTITION BY group_id) AS BIGINT) AS group_max_lag FROM lagged
 """
 
+CONSUMER_LAG_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", committed_offset, commit_ts FROM group_offsets WHERE committed_offset <> -1),
+rec AS (SELECT DISTINCT topic, "partition", "offset", ts FROM purchase_log),
+seen AS (SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS stream_time,
+                row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS n FROM rec),
+there AS (SELECT DISTINCT topic, "partition", stream_time, max(n) OVER (PARTITION BY topic, "partition", stream_time) AS n FROM seen),
+lags AS (SELECT c.*, coalesce(there.n, 0) - coalesce(below.n, 0) AS lag
+         FROM c ASOF LEFT JOIN there ON c.topic = there.topic AND c."partition" = there."partition" AND c.commit_ts >= there.stream_time
+         ASOF LEFT JOIN seen below ON c.topic = below.topic AND c."partition" = below."partition" AND c.committed_offset > below."offset")
+SELECT group_id, topic, make_timestamptz((epoch_us(commit_ts) // 3600000000) * 3600000000) AS hour_start,
+       greatest(max(lag), 0)::BIGINT AS records_lag_max, count(*) AS commits
+FROM lags GROUP BY ALL
+"""
+
 RESET_POLICY_START_SQL = _POS_CTE + """
 , ends AS (SELECT topic, "partition", min("offset") AS lo, max("offset") + 1 AS hi FROM rec GROUP BY topic, "partition"),
 readers AS (SELECT DISTINCT group_id FROM group_offsets UNION SELECT 'new-group'),

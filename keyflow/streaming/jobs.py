@@ -25,7 +25,6 @@ from keyflow.functions.text import format_record, int_or_zero, utf16_length
 from keyflow.operators.aggregates import keyed
 from keyflow.operators.joins import SIDE_COLUMNS, interval_pairs, unmatched_records
 from keyflow.operators.running import running_aggregate, time_bucket
-from keyflow.operators.sizing import small_side
 from keyflow.operators.windows import DEFAULT_GRACE_SECONDS, window_start
 from keyflow.plans.avro_records import PERSON_TOPIC, Registry, decode_records
 from keyflow.plans.delimited import CONTACTS, SIGNUPS, SIGNUPS_WITH_FLAG, VACATIONS, sum_by_employee, typed_topic
@@ -327,7 +326,7 @@ class WindowedTextStep:
         parts = tables.read("parts", batch_id, self.PARTS)
         recs = (keyed(batch.filter(F.col("topic") == self.topic))
                 .select("topic", "partition", "offset", "ts", "key", "value").distinct())
-        recs = (recs.join(small_side(parts), ["topic", "partition"], "left")
+        recs = (recs.join(parts, ["topic", "partition"], "left")
                 .filter(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))))
         before = Window.partitionBy("topic", "partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
         stream_time = F.greatest(F.col("max_ts"), F.max("ts").over(before))
@@ -390,7 +389,7 @@ class RunningTotalStep:
         totals = tables.read("totals", batch_id, self.TOTALS)
         new = (batch.filter((F.col("topic") == self.topic) & F.col("key").isNotNull())
                .select("topic", "partition", "offset", "ts", "key", "value").distinct()
-               .join(small_side(parts), ["topic", "partition"], "left")
+               .join(parts, ["topic", "partition"], "left")
                .filter(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
                .select("topic", "partition", "offset", "ts", "key", int_or_zero("value").alias("quantity")))
         new = tables.write("new", batch_id, new)

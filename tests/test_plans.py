@@ -29,6 +29,7 @@ CASES = [
     (monitoring.scan_from_offset, monitoring.SCAN_FROM_OFFSET_SQL),
     (monitoring.consumer_lag, monitoring.CONSUMER_LAG_SQL),
     (monitoring.reset_policy_start, monitoring.RESET_POLICY_START_SQL),
+    (monitoring.consumer_lag_history, monitoring.CONSUMER_LAG_HISTORY_SQL),
     (monitoring.traffic_rates, monitoring.TRAFFIC_RATES_SQL),
     (monitoring.retention_filter, monitoring.RETENTION_FILTER_SQL),
     (monitoring.late_data_audit, monitoring.LATE_DATA_AUDIT_SQL),
@@ -129,13 +130,13 @@ def write_log(folder, name, topic, rows):
 
 
 def test_inventory_example(spark, tmp_path):
-    keys = ["apples", "apples", "oranges", "bananas", "pears", "apples", "pears", "oranges", "grapes", "oranges"]
-    vals = ["1", "3", "12", "25", "15", "6", "7", "1", "56", "11"]
+    keys = ["figs", "dates", "figs", "limes", "dates", "dates", "figs"]
+    vals = ["+4", "20", "n/a", "-3", "007", "5.0", "2147483648"]
     write_log(tmp_path, "purchase_log", "inventory_purchases", [(k, v, i) for i, (k, v) in enumerate(zip(keys, vals))])
     totals = dict(tuple(r) for r in inventory.inventory_totals(spark, str(tmp_path)).collect())
-    assert totals == {"apples": 10, "oranges": 24, "bananas": 25, "pears": 22, "grapes": 56}
+    assert totals == {"figs": 4, "dates": 27, "limes": -3}
     log = inventory.inventory_totals_changelog(spark, str(tmp_path)).orderBy("offset").collect()
-    assert [r["total_quantity"] for r in log] == [1, 4, 12, 25, 15, 10, 22, 13, 56, 24]
+    assert [r["total_quantity"] for r in log] == [4, 20, 4, -3, 27, 27, 4]
 
 
 def test_key_stats_and_stateless_examples(spark, tmp_path):
@@ -221,3 +222,17 @@ def test_reset_policies(spark, tmp_path):
     assert read("earliest") == [("g", 20), ("g", 30), ("h", 10), ("h", 20), ("h", 30)]
     with pytest.raises(ValueError, match="group h has no position"):
         read("none")
+
+
+def test_lag_history_example(spark, tmp_path):
+    """Offset 15 has an early time but comes after 12, which ended the partition at the first commit."""
+    at = lambda minute: dt.datetime(2026, 3, 2, 10, minute, tzinfo=dt.timezone.utc)
+    log = [("t", 0, 10, at(1)), ("t", 0, 12, at(30)), ("t", 0, 15, at(2)), ("t", 0, 20, at(31)), ("t", 0, 20, at(31)), ("t", 1, 5, at(0))]
+    commits = [("g", "t", 0, 0, at(5)), ("g", "t", 0, 0, at(5)), ("g", "t", 0, 11, at(30)), ("g", "t", 1, 6, at(40)), ("g", "t", 0, -1, at(50)),
+               ("h", "t", 0, 0, at(59)), ("h", "t", 7, 0, at(0)), ("h", "t", 0, 99, at(0) + dt.timedelta(hours=1)), ("h", "t", 0, 9, at(0) - dt.timedelta(minutes=1))]
+    spark.createDataFrame([(*r, "k", "1") for r in log], "topic string, partition int, offset long, ts timestamp, key string, value string").write.parquet(
+        f"{tmp_path}/purchase_log.parquet")
+    spark.createDataFrame([(*r, None) for r in commits], "group_id string, topic string, partition int, committed_offset long, commit_ts timestamp, metadata string").write.parquet(
+        f"{tmp_path}/group_offsets.parquet")
+    rows = monitoring.consumer_lag_history(spark, str(tmp_path)).selectExpr("group_id", "hour(hour_start) h", "records_lag_max", "commits").collect()
+    assert sorted(map(tuple, rows)) == [("g", 10, 2, 3), ("h", 9, 0, 1), ("h", 10, 4, 2), ("h", 11, 0, 1)]
