@@ -89,6 +89,11 @@ def person_ingest(spark: SparkSession, tables: str) -> DataFrame:
         "partition", "offset", "key", "schema_id", "id", "first_name", "last_name", "email", "twitter")
 
 
+def write_decoded(spark: SparkSession, tables: str, topic: str, out: str) -> None:
+    """Write the typed records of ``topic`` and its rejected frames in one pass, in a folder for each ``status``."""
+    decode_topic(spark, tables, topic).filter("status <> 'delete'").drop("value").write.mode("append").partitionBy("status").parquet(out)
+
+
 def frame_rejects(spark: SparkSession, tables: str, topic: str) -> DataFrame:
     """Frames of ``topic`` that cannot be decoded, with the reason."""
     dec = decode_topic(spark, tables, topic)
@@ -114,7 +119,11 @@ def purchase_avro_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def purchase_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Decoded purchases as 'key=…, value={json}' archive lines."""
-    rows = purchase_avro_ingest(spark, tables)
+    return archive_lines(purchase_avro_ingest(spark, tables))
+
+
+def archive_lines(rows: DataFrame) -> DataFrame:
+    """Typed purchases (batch or stream) as archive lines."""
     value = F.to_json(F.struct("id", "product", "quantity"))
     return rows.select("partition", "offset", format_record("key=%s, value=%s", "key", value).alias("line"))
 

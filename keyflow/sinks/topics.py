@@ -60,9 +60,9 @@ def write_topic(df: DataFrame, out: str) -> None:
     staged = df.withColumn("_task", F.spark_partition_id()).checkpoint()
     counts = staged.groupBy(*partition, "_task").agg(F.count(F.lit(1)).alias("_records"))
 
-    positions = VersionedTables(spark, f"{out.rstrip('/')}/_positions")
-    version = positions.newest("next") + 1
-    taken = positions.read("next", version, NEXT_POSITIONS) if version else _stored_ends(spark, out)
+    positions = VersionedTables(f"{out.rstrip('/')}/_positions")
+    version = positions.newest(spark, "next") + 1
+    taken = positions.read(spark, "next", version, NEXT_POSITIONS) if version else _stored_ends(spark, out)
     added = counts.groupBy(*partition).agg(F.sum("_records").alias("_added"))
     positions.write("next", version, taken.join(added, partition, "full").select(
         *partition, (F.coalesce("next_offset", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("next_offset")))

@@ -11,28 +11,30 @@ of a file, or a Kafka record's log-append time) ids are then forgotten after
 it, and later copies count again.
 
 Order-sensitive jobs (eager joins, windowed text with per-partition
-lateness, per-record running totals) run as ``foreachBatch`` steps over
-versioned state tables; see ``keyflow.streaming.state``.
+lateness, running totals and joined texts) run as ``foreachBatch`` steps over
+state tables; see ``keyflow.streaming.state`` and ``keyflow.streaming.chunks``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.text import format_record, int_or_zero, utf16_length
 from keyflow.operators.aggregates import keyed
 from keyflow.operators.joins import SIDE_COLUMNS, interval_pairs, unmatched_records
-from keyflow.operators.running import running_aggregate, time_bucket
+from keyflow.operators.running import time_bucket
 from keyflow.operators.windows import DEFAULT_GRACE_SECONDS, window_start
-from keyflow.plans.avro_records import PERSON_TOPIC, Registry, decode_records
+from keyflow.plans.avro_records import PERSON_TOPIC, PURCHASE_TOPIC, Registry, archive_lines, decode_records
 from keyflow.plans.delimited import CONTACTS, SIGNUPS, SIGNUPS_WITH_FLAG, VACATIONS, sum_by_employee, typed_topic
 from keyflow.plans.signups import first_names, record_lines, reverse_values
-from keyflow.plans.text_topics import INNER_TOPIC, LEFT_OUT_TOPIC, OUTER_TOPIC, STATELESS_TOPIC, branch_and_case
+from keyflow.plans.text_topics import (AGGREGATIONS_TOPIC, INNER_TOPIC, JOIN_WITHIN_SECONDS, LEFT_OUT_TOPIC, LEFT_TOPIC, OUTER_TOPIC,
+                                       RIGHT_TOPIC, STATELESS_TOPIC, branch_and_case)
 from keyflow.sinks.files import start_line_stream
 from keyflow.sinks.topics import DEFAULT_PARTITIONS, key_partition
 from keyflow.sources.logs import ARRIVAL_ORDER, RECORD_ID
+from keyflow.streaming.chunks import KeyedChunksStep
 from keyflow.streaming.io import DELETED, start_append_files, start_upserts
 from keyflow.streaming.state import VersionedTables
 
@@ -65,21 +67,6 @@ def start_vacation_totals(records: DataFrame, checkpoint: str, out: str,
     return start_upserts(sum_by_employee(typed_topic(recs, ddl)), checkpoint, out, available_now)
 
 
-def start_key_stats(records: DataFrame, checkpoint: str, out: str,
-                    topic: str = "aggregations-input-topic", dedupe_within: str | None = None,
-                    available_now: bool = True) -> StreamingQuery:
-    """Per-key character total, count and ordered concatenation, upserted."""
-    recs = keyed(_distinct(records.filter(F.col("topic") == topic), dedupe_within))
-    stats = recs.groupBy("key").agg(
-        F.sum(utf16_length("value")).cast("long").alias("characters"),
-        F.count(F.lit(1)).alias("record_count"),
-        F.collect_list(F.struct("ts", "partition", "offset", "value")).alias("_values"))
-    out_df = stats.select("key", "characters", "record_count",
-                          F.array_join(F.transform(F.array_sort("_values"), lambda v: v["value"]), " ")
-                          .alias("concatenation"))
-    return start_upserts(out_df, checkpoint, out, available_now)
-
-
 def start_signup_first_names(records: DataFrame, checkpoint: str, out: str,
                              dedupe_within: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Mailing first names, appended exactly once to a Parquet folder."""
@@ -144,6 +131,27 @@ def start_signup_record_log(records: DataFrame, checkpoint: str, out: str,
     return start_line_stream(record_lines(_distinct(records)), "line", out, checkpoint, available_now)
 
 
+def start_purchase_archive(records: DataFrame, registry: Registry, checkpoint: str, out: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Append decoded purchases to a text archive; ``read_purchase_archive`` reads it.
+
+    Progress is saved after a batch's lines are stored, and lines are never
+    rewritten.  Frames that cannot be decoded are left out and end nothing.
+    """
+    rows = decode_records(_distinct(records.filter(F.col("topic") == PURCHASE_TOPIC)), PURCHASE_TOPIC, registry)
+    lines = archive_lines(rows.filter(F.col("status") == "ok"))
+    placed = lines.select(F.concat_ws("\t", "partition", "offset", "line").alias("line"))
+    return start_line_stream(placed, "line", out, checkpoint, available_now)
+
+
+def read_purchase_archive(spark: SparkSession, out: str) -> DataFrame:
+    """The lines of the archive, after the ``partition`` and ``offset`` that each starts with."""
+    place = r"^(\d+)\t(\d+)\t(.*)$"
+    return spark.read.text(out).select(F.regexp_extract("value", place, 1).cast("int").alias("partition"),
+                                       F.regexp_extract("value", place, 2).cast("long").alias("offset"),
+                                       F.regexp_extract("value", place, 3).alias("line"))
+
+
 def start_person_ingest(records: DataFrame, registry: Registry, checkpoint: str, out: str,
                         available_now: bool = True) -> StreamingQuery:
     """Decode framed Person records as they arrive, each exactly once.
@@ -185,17 +193,20 @@ def _start_latest(rows: DataFrame, key: str, columns: list[str], order: tuple[st
     return start_upserts(last.select(key, "_last.*"), checkpoint, out, available_now)
 
 
-JOIN_LATENESS = "540 days"
+def late_records(query: StreamingQuery) -> int:
+    """How many records a native query has dropped, in its recent batches, because they came later than allowed."""
+    return sum(op.numRowsDroppedByWatermark for progress in query.recentProgress for op in progress.stateOperators)
 
 
-def start_member_email_list(records: DataFrame, checkpoint: str, out: str,
-                            lateness: str = JOIN_LATENESS, available_now: bool = True) -> StreamingQuery:
+def start_member_email_list(records: DataFrame, checkpoint: str, out: str, lateness: str,
+                            available_now: bool = True) -> StreamingQuery:
     """Signups joined to contacts within 365 days, as a native stream-stream join.
 
     Both sides are watermarked on their record time; Spark keeps each side's
     rows until the other side's watermark passes them by the join bound, so
     state holds 365 days plus ``lateness`` of records.  ``lateness`` must
-    cover how far back records arrive (backfilled contacts).
+    cover how far back records arrive (backfilled contacts); ``late_records``
+    counts those that it does not cover.
     """
     def side(spec):
         topic, ddl = spec
@@ -222,7 +233,12 @@ def start_member_email_list(records: DataFrame, checkpoint: str, out: str,
 # ------------------------------------------------------- foreachBatch jobs
 
 def _start_batches(records: DataFrame, step, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = records.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    """Run ``step`` for each micro-batch, with adaptive plans, which Spark turns off in the sessions of streams."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        step(batch, batch_id)
+
+    writer = records.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -234,28 +250,38 @@ def _max_ts(df: DataFrame):
 class EagerJoinStep:
     """Inner, left and outer joins within ``within_seconds``, emitting on arrival.
 
-    Records arrive in (ts, left before right, partition, offset) order.  Each
-    batch joins its new records to the recent records of both sides (kept for
-    the join window plus ``margin_seconds``), emits every new pair, and emits
-    a new record with a null partner when no partner arrived before it.
+    Records arrive in (ts, left before right, partition, offset) order, up to
+    ``lateness_seconds`` late.  Each batch joins its new records to the recent
+    records of both sides (kept for the join window plus the lateness), emits
+    every new pair, and emits a new record with a null partner when no partner
+    arrived before it.
+
+    A record that is later than that may have lost its partners.  It is joined
+    to nothing and goes to the table ``late`` instead, and so do copies that
+    late.  The joined rows are in ``joined``.
     """
 
     RECENT = ("side string, key string, partition int, offset long, ts timestamp, value string")
 
     def __init__(self, state_dir: str, out: str, left_topic: str, right_topic: str,
-                 within_seconds: int = 300, margin_seconds: int = 300):
-        self.state_dir, self.out = state_dir, out.rstrip("/")
+                 lateness_seconds: int, within_seconds: int = JOIN_WITHIN_SECONDS):
+        self.tables, self.out = VersionedTables(state_dir), out.rstrip("/")
         self.left_topic, self.right_topic = left_topic, right_topic
-        self.within, self.margin = within_seconds, margin_seconds
+        self.within, self.lateness = within_seconds, lateness_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tables = VersionedTables(spark, self.state_dir)
-        recent = tables.read("recent", batch_id, self.RECENT)
+        tables = self.tables
+        recent = tables.read(spark, "recent", batch_id, self.RECENT)
         side = F.when(F.col("topic") == self.left_topic, "l").when(F.col("topic") == self.right_topic, "r")
         new = (keyed(batch.withColumn("side", side).filter(F.col("side").isNotNull()))
                .select("side", "key", "partition", "offset", "ts", "value").distinct()
                .join(recent.select("side", "partition", "offset"), ["side", "partition", "offset"], "left_anti"))
+        seen = _max_ts(recent)
+        if seen is not None:
+            oldest = F.lit(seen) - F.expr(f"INTERVAL {self.lateness} SECONDS")
+            new.filter(F.col("ts") < oldest).write.mode("overwrite").parquet(f"{self.out}/late/_batch={batch_id}")
+            new = new.filter(F.col("ts") >= oldest)
         pool = (recent.withColumn("is_new", F.lit(False))
                 .unionByName(new.withColumn("is_new", F.lit(True))))
         pool = tables.write("pool", batch_id, pool)
@@ -273,33 +299,21 @@ class EagerJoinStep:
                              "r_partition", "r_offset",
                              format_record("left=%s, right=%s", "l_value", "r_value").alias("value"),
                              F.greatest("l_ts", "r_ts").alias("ts"))
-        rows.write.mode("overwrite").parquet(f"{self.out}/_batch={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{self.out}/joined/_batch={batch_id}")
         latest = _max_ts(pool)
         keep = pool.drop("is_new")
         if latest is not None:
-            keep = keep.filter(F.col("ts") >= F.lit(latest) - F.expr(f"INTERVAL {self.within + self.margin} SECONDS"))
+            keep = keep.filter(F.col("ts") >= F.lit(latest) - F.expr(f"INTERVAL {self.within + self.lateness} SECONDS"))
         tables.write("recent", batch_id, keep)
 
 
-def start_stream_joins(records: DataFrame, checkpoint: str, state_dir: str, out: str,
-                       left_topic: str = "joins-input-topic-left", right_topic: str = "joins-input-topic-right",
-                       available_now: bool = True) -> StreamingQuery:
-    step = EagerJoinStep(state_dir, out, left_topic, right_topic)
+def start_stream_joins(records: DataFrame, checkpoint: str, state_dir: str, out: str, lateness_seconds: int,
+                       left_topic: str = LEFT_TOPIC, right_topic: str = RIGHT_TOPIC, available_now: bool = True) -> StreamingQuery:
+    """The three joins of both topics, under ``out/joined``; records over ``lateness_seconds`` late go to ``out/late``."""
+    step = EagerJoinStep(state_dir, out, left_topic, right_topic, lateness_seconds)
     return _start_batches(records, step, checkpoint, available_now)
 
 
-DAY_US = 86_400_000_000
-
-
-def _day(ts) -> F.Column:
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("long")
-
-
-def _min_day(df: DataFrame, ts: str):
-    return df.agg(F.min(_day(ts))).first()[0]
-
-
 class WindowedTextStep:
     """10-second windowed concatenation per key with per-partition lateness.
 
@@ -317,13 +331,13 @@ class WindowedTextStep:
 
     def __init__(self, state_dir: str, out: str, topic: str = "windowing-input-topic",
                  window_seconds: int = 10, grace_seconds: int = DEFAULT_GRACE_SECONDS):
-        self.state_dir, self.out, self.topic = state_dir, out.rstrip("/"), topic
+        self.tables, self.out, self.topic = VersionedTables(state_dir), out.rstrip("/"), topic
         self.size, self.grace = window_seconds, grace_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tables = VersionedTables(spark, self.state_dir)
-        parts = tables.read("parts", batch_id, self.PARTS)
+        tables = self.tables
+        parts = tables.read(spark, "parts", batch_id, self.PARTS)
         recs = (keyed(batch.filter(F.col("topic") == self.topic))
                 .select("topic", "partition", "offset", "ts", "key", "value").distinct())
         recs = (recs.join(parts, ["topic", "partition"], "left")
@@ -337,7 +351,9 @@ class WindowedTextStep:
         kept = (flagged.filter(F.col("stream_time").isNull()
                                | (F.col("stream_time") < F.col("window_start") + grace))
                 .select(*[c.split()[0] for c in self.KEPT.split(", ")]))
-        earlier = tables.read_appended("kept", batch_id, self.KEPT, "ws_day", _min_day(kept, "window_start"))
+        kept = kept.withColumn("ws_day", time_bucket("window_start", 86_400))
+        days = [r.ws_day for r in kept.select("ws_day").distinct().collect()]
+        earlier = tables.read_appended(spark, "kept", batch_id, kept.schema, "ws_day", days)
         touched = kept.select("key", "window_start").distinct()
         size = F.expr(f"INTERVAL {self.size} SECONDS")
         changed = (earlier.join(touched, ["key", "window_start"], "left_semi").unionByName(kept)
@@ -348,7 +364,7 @@ class WindowedTextStep:
                            "concatenation", "record_count"))
         changed.withColumn("_batch", F.lit(batch_id).cast("long")) \
             .write.mode("overwrite").parquet(f"{self.out}/_batch={batch_id}")
-        tables.append("kept", batch_id, kept.withColumn("ws_day", _day("window_start")), "ws_day")
+        tables.append("kept", batch_id, kept, "ws_day")
         seen = flagged.groupBy("topic", "partition").agg(F.max("offset").alias("b_off"), F.max("ts").alias("b_ts"))
         tables.write("parts", batch_id, parts.join(seen, ["topic", "partition"], "full").select(
             "topic", "partition", F.greatest("max_offset", "b_off").alias("max_offset"),
@@ -360,67 +376,31 @@ def start_windowed_text(records: DataFrame, checkpoint: str, state_dir: str, out
     return _start_batches(records, WindowedTextStep(state_dir, out), checkpoint, available_now)
 
 
-class RunningTotalStep:
-    """Per-record running totals per key in (ts, partition, offset) order.
-
-    Records arrive in offset order per partition, so a record can arrive
-    after records of its key with later times.  Each batch emits every new
-    record with its running total and re-emits the key's already-emitted
-    records that follow it, with corrected totals; the output is keyed by
-    record id, so the newest row per record is the current one.
-
-    State: per-partition high-water offsets and per-key totals (small
-    versioned tables), and the records themselves, appended by day.  A batch
-    reads back only the days from its earliest record on, so the work per
-    batch follows how late its records are, not the size of the history.
-    """
+def start_inventory_changelog(records: DataFrame, checkpoint: str, state_dir: str, out: str,
+                              topic: str = "inventory_purchases", available_now: bool = True) -> StreamingQuery:
+    """Running totals per product, one update for every purchase record; read them with ``chunks.read_changelog``."""
+    def quantities(batch: DataFrame) -> DataFrame:
+        recs = batch.filter((F.col("topic") == topic) & F.col("key").isNotNull())
+        return recs.select(*RECORD_ID, "ts", "key", int_or_zero("value").alias("quantity")).distinct()
 
-    PARTS = "topic string, partition int, max_offset long"
-    RECS = "topic string, partition int, offset long, ts timestamp, key string, quantity int"
-    TOTALS = "key string, total long"
+    return _start_batches(records, KeyedChunksStep(state_dir, out, quantities, ["quantity"], updates=True), checkpoint, available_now)
 
-    def __init__(self, state_dir: str, out: str, topic: str = "inventory_purchases"):
-        self.state_dir, self.out, self.topic = state_dir, out.rstrip("/"), topic
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tables = VersionedTables(spark, self.state_dir)
-        parts = tables.read("parts", batch_id, self.PARTS)
-        totals = tables.read("totals", batch_id, self.TOTALS)
-        new = (batch.filter((F.col("topic") == self.topic) & F.col("key").isNotNull())
-               .select("topic", "partition", "offset", "ts", "key", "value").distinct()
-               .join(parts, ["topic", "partition"], "left")
-               .filter(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
-               .select("topic", "partition", "offset", "ts", "key", int_or_zero("value").alias("quantity")))
-        new = tables.write("new", batch_id, new)
-        recent = tables.read_appended("recs", batch_id, self.RECS, "day", _min_day(new, "ts"))
-        first_new = new.groupBy("key").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_first"))
-        order = F.struct(*ARRIVAL_ORDER)
-        later_old = (recent.join(first_new, "key", "inner").filter(order > F.col("_first")).drop("_first"))
-        seeds = (first_new.select("key")
-                 .join(totals, "key", "left")
-                 .join(later_old.groupBy("key").agg(F.sum("quantity").alias("_later")), "key", "left")
-                 .select("key", (F.coalesce("total", F.lit(0)) - F.coalesce("_later", F.lit(0))).alias("_seed")))
-        redo = later_old.unionByName(new)
-        run = running_aggregate(redo, ["key"], list(ARRIVAL_ORDER), time_bucket("ts", 3600),
-                                {"_run": ("sum", F.col("quantity").cast("long"))})
-        rows = (run.join(seeds, "key", "inner")
-                .select("topic", "partition", "offset", F.col("key").alias("product"), "quantity",
-                        (F.col("_seed") + F.col("_run")).alias("total_quantity"),
-                        F.lit(batch_id).cast("long").alias("_batch")))
-        rows.write.mode("overwrite").parquet(f"{self.out}/_batch={batch_id}")
-        tables.append("recs", batch_id, new.withColumn("day", _day("ts")), "day")
-        sums = new.groupBy("key").agg(F.sum("quantity").cast("long").alias("_add"))
-        tables.write("totals", batch_id, totals.join(sums, "key", "full").select(
-            "key", (F.coalesce("total", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("total")))
-        seen = new.groupBy("topic", "partition").agg(F.max("offset").alias("b_off"))
-        tables.write("parts", batch_id, parts.join(seen, ["topic", "partition"], "full").select(
-            "topic", "partition", F.greatest("max_offset", "b_off").alias("max_offset")))
+def start_key_stats(records: DataFrame, checkpoint: str, state_dir: str, out: str, topic: str = AGGREGATIONS_TOPIC,
+                    updates: bool = False, available_now: bool = True) -> StreamingQuery:
+    """Characters, number and joined values of each key's records, in three output tables.
 
+    Read them with ``chunks.read_sum`` (``characters``, ``record_count``) and
+    ``chunks.read_text`` (``value``).  With ``updates``, the totals are also kept
+    for every record, for ``chunks.read_changelog``.
+    """
+    def measures(batch: DataFrame) -> DataFrame:
+        recs = keyed(batch.filter(F.col("topic") == topic))
+        return recs.select(*RECORD_ID, "ts", "key", "value", utf16_length("value").cast("long").alias("characters"),
+                           F.lit(1).cast("long").alias("record_count")).distinct()
 
-def start_inventory_changelog(records: DataFrame, checkpoint: str, state_dir: str, out: str,
-                              available_now: bool = True) -> StreamingQuery:
-    return _start_batches(records, RunningTotalStep(state_dir, out), checkpoint, available_now)
+    step = KeyedChunksStep(state_dir, out, measures, ["characters", "record_count"], "value", updates)
+    return _start_batches(records, step, checkpoint, available_now)
 
 
 # ------------------------------------------------------ continuous SQL

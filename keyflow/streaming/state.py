@@ -15,65 +15,74 @@ the query's state folder, in two forms:
   rewrites or rescans the whole state.
 
 A replayed batch rewrites exactly its own version or folder, so the result is
-the same however often a batch runs.
+the same however often a batch runs.  A version is deleted by the run that wrote
+it once two newer ones exist; what an earlier run left stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class VersionedTables:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self.own: dict[str, list[int]] = {}
 
-    def _fs(self, path: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
+    def _fs(self, spark: SparkSession, path: str):
+        p = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
-    def _versions(self, name: str) -> list[int]:
-        fs, p = self._fs(f"{self.root}/{name}")
+    def _versions(self, spark: SparkSession, name: str) -> list[int]:
+        fs, p = self._fs(spark, f"{self.root}/{name}")
         if not fs.exists(p):
             return []
         out = []
         for st in fs.listStatus(p):
             n = st.getPath().getName()
-            if n.startswith("v=") and fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if n.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 out.append(int(n[2:]))
         return sorted(out)
 
-    def newest(self, name: str) -> int:
+    def newest(self, spark: SparkSession, name: str) -> int:
         """The number of the newest complete version, or -1 if there is none."""
-        return max(self._versions(name), default=-1)
+        return max(self._versions(spark, name), default=-1)
 
-    def read(self, name: str, batch_id: int, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, name: str, batch_id: int, schema: str) -> DataFrame:
         """The newest version written by a batch before ``batch_id`` (empty if none)."""
-        prior = [v for v in self._versions(name) if v < batch_id]
+        prior = [v for v in self._versions(spark, name) if v < batch_id]
         if not prior:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={prior[-1]}")
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{self.root}/{name}/v={prior[-1]}")
 
     def write(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
         """Write version ``batch_id`` and return it read back (cuts the lineage)."""
-        path = f"{self.root}/{name}/v={batch_id}"
+        spark, path = df.sparkSession, f"{self.root}/{name}/v={batch_id}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        own = self.own.setdefault(name, [])
+        if batch_id not in own:
+            own.append(batch_id)
+        while len(own) > 2:
+            fs, old = self._fs(spark, f"{self.root}/{name}/v={own.pop(0)}")
+            fs.delete(old, True)
+        return spark.read.schema(df.schema).parquet(path)
 
     def append(self, name: str, batch_id: int, df: DataFrame, day_column: str) -> None:
-        """Write this batch's records of an append-only table, by day."""
-        (df.write.mode("overwrite").partitionBy(day_column)
+        """Write this batch's records of an append-only table, by day, in files of a sensible size."""
+        (df.hint("rebalance", day_column).write.mode("overwrite").partitionBy(day_column)
          .parquet(f"{self.root}/{name}/batch={batch_id}"))
 
-    def read_appended(self, name: str, batch_id: int, schema: str, day_column: str,
-                      from_day: int | None) -> DataFrame:
-        """Records appended by batches before ``batch_id`` on days >= ``from_day``."""
-        fs, p = self._fs(f"{self.root}/{name}")
-        if from_day is None or not fs.exists(p):
-            return self.spark.createDataFrame([], schema)
-        full = f"{schema}, {day_column} long, batch long"
-        df = self.spark.read.schema(full).option("basePath", f"{self.root}/{name}").parquet(
-            f"{self.root}/{name}/batch=*")
-        return (df.filter((df["batch"] < batch_id) & (df[day_column] >= from_day))
-                .drop("batch", day_column))
+    def read_appended(self, spark: SparkSession, name: str, batch_id: int, schema: StructType, day_column: str,
+                      days: Collection[int]) -> DataFrame:
+        """Records of the given days that batches before ``batch_id`` appended.
+
+        ``schema`` is that of the records as they were appended.
+        """
+        fs, p = self._fs(spark, f"{self.root}/{name}")
+        if not days or not fs.exists(p):
+            return spark.createDataFrame([], schema)
+        df = spark.read.schema(StructType(schema.fields).add("batch", "long")).option("basePath", str(p)).parquet(f"{self.root}/{name}/batch=*")
+        return df.filter((df["batch"] < batch_id) & df[day_column].isin(list(days))).select(*schema.names)

@@ -76,7 +76,7 @@ def test_append_continues_after_a_crash_and_in_older_folders(spark, tmp_path):
     one = spark.createDataFrame([("a",)], "key string")
     write_topic(with_landing(one, "t", partitions=1), out)
     assert sorted(r["offset"] for r in read_topic(spark, out).collect()) == [41, 42]
-    positions = VersionedTables(spark, f"{out}/_positions")  # a writer that took three offsets and stopped before it wrote
+    positions = VersionedTables(f"{out}/_positions")  # a writer that took three offsets and stopped before it wrote
     positions.write("next", 1, spark.createDataFrame([("t", 0, 46)], "topic string, partition int, next_offset long"))
     write_topic(with_landing(one, "t", partitions=1), out)
     assert sorted(r["offset"] for r in read_topic(spark, out).collect()) == [41, 42, 46]

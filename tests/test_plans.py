@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from keyflow.plans import (connectors, delimited, exports, inventory, monitoring, signups, text_topics,
+from keyflow.plans import (aggregate_topics, avro_records, connectors, delimited, exports, inventory, monitoring, signups, text_topics,
                            transactions)
 from tests.compare import assert_same, duck
 
@@ -53,6 +53,7 @@ CASES = [
     (text_topics.windowed_text, text_topics.WINDOWED_TEXT_SQL),
     (text_topics.tumbling_reduce, text_topics.TUMBLING_REDUCE_SQL),
     (text_topics.windowed_key_export, text_topics.WINDOWED_KEY_EXPORT_SQL),
+    (aggregate_topics.aggregate_topic_export, aggregate_topics.AGGREGATE_TOPIC_EXPORT_SQL),
     (connectors.jdbc_incremental_pull, connectors.JDBC_INCREMENTAL_PULL_SQL),
     (transactions.transaction_log_rejects, transactions.TRANSACTION_LOG_REJECTS_SQL),
     (signups.routing_rejects, signups.ROUTING_REJECTS_SQL),
@@ -236,3 +237,20 @@ def test_lag_history_example(spark, tmp_path):
         f"{tmp_path}/group_offsets.parquet")
     rows = monitoring.consumer_lag_history(spark, str(tmp_path)).selectExpr("group_id", "hour(hour_start) h", "records_lag_max", "commits").collect()
     assert sorted(map(tuple, rows)) == [("g", 10, 2, 3), ("h", 9, 0, 1), ("h", 10, 4, 2), ("h", 11, 0, 1)]
+
+
+def test_aggregate_topics_hold_every_update(spark, sf001, tmp_path):
+    aggregate_topics.write_aggregate_topics(spark, sf001, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path))
+    sent = aggregate_topics.aggregate_topic_export(spark, sf001)
+    assert stored.select(*sent.columns).exceptAll(sent).count() == 0 and stored.count() == sent.count()
+    assert stored.filter("topic <> out_topic").count() == 0
+    assert stored.groupBy("topic", "key_bytes").agg({"partition": "max"}).count() == stored.select("topic", "key_bytes", "partition").distinct().count()
+
+
+def test_decoded_topics_are_written_by_status(spark, sf001, tmp_path):
+    avro_records.write_decoded(spark, sf001, avro_records.PURCHASE_TOPIC, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path))
+    good, bad = avro_records.purchase_avro_ingest(spark, sf001), avro_records.purchase_frame_rejects(spark, sf001)
+    assert stored.filter("status = 'ok'").select(*good.columns).exceptAll(good).count() == 0
+    assert (stored.filter("status = 'ok'").count(), stored.filter("status <> 'ok'").count()) == (good.count(), bad.count())

@@ -10,6 +10,7 @@ from keyflow.functions.avro import encode_body, frame, parse_record_schema
 from keyflow.plans.avro_records import Registry
 from keyflow.plans.text_topics import STATELESS_TOPIC
 from keyflow.streaming import jobs
+from keyflow.streaming.chunks import KeyedChunksStep, read_changelog, read_sum, read_text
 from keyflow.streaming.io import log_stream, read_upserts
 
 SCHEMA = "topic string, partition int, offset long, ts timestamp, key string, value string"
@@ -41,11 +42,11 @@ def test_totals_and_changelog_survive_restart(spark, tmp_path):
         run(jobs.start_inventory_changelog(stream(), f"{root}/ck2", f"{root}/state", f"{root}/log"))
     totals = dict(tuple(r) for r in read_upserts(spark, f"{root}/totals", ["product"]).collect())
     assert totals == {"apples": 9, "pears": 7}
-    log = read_upserts(spark, f"{root}/log", ["topic", "partition", "offset"])
+    log = read_changelog(spark, f"{root}/log", ["quantity"])
     got = {(r["partition"], r["offset"]): r["total_quantity"] for r in log.collect()}
     # apples in time order: (1,2)@5 -> 5, (0,1)@10 -> 6, (0,2)@20 -> 9
     assert got == {(1, 2): 5, (0, 1): 6, (0, 2): 9, (1, 1): 0, (0, 3): 7}
-    assert log.filter(F.col("product") == "apples").count() == 3
+    assert log.filter(F.col("key") == "apples").count() == 3
 
 
 def test_continuous_select_and_derived_stream(spark, tmp_path):
@@ -69,14 +70,70 @@ def test_replayed_batches_give_the_same_output(spark, tmp_path):
     b0 = spark.createDataFrame([("inventory_purchases", 0, 1, BASE, "apples", "2"),
                                 ("inventory_purchases", 1, 1, BASE + dt.timedelta(seconds=9), "apples", "3")], schema)
     b1 = spark.createDataFrame([("inventory_purchases", 1, 2, BASE + dt.timedelta(seconds=5), "apples", "4")], schema)
-    step = jobs.RunningTotalStep(str(tmp_path / "state"), str(tmp_path / "out"))
+    prepare = lambda batch: batch.select("topic", "partition", "offset", "ts", "key", F.col("value").cast("int").alias("quantity"))
+    out, step = str(tmp_path / "out"), KeyedChunksStep(str(tmp_path / "state"), str(tmp_path / "out"), prepare, ["quantity"], updates=True)
+    read = lambda: {(r.partition, r.offset): r.total_quantity for r in read_changelog(spark, out, ["quantity"]).collect()}
     step(b0, 0)
     step(b1, 1)
-    first = sorted(tuple(r) for r in read_upserts(spark, str(tmp_path / "out"), ["topic", "partition", "offset"]).collect())
+    first = read()
     step(b1, 1)
-    again = sorted(tuple(r) for r in read_upserts(spark, str(tmp_path / "out"), ["topic", "partition", "offset"]).collect())
-    assert first == again
-    assert {(r[1], r[2]): r[5] for r in first} == {(0, 1): 2, (1, 2): 6, (1, 1): 9}
+    assert first == read() == {(0, 1): 2, (1, 2): 6, (1, 1): 9}
+
+
+def test_key_stats_follow_record_time(spark, tmp_path):
+    """A late record, a copy that lands after a restart, an emoji and an empty value."""
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    first = [(0, 1, 10, "a", "x y"), (0, 2, 7300, "a", "😀"), (1, 1, 5, "b", ""), (1, 2, 6, None, "n"), (1, 3, 6, "b", None)]
+    for rows in (first, [(0, 3, 20, "a", "late"), first[1], (1, 4, 90_000, "a", "end")]):
+        land(spark, src, rows)
+        run(jobs.start_key_stats(log_stream(spark, src, schema, 1), str(tmp_path / "ck"), str(tmp_path / "state"), out,
+                                 topic="inventory_purchases", updates=True))
+    assert dict(map(tuple, read_sum(spark, out, "characters").collect())) == {"a": 12, "b": 0}
+    assert dict(map(tuple, read_sum(spark, out, "record_count").collect())) == {"a": 4, "b": 1}
+    assert dict(map(tuple, read_text(spark, out, "value").collect())) == {"a": "x y late 😀 end", "b": ""}
+    log = read_changelog(spark, out, ["characters", "record_count"]).collect()
+    assert {(r.partition, r.offset): (r.total_characters, r.total_record_count) for r in log} == {
+        (0, 1): (3, 1), (0, 3): (7, 2), (0, 2): (9, 3), (1, 4): (12, 4), (1, 1): (0, 1)}
+
+
+def test_stream_joins_set_late_records_aside(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    schema = spark.createDataFrame([], SCHEMA).schema
+
+    def land_sides(rows):
+        data = [(t, 0, o, BASE + dt.timedelta(seconds=s), "k", v) for t, o, s, v in rows]
+        spark.createDataFrame(data, SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        run(jobs.start_stream_joins(log_stream(spark, src, schema, 1), str(tmp_path / "ck"), str(tmp_path / "state"), out, lateness_seconds=600,
+                                    left_topic="l", right_topic="r"))
+
+    land_sides([("l", 1, 0, "a"), ("r", 1, 100, "b"), ("l", 2, 1000, "c")])
+    land_sides([("r", 2, 750, "d"), ("r", 3, 399, "e"), ("l", 1, 0, "a")])  # 250 s late, 601 s late, and a copy
+    rows = spark.read.parquet(f"{out}/joined/*").select("out_topic", "value").collect()
+    joined = {(r.out_topic.split("-")[0], r.value) for r in rows}
+    assert len(rows) == len(joined) and joined == {
+        ("inner", "left=a, right=b"), ("left", "left=a, right=b"), ("outer", "left=a, right=b"), ("left", "left=a, right=null"), ("outer", "left=a, right=null"),
+        ("left", "left=c, right=null"), ("outer", "left=c, right=null"), ("inner", "left=c, right=d"), ("left", "left=c, right=d"), ("outer", "left=c, right=d"),
+        ("outer", "left=null, right=d")}  # by record time, d comes before c
+    # The copy's first record is forgotten by now, so the copy counts as late, too.
+    assert sorted((r.side, r.offset) for r in spark.read.parquet(f"{out}/late/*").collect()) == [("l", 1), ("r", 3)]
+
+
+def test_member_join_counts_records_that_are_too_late(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    schema = spark.createDataFrame([], SCHEMA.replace("key", "rowkey")).schema
+    # Made-up members for the test.
+    batches = [[("member_signups", 1, 700, "m1", "Ann,Lee"), ("member_contact", 1, 700, "m9", "x@example.org")],
+               [("member_contact", 2, 690, "m1", "ann@example.org")], [("member_contact", 3, 400, "m1", "old@example.org")]]
+    late = 0
+    for batch in batches:
+        rows = [(t, 0, o, BASE + dt.timedelta(days=d), k, v) for t, o, d, k, v in batch]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        query = jobs.start_member_email_list(log_stream(spark, src, schema, 1), str(tmp_path / "ck"), out, lateness="100 days")
+        run(query)
+        late += jobs.late_records(query)
+    assert [r.email for r in spark.read.parquet(out).collect()] == ["ann@example.org"]
+    assert late == 1
 
 
 def test_latest_by_key_stream_applies_deletes(spark, tmp_path):
