@@ -43,14 +43,34 @@ STAY, DOWN, UP, CHANGE = 0.8, 0.45, 0.05, 0.05
 MOST_BITS = 200
 
 
+#: Matches whose places are listed together: an array is copied with each entry that is appended to it.
+PLACES_AT_ONCE = 500
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _places(found: Column, gaps: Column) -> Column:
     """Matches with their start, from the texts between them."""
-    return F.aggregate(
-        F.arrays_zip(found.alias("match"), gaps.alias("gap")),
-        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, match: string>>)").alias("out")),
-        lambda a, x: F.struct((a["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
-                              F.when(x["match"].isNull(), a["out"]).otherwise(F.array_append(a["out"], F.struct((a["at"] + F.length(x["gap"])).alias("start"), x["match"].alias("match")))).alias("out")),
-        lambda a: a["out"])
+    none = "cast(array() as array<%s>)"
+    place = "struct<start: int, match: string>"
+
+    def add(a: Column, x: Column) -> Column:
+        start = a["at"] + F.length(x["gap"])
+        listed = F.when(x["match"].isNull(), a["out"]).otherwise(F.array_append(a["out"], F.struct(start.alias("start"), x["match"].alias("match"))))
+        return F.struct((start + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"), listed.alias("out"))
+
+    def add_part(a: Column, part: Column) -> Column:
+        listed = F.aggregate(part, F.struct(a["at"].alias("at"), F.expr(none % place).alias("out")), add)
+        return _let(listed, lambda p: F.struct(p["at"].alias("at"), F.array_append(a["out"], p["out"]).alias("out")))
+
+    def parts(steps: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(steps), F.lit(PLACES_AT_ONCE)), lambda i: F.slice(steps, i, PLACES_AT_ONCE))
+
+    steps = F.arrays_zip(found.alias("match"), gaps.alias("gap"))
+    return F.aggregate(_let(steps, parts), F.struct(F.lit(0).alias("at"), F.expr(none % f"array<{place}>").alias("out")), add_part, lambda a: F.flatten(a["out"]))
 
 
 def _tail(z: Column) -> Column:
@@ -75,7 +95,7 @@ def _evidence(token: Column) -> Column:
 
     def judge(f: Column) -> Column:
         size, n = F.length(f["alphabet"]).cast("double"), f["n"]
-        equal = F.aggregate(f["chars"], F.lit(0.0), lambda a, c: a + n - F.length(F.replace(token, c, F.lit(""))))
+        equal = F.aggregate(F.array_distinct(f["chars"]), F.lit(0.0), lambda a, c: a + F.pow(n - F.length(F.replace(token, c, F.lit(""))), F.lit(2)))
         free = size - 1
         chi = _tail((F.pow((size * equal / n - n) / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free)))
         pairs = f["upper"] * f["upper"] + f["lower"] * f["lower"] + f["digits"] * f["digits"] + f["signs"] * f["signs"]
@@ -92,7 +112,7 @@ def _evidence(token: Column) -> Column:
                 - other * math.log2(CHANGE))
         return F.when((chi > REJECT) & (runs > REJECT) & (serial > REJECT), F.least(bits, F.lit(MOST_BITS)))
 
-    return F.transform(F.array(facts), judge)[0]
+    return _let(facts, judge)
 
 
 def evidence_needed(histogram: list[tuple[int, int]], tokens: int, fdr: float) -> float:
