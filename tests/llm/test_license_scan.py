@@ -31,11 +31,11 @@ def mit(holder="THE AUTHORS", title="MIT License\n\nCopyright (c) 2020 Jane Doe\
 
 def test_whole_licences(make):
     rows = [(1, f"Some code. {mit()} More text."), (2, mit(holder="ACME", title="")), (3, mit(word="blend", title="")), (4, mit().replace("Permission", "Permission now")),
-            (5, "# Licensed under the Apache License, Version 2.0."), (6, "Licensed under CC BY-NC 4.0"), (7, mit(holder="X " * 21))]
+            (5, "# Licensed under the Apache License, Version 2.0."), (6, "Licensed under CC BY-NC 4.0"), (7, mit(holder="X AND BE " * 70)), (8, f"{mit()} {mit()}")]
     got = {r.doc_id: r for r in scan_licenses(make(rows)).collect()}
-    assert [got[i].labels for i in range(1, 8)] == [["mit"], ["mit"], [], ["mit"], ["apache"], ["cc-by-nc"], ["mit"]]
+    assert [got[i].labels for i in range(1, 9)] == [["mit"], ["mit"], [], ["mit"], ["apache"], ["cc-by-nc"], ["mit"], ["mit"]]
     assert (got[1].matches[0].first, got[1].matches[0].last) == (2, got[1].n_words - 2)
-    assert [len(got[i].matches) for i in range(1, 8)] == [1, 1, 0, 0, 1, 1, 0]
+    assert [len(got[i].matches) for i in range(1, 9)] == [1, 1, 0, 0, 1, 1, 1, 2]
     assert 0 == got[3].score < got[4].score < got[5].score < got[1].score < 1
 
 
@@ -97,8 +97,11 @@ def test_template_regions():
     ends = {t: automaton.match(words_of(t), 0) for t in ("a d", "a b c d", "a b x c d", "a b x y c d z", "a b x y z c d", "a b d", "d", "a d z z")}
     assert ends == {"a d": 2, "a b c d": 4, "a b x c d": 5, "a b x y c d z": 7, "a b x y z c d": -1, "a b d": -1, "d": -1, "a d z z": 3}
     assert runs == [[b"a"], [b"d"]]
-    with pytest.raises(ValueError):
-        compile_template("<<beginOptional>>a")
+    automaton, runs = compile_template("a <<var;name=x>> b c <<var;name=y;words=1>>")
+    assert {t: automaton.match(words_of(t), 0) for t in ("a b c", "a x b b c z z", "a b c b c", "a b x")} == {"a b c": 3, "a x b b c z z": 6, "a b c b c": 4, "a b x": -1}
+    for wrong in ("<<beginOptional>>a", "a <<var;name=x>>", "a <<var;name=x>> <<var;name=y;words=1>> b"):
+        with pytest.raises(ValueError):
+            compile_template(wrong)
 
 
 def test_empty_table_and_clashing_columns(make):
