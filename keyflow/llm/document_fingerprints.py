@@ -100,8 +100,8 @@ def fingerprint_report(docs: DataFrame, radius: int = 3, every: int = 50) -> Dat
     number ``n_near`` of documents within ``radius`` bits, itself included.
     Equal rows give one row.
     """
-    keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
-    both = with_half_of_next(docs).select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+    keys = ["doc_id", "next_id", "text_hash", "n_chars", "edited_sha256"]
+    both = with_half_of_next(docs).select("doc_id", "next_id", F.xxhash64("text").alias("text_hash"), F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                                           F.explode(F.array(F.struct(F.lit(False).alias("changed"), "text"), F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text")))).alias("t"))
     marked = simhash(both.select(*keys, "t.changed", "t.text"), [*keys, "changed"])
     pick = lambda changed: F.max(F.when(F.col("changed") == changed, F.col("fingerprint")))

@@ -45,3 +45,12 @@ def test_odd_rows(make):
     got = sorted(map(tuple, with_half_of_next(make([(None, "abcd"), (2, "efgh"), (2, "efgz"), (1, "ijkl")])).collect()), key=str)
     assert got == [(NO_ID, None, "abcd", "ab"), (1, 2, "ijkl", "ijef"), (2, 1, "efgh", "efij"), (2, 1, "efgz", "efij")]
     assert sorted(str(r.doc_id) for r in fingerprint_report(make([(1, "a b"), (1, "a b"), (None, "a b")])).collect()) == ["1", "None"]
+
+
+def test_rows_that_share_an_id_keep_their_own_fingerprints(make):
+    """Texts of equal length that differ in their second half only, which the edited text replaces."""
+    texts = ["same first half " * 5 + tail * 20 for tail in ("abc ", "xyz ")]
+    alone = {t: fingerprint_report(make([(7, t)])).first().fingerprint for t in texts}
+    shared = fingerprint_report(make([(i, t) for i in (1, None) for t in texts])).collect()
+    for i in (1, None):
+        assert sorted(r.fingerprint for r in shared if r.doc_id == i) == sorted(alone.values())
