@@ -8,6 +8,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from keyflow.llm.edit_lsh import PassageIndex, term_hashes
 
@@ -32,6 +33,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
     """
     parts = 1 + benchmark.count() // ITEMS_AT_ONCE
     kinds = {name: table.schema[column].dataType.simpleString() for name, table, column in (("doc_id", docs, doc_id), ("item_id", benchmark, item_id))}
+    id_type = to_arrow_type(benchmark.schema[item_id].dataType)
     schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, edits int, similarity double, first_word long, last_word long"
 
     def one_pass(part: int) -> DataFrame:
@@ -44,7 +46,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
                 found = index.search(*term_hashes(batch.column(1)))
                 rows, which, edits, first, last = zip(*found) if found else [()] * 5
                 yield pa.record_batch({
-                    "doc_id": batch.column(0).take(pa.array(rows, pa.int64())), "item_id": pa.array([ids[i] for i in which], pa.from_numpy_dtype("int64") if kinds["item_id"] == "bigint" else None),
+                    "doc_id": batch.column(0).take(pa.array(rows, pa.int64())), "item_id": pa.array([ids[i] for i in which], id_type),
                     "edits": pa.array(edits, pa.int32()), "similarity": pa.array([1 - e / len(index.items[i]) for e, i in zip(edits, which)], pa.float64()),
                     "first_word": pa.array(first, pa.int64()), "last_word": pa.array(last, pa.int64())})
 

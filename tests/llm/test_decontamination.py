@@ -51,3 +51,11 @@ def test_empty_tables_and_repeated_rows(spark, make):
     assert find_passages(make([(1, "x a b c d")]), benchmark.where("false")).count() == 0
     got = find_passages(make([(1, "x A b c d e f g h")] * 2 + [(None, "a b c d e f g h")]), benchmark).collect()
     assert sorted((str(r.doc_id), r.first_word, r.last_word) for r in got) == [("1", 1, 9), ("1", 1, 9), ("None", 0, 8)]
+
+
+def test_items_may_have_ids_of_any_type(spark, make):
+    words = " ".join(f"w{i}" for i in range(20))
+    for kind in ("int", "string", "long"):
+        items = spark.createDataFrame([(7, words)], "item_id int, text string").selectExpr(f"cast(item_id as {kind}) as item_id", "text")
+        found = find_passages(make([(1, f"see {words} there")]), items)
+        assert dict(found.dtypes)["item_id"] == items.dtypes[0][1] and [str(r.item_id) for r in found.collect()] == ["7"]
