@@ -9,6 +9,7 @@ their common order, in chunks, and never in one task per partition.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -298,6 +299,39 @@ def topic_partition_stats(spark: SparkSession, tables: str) -> DataFrame:
                  F.max("ts").alias("last_ts")))
 
 
+def start_offset_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """From which offset a job must read to miss no record of an hour or later.
+
+    ``records`` are those it then reads, and ``older`` those of them from before
+    the hour.  Hours are reduced to one row first; only their start offsets are
+    searched among the records.
+    """
+    place = ["log", "topic", "partition"]
+    logs = [distinct_records(read_table(spark, tables, t).select(F.lit(t).alias("log"), *RECORD_ID, "ts")) for t in LOG_TABLES]
+    recs = reduce(DataFrame.unionByName, logs)
+    hours = recs.groupBy(*place, window_start("ts", 3600).alias("hour_start")).agg(F.min("offset").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    onwards = Window.partitionBy(*place).orderBy(F.desc("hour_start"))
+    hours = hours.select(*place, "hour_start", F.min("_first").over(onwards).alias("offset"), F.sum("_n").over(onwards).alias("_later"),
+                         F.sum("_n").over(Window.partitionBy(*place)).alias("_all"))
+    records = F.col("_all") - F.col("rank")
+    return hours.join(ranks(recs, hours, place, "offset", _offset_chunk), [*place, "offset"]).select(
+        *place, "hour_start", F.col("offset").alias("start_offset"), records.alias("records"), (records - F.col("_later")).alias("older"))
+
+
+START_OFFSET_BY_HOUR_SQL = """
+WITH r AS (SELECT DISTINCT 'purchase_log' AS log, topic, "partition", "offset", ts FROM purchase_log
+           UNION ALL SELECT DISTINCT 'text_log', topic, "partition", "offset", ts FROM text_log
+           UNION ALL SELECT DISTINCT 'signup_log', topic, "partition", "offset", ts FROM signup_log
+           UNION ALL SELECT DISTINCT 'delimited_log', topic, "partition", "offset", ts FROM delimited_log
+           UNION ALL SELECT DISTINCT 'avro_log', topic, "partition", "offset", ts FROM avro_log),
+h AS (SELECT log, topic, "partition", epoch_us(ts) // 3600000000 AS hour, min("offset") AS lo FROM r GROUP BY ALL),
+s AS (SELECT *, min(lo) OVER (PARTITION BY log, topic, "partition" ORDER BY hour DESC) AS start_offset FROM h)
+SELECT s.log, s.topic, s."partition", make_timestamptz(hour * 3600000000) AS hour_start, start_offset, count(*) AS records,
+       count(*) FILTER (epoch_us(ts) < hour * 3600000000) AS older
+FROM s JOIN r ON r.log = s.log AND r.topic = s.topic AND r."partition" = s."partition" AND r."offset" >= start_offset GROUP BY ALL
+"""
+
+
 def hot_keys(spark: SparkSession, tables: str, top: int = 10) -> DataFrame:
     """The ``top`` keys by record count per topic, with their share of the topic.
 
@@ -307,10 +341,10 @@ def hot_keys(spark: SparkSession, tables: str, top: int = 10) -> DataFrame:
     """
     counts = (_all_logs(spark, tables, key_column=True).filter(F.col("key").isNotNull())
               .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records")))
-    by_topic = Window.partitionBy("topic")
-    ranked = (counts.withColumn("share", F.col("records") / F.sum("records").over(by_topic))
-              .withColumn("rank", F.row_number().over(by_topic.orderBy(F.desc("records"), "key"))))
-    return ranked.filter(F.col("rank") <= top).select("topic", "rank", "key", "records", "share")
+    totals = counts.groupBy("topic").agg(F.sum("records").alias("_total"))
+    order = Window.partitionBy("topic").orderBy(F.desc("records"), "key")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)  # each task keeps its own top keys only
+    return ranked.join(totals, "topic").select("topic", "rank", "key", "records", (F.col("records") / F.col("_total")).alias("share"))
 
 
 _LOGS_SQL = """

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.text import trim_control
+from keyflow.operators.running import running_aggregate
+from keyflow.streaming.io import UpsertSink
 
 
 def split_key_value(line: Column, sep: str = ":") -> tuple[Column, Column, Column]:
@@ -38,34 +40,39 @@ def strip_carriage_return(line: Column) -> Column:
     return F.regexp_replace(line, "\r\\z", "")
 
 
-def read_file_lines(spark: SparkSession, folder: str, streaming: bool = False,
-                    path_glob: str = "*.txt") -> DataFrame:
-    """Lines of text files in ``folder``: file, line_no (1-based), line.
+def lines_by_range(reader, folder: str, path_glob: str) -> DataFrame:
+    """Lines with their file and the byte range they were read in; Spark splits large files into ranges."""
+    lines = reader.format("text").option("lineSep", "\n").option("pathGlobFilter", path_glob).load(folder)
+    return lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_range"), F.col("value").alias("line"))
 
-    Each file is read whole and split on newlines, which keeps line numbers
-    (the line reader does not); a final newline does not start a new line.
-    New files are picked up when ``streaming`` is set.
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file``, ``line_no`` (1-based) and ``line``.
+
+    Lines are counted per range and the counts added up along the file, so that
+    many tasks share a large file.  A line belongs to the range it starts in.
     """
-    reader = spark.readStream if streaming else spark.read
-    df = (reader.format("text").option("wholetext", "true")
-          .option("pathGlobFilter", path_glob).load(folder)
-          .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("_text")))
-    body = F.regexp_replace("_text", "\n\\z", "")
-    lines = df.select("file", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
-    return lines.select("file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    placed = lines.withColumn("_row", F.monotonically_increasing_id())
+    numbered = running_aggregate(placed, ["file"], ["_range", "_row"], "_range", {"line_no": ("sum", F.lit(1).cast("long"))})
+    return numbered.select("file", "line_no", "line")
+
 
+def read_file_lines(spark: SparkSession, folder: str, path_glob: str = "*.txt") -> DataFrame:
+    """The numbered lines of the text files in ``folder``; a final newline does not start a new line."""
+    return number_lines(lines_by_range(spark.read, folder, path_glob))
 
-def start_file_line_source(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                           topic: str = "connect-test") -> StreamingQuery:
+
+def start_file_line_source(spark: SparkSession, folder: str, out: str, checkpoint: str, topic: str = "connect-test",
+                           path_glob: str = "*.txt") -> StreamingQuery:
     """Stream new files' lines into a topic folder as keyless records.
 
     The checkpoint records which files were sent, so a restart does not
-    re-send lines.
+    re-send lines; a batch that is run again replaces its own output.
     """
-    lines = read_file_lines(spark, folder, streaming=True)
-    recs = lines.select(F.lit(topic).alias("topic"), "file", "line_no",
-                        F.lit(None).cast("string").alias("key"),
-                        strip_carriage_return(F.col("line")).alias("value"))
-    return (recs.writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint).partitionBy("topic")
-            .trigger(availableNow=True).start())
+    def send(batch: DataFrame, batch_id: int) -> None:
+        rows = number_lines(batch).select(F.lit(topic).alias("topic"), "file", "line_no", F.lit(None).cast("string").alias("key"),
+                                          strip_carriage_return(F.col("line")).alias("value"))
+        UpsertSink(out)(rows, batch_id)
+
+    lines = lines_by_range(spark.readStream, folder, path_glob)
+    return lines.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -17,6 +17,9 @@ state tables; see ``keyflow.streaming.state`` and ``keyflow.streaming.chunks``.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +39,7 @@ from keyflow.sinks.topics import DEFAULT_PARTITIONS, key_partition
 from keyflow.sources.logs import ARRIVAL_ORDER, RECORD_ID
 from keyflow.streaming.chunks import KeyedChunksStep
 from keyflow.streaming.io import DELETED, start_append_files, start_upserts
+from keyflow.streaming.rollout import WaitingFramesStep
 from keyflow.streaming.state import VersionedTables
 
 
@@ -403,6 +407,12 @@ def start_key_stats(records: DataFrame, checkpoint: str, state_dir: str, out: st
     return _start_batches(records, step, checkpoint, available_now)
 
 
+def start_schema_rollout(records: DataFrame, registry: Callable[[DataFrame], Registry], checkpoint: str, state_dir: str, out: str,
+                         patience: dt.timedelta, available_now: bool = True) -> StreamingQuery:
+    """Decode framed records of all topics; frames ahead of their schema wait, see ``rollout.WaitingFramesStep``."""
+    return _start_batches(records, WaitingFramesStep(state_dir, out, registry, patience), checkpoint, available_now)
+
+
 # ------------------------------------------------------ continuous SQL
 
 def start_continuous_select(records: DataFrame, checkpoint: str, out: str, view: str = "vacations",

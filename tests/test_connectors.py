@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyflow.plans import connectors
 from keyflow.sinks.files import start_line_stream
 from keyflow.sinks.topics import read_topic, with_landing, write_topic
-from keyflow.sources.lines import split_key_value, start_file_line_source
+from keyflow.sources.lines import lines_by_range, read_file_lines, split_key_value, start_file_line_source
 from keyflow.sources.logs import read_table
 from keyflow.streaming.state import VersionedTables
 
@@ -30,6 +30,21 @@ def test_file_lines_stream_resumes_without_resending(spark, tmp_path):
     assert all(r["key"] is None and r["topic"] == "connect-test" for r in rows)
 
 
+def test_lines_keep_their_numbers_across_byte_ranges(spark, tmp_path):
+    lines = [f"line {i} " + "x" * (i * 37 % 200) for i in range(3000)]
+    lines[1500] = "long " * 5000  # crosses several ranges
+    (tmp_path / "big.txt").write_text("\n".join(lines) + "\n")
+    (tmp_path / "empty.txt").write_text("")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert lines_by_range(spark.read, str(tmp_path), "*.txt").select("_range").distinct().count() > 10
+        rows = sorted((r.line_no, r.line) for r in read_file_lines(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert rows == list(enumerate(lines, 1))
+
+
 def test_daily_polls_pull_each_row_once(spark, sf001, tmp_path):
     source = read_table(spark, sf001, "source_purchases")
     state, out = str(tmp_path / "state"), str(tmp_path / "topic")

@@ -60,6 +60,7 @@ CASES = [
     (delimited.malformed_records, delimited.VACATION_MALFORMED_SQL),
     (monitoring.topic_partition_stats, monitoring.TOPIC_PARTITION_STATS_SQL),
     (monitoring.hot_keys, monitoring.HOT_KEYS_SQL),
+    (monitoring.start_offset_by_hour, monitoring.START_OFFSET_BY_HOUR_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ from keyflow.plans.text_topics import STATELESS_TOPIC
 from keyflow.streaming import jobs
 from keyflow.streaming.chunks import KeyedChunksStep, read_changelog, read_sum, read_text
 from keyflow.streaming.io import log_stream, read_upserts
+from keyflow.streaming.rollout import WaitingFramesStep
 
 SCHEMA = "topic string, partition int, offset long, ts timestamp, key string, value string"
 BASE = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -229,3 +230,28 @@ def test_damaged_frames_do_not_end_the_stream(spark, tmp_path):
         run(jobs.start_person_ingest(log_stream(spark, src, rows.schema, 1), registry, ck, out))
     got = spark.read.parquet(out).select("offset", "status", "id", "email").collect()
     assert sorted(map(tuple, got)) == [(0, "ok", 7, "ema"), (1, "bad_magic", None, None), (2, "unknown_schema", None, None), (3, "bad_body", None, None)]
+
+
+def test_frames_wait_for_their_schema(spark, tmp_path):
+    first = parse_record_schema('{"type": "record", "name": "P", "fields": [{"name": "id", "type": "int"}]}')
+    second = parse_record_schema('{"type": "record", "name": "P", "fields": [{"name": "id", "type": "int"}, {"name": "note", "type": "string", "default": ""}]}')
+    old, new = encode_body(first, {"id": F.lit(1)}), encode_body(second, {"id": F.lit(2), "note": F.lit("hi")})
+    frames = [frame(1, old), frame(2, new), frame(9, old), frame(1, new), F.lit(b"\x01"), F.lit(None).cast("binary")]
+    known = {1: ("t-value", 1, first)}
+    step = WaitingFramesStep(str(tmp_path / "state"), str(tmp_path / "out"), lambda batch: Registry(dict(known)), dt.timedelta(days=3))
+
+    def batch(day, values):
+        return spark.range(1).select(F.posexplode(F.array(*values)).alias("offset", "value")).select(
+            F.lit("t").alias("topic"), F.lit(0).alias("partition"), (F.col("offset") + 10 * day).cast("long").alias("offset"),
+            F.lit(BASE + dt.timedelta(days=day)).alias("ts"), "value")
+
+    read = lambda name, column: {r.offset: r[column] for r in read_upserts(spark, str(tmp_path / "out" / name), ["topic", "partition", "offset"]).collect()}
+    step(batch(0, frames), 0)
+    assert read("decoded", "record_json") == {0: '{"id":1}'} and read("rejects", "reason") == {3: "bad_body", 4: "bad_magic"}
+    known[2] = ("t-value", 2, second)
+    for _ in range(2):  # the second time as after a crash
+        step(batch(0, frames[:2]), 1)
+    assert read("decoded", "record_json") == {0: '{"id":1}', 1: '{"id":2,"note":"hi"}'}
+    step(batch(4, frames[:1]), 2)
+    assert read("rejects", "reason") == {2: "unknown_schema", 3: "bad_body", 4: "bad_magic"}
+    assert read("decoded", "offset").keys() == {0, 1, 40}
