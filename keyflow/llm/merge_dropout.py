@@ -17,7 +17,7 @@ import heapq
 import numpy as np
 import sentencepiece
 
-from keyflow.llm.texts import mix
+from keyflow.llm.texts import mix, mix_one
 
 SPACE = "▁"
 NONE = np.iinfo(np.int64).max
@@ -48,6 +48,7 @@ class Pieces:
                 if name[:cut] in plain and name[cut:] in plain:
                     pairs[plain[name[:cut]] * self.size + plain[name[cut:]]] = rank
         self.by_rank = np.array([plain[name] for name in order], np.int32)
+        self.pairs = pairs
         self.levels = _table(np.array(list(pairs), np.int64), np.array(list(pairs.values()), np.int64))
         text = [bytes([self.byte.tolist().index(i)]) if model.is_byte(i) else name.replace(SPACE, " ").encode() if name in plain and plain[name] == i else b"" for i, name in enumerate(names)]
         self.lengths = np.array([len(t) for t in text], np.int64)
@@ -107,27 +108,36 @@ class Encoder:
             rank[made[mix(keys[made] ^ rank[made].view(np.uint64) * _SPREAD, self.seed) < self.below]] = NONE
         return rank
 
-    def _long_run(self, symbols: np.ndarray, keys: np.ndarray) -> None:
+    def _candidate(self, left: int, right: int, key: int) -> int:
+        """``_candidates`` for a single pair."""
+        rank = self.pieces.pairs.get(left * self.pieces.size + right, NONE) if left >= 0 and right >= 0 else NONE
+        if rank != NONE and self.below and mix_one(key ^ rank * int(_SPREAD) & (1 << 64) - 1, self.seed) < self.below:
+            return NONE
+        return rank
+
+    def _long_run(self, run: np.ndarray, run_keys: np.ndarray) -> None:
         """Merge one run in place by an agenda; a symbol that is merged away becomes -2."""
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        rank = self._candidates(symbols[:-1], symbols[1:], keys[:-1])
-        agenda = [(int(r), i, int(symbols[i]), int(symbols[i + 1])) for i, r in enumerate(rank) if r != NONE]
+        after = list(range(1, len(run) + 1))
+        before = list(range(-1, len(run) - 1))
+        rank = self._candidates(run[:-1], run[1:], run_keys[:-1])
+        symbols, keys, by_rank = run.tolist(), run_keys.tolist(), self.pieces.by_rank
+        agenda = [(r, i, symbols[i], symbols[i + 1]) for i, r in enumerate(rank.tolist()) if r != NONE]
         heapq.heapify(agenda)
         while agenda:
             best, i, left, right = heapq.heappop(agenda)
             j = after[i]
             if j >= len(symbols) or symbols[i] != left or symbols[j] != right:
                 continue
-            symbols[i], symbols[j], after[i] = self.pieces.by_rank[best], -2, after[j]
+            symbols[i], symbols[j], after[i] = int(by_rank[best]), -2, after[j]
             if after[j] < len(symbols):
                 before[after[j]] = i
             for a in (before[i], i):
                 if a >= 0 and after[a] < len(symbols):
                     b = after[a]
-                    r = int(self._candidates(symbols[a : a + 1], symbols[b : b + 1], keys[a : a + 1])[0])
+                    r = self._candidate(symbols[a], symbols[b], keys[a])
                     if r != NONE:
-                        heapq.heappush(agenda, (r, a, int(symbols[a]), int(symbols[b])))
+                        heapq.heappush(agenda, (r, a, symbols[a], symbols[b]))
+        run[:] = symbols
 
     def encode(self, texts: list[str], text_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and where each text begins among them (and the end)."""

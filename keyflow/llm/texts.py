@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
+_LOW_64 = (1 << 64) - 1
 
 #: Bytes that separate words: the ASCII white space.
 SPACES = b" \t\n\x0b\x0c\r"
@@ -43,6 +44,14 @@ def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def mix_one(value: int, salt: int = 0) -> int:
+    """``mix`` for a single value."""
+    x = value + salt * _BYTE_BASE & _LOW_64
+    x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 & _LOW_64
+    x = (x ^ x >> 27) * 0x94D049BB133111EB & _LOW_64
+    return x ^ x >> 31
+
+
 @lru_cache(maxsize=8)
 def _powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The first 2**bits powers of an odd base modulo 2**64, and their inverses."""
