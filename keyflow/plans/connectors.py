@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.session import scratch_path
-from keyflow.sinks.topics import read_topic, with_landing, write_topic
-from keyflow.sources.jdbc import poll_time_of, pull_once, read_cursor, read_increment, store_cursor
+from keyflow.sinks.topics import DEFAULT_PARTITIONS, key_partition, read_topic, with_landing, write_topic
+from keyflow.sources.database import poll_time_of
 from keyflow.sources.logs import read_table
 from keyflow.sources.rest import explode_records, parse_requests
+from keyflow.streaming.io import start_append_files
 
 JDBC_TOPIC = "postgres-purchases"
 FIRST_POLL = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -24,7 +26,7 @@ def jdbc_incremental_pull(spark: SparkSession, tables: str) -> DataFrame:
 
     ``source_purchases`` stands for the database table.  Each row is pulled
     once, by the first midnight poll at or after its update (one pass over
-    the table; ``run_poll`` is the stateful, one-poll-at-a-time form).
+    the table; ``start_database_pull`` polls a live one).
     """
     src = read_table(spark, tables, "source_purchases")
     poll = poll_time_of(F.col("update_ts"), FIRST_POLL, LAST_POLL)
@@ -32,28 +34,11 @@ def jdbc_incremental_pull(spark: SparkSession, tables: str) -> DataFrame:
             .select(F.lit(JDBC_TOPIC).alias("topic"), *PURCHASE_COLUMNS, "poll_ts"))
 
 
-def run_poll(source: DataFrame, state_dir: str, poll_time: dt.datetime, out: str,
-             topic: str = JDBC_TOPIC) -> int:
-    """One poll of an already loaded source: pull, publish, then store the cursor.
-
-    The cursor is stored only after the rows are written, so a crash between
-    the two re-pulls (at least once) rather than loses rows.
-    """
-    rows = pull_once(source, "update_ts", read_cursor(state_dir), poll_time)
-    rows = rows.select(F.lit(topic).alias("topic"), *PURCHASE_COLUMNS, "poll_ts")
-    pulled = Observation("pulled_rows")
-    rows = rows.observe(pulled, F.count(F.lit(1)).alias("rows"))
-    write_topic(with_landing(rows.withColumn("key", F.col("purchase_id").cast("string")), topic,
-                             spread=F.col("purchase_id")), out)
-    store_cursor(state_dir, poll_time)
-    return int(pulled.get["rows"])
-
-
-def run_jdbc_poll(spark: SparkSession, url: str, table: str, state_dir: str,
-                  poll_time: dt.datetime, out: str, properties: dict | None = None) -> int:
-    """One poll against a live database over JDBC, continuing from the stored cursor."""
-    rows = read_increment(spark, url, table, "update_ts", read_cursor(state_dir), poll_time, properties)
-    return run_poll(rows, state_dir, poll_time, out)
+def start_database_pull(rows: DataFrame, checkpoint: str, out: str, topic: str = JDBC_TOPIC,
+                        key: str = "purchase_id", available_now: bool = True) -> StreamingQuery:
+    """Publish the rows of a polled table (see ``database_stream``) to a topic, each update once."""
+    landed = rows.withColumns({"topic": F.lit(topic), "partition": key_partition(F.col(key), DEFAULT_PARTITIONS)})
+    return start_append_files(landed, checkpoint, out, available_now, ["topic", "partition"])
 
 
 def rest_produce_ingest(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Connector paths: watched text folders, the stateful poll loop, file sinks."""
+"""Connector paths: watched text folders, polled tables, file sinks."""
 
 import datetime as dt
 import os
 
+import duckdb
 from pyspark.sql import functions as F
 
 from keyflow.plans import connectors
 from keyflow.sinks.files import start_line_stream
 from keyflow.sinks.topics import read_topic, with_landing, write_topic
+from keyflow.sources.database import DatabaseTable, TableReader, database_stream
 from keyflow.sources.lines import lines_by_range, read_file_lines, split_key_value, start_file_line_source
 from keyflow.sources.logs import read_table
 from keyflow.streaming.state import VersionedTables
@@ -45,17 +47,27 @@ def test_lines_keep_their_numbers_across_byte_ranges(spark, tmp_path):
     assert rows == list(enumerate(lines, 1))
 
 
-def test_daily_polls_pull_each_row_once(spark, sf001, tmp_path):
-    source = read_table(spark, sf001, "source_purchases")
-    state, out = str(tmp_path / "state"), str(tmp_path / "topic")
-    day = connectors.FIRST_POLL
-    while day <= connectors.LAST_POLL:
-        connectors.run_poll(source, state, day, out)
-        day += dt.timedelta(days=1)
-    polled = spark.read.parquet(out).select("purchase_id", "poll_ts")
-    closed = connectors.jdbc_incremental_pull(spark, sf001).select("purchase_id", "poll_ts")
-    assert polled.count() == closed.count()
-    assert polled.exceptAll(closed).count() == 0
+def test_polls_of_a_table_go_on_from_the_checkpoint(spark, sf001, tmp_path):
+    """DuckDB reads the given file as the database table, inside the tasks."""
+    def connect():
+        connection = duckdb.connect()
+        connection.execute("SET TimeZone = 'UTC'")
+        return connection
+
+    table = DatabaseTable(connect, f"read_parquet('{sf001}/source_purchases.parquet')",
+                          "purchase_id long, product string, quantity int, created_ts timestamp, update_ts timestamp", "update_ts")
+    out = str(tmp_path / "topic")
+    polls = [dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in (2, 9, 9, 30)]
+    for poll in polls:  # each is a new query, as after a restart
+        rows = database_stream(spark, table, now=lambda poll=poll: poll, slices=5)
+        connectors.start_database_pull(rows, str(tmp_path / "checkpoint"), out).awaitTermination()
+    pulled = spark.read.parquet(out)
+    first = F.when(F.col("update_ts") <= F.lit(polls[0]), F.lit(polls[0])).when(F.col("update_ts") <= F.lit(polls[1]), F.lit(polls[1])).otherwise(F.lit(polls[3]))
+    expected = read_table(spark, sf001, "source_purchases").filter(F.col("update_ts") <= F.lit(polls[3])).withColumn("poll_ts", first)
+    assert pulled.count() == expected.count() > 0
+    assert pulled.select(expected.columns).exceptAll(expected).count() == 0
+    slices = TableReader(table, ["purchase_id"], lambda: polls[3], 5)
+    assert len(slices.partitions(slices.initialOffset(), slices.latestOffset())) == 5
 
 
 def test_value_file_sink_appends_new_records(spark, tmp_path):
