@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 
 import pandas as pd
 import pyarrow as pa
@@ -153,6 +154,22 @@ def test_key_stats_and_stateless_examples(spark, tmp_path):
         "AKEY:AVALUE", "AKEY:avalue", "AKEY:AVALUE", "AKEY:avalue", "bkey:bvalue"]
 
 
+def test_folds_by_chunk_match_one_fold_per_key(spark, sf001):
+    log = {source: pd.read_parquet(os.path.join(sf001, f"{source}.parquet")).drop_duplicates(["topic", "partition", "offset"]).dropna(subset=["key"])
+           .sort_values(["ts", "partition", "offset"]) for source in ("purchase_log", "text_log")}
+    expected = {}
+    purchases = log["purchase_log"][log["purchase_log"].topic == "inventory_purchases"]
+    for key, value in zip(purchases.key, purchases.value):
+        n, stock = expected.get(("purchase_log", key), (0, 0))
+        quantity = int(value) if value and re.fullmatch("[+-]?[0-9]+", value) and -2**31 <= int(value) < 2**31 else 0
+        expected["purchase_log", key] = n + 1, max(stock + quantity, 0)
+    texts = log["text_log"][log["text_log"].topic == "aggregations-input-topic"].dropna(subset=["value"])
+    for key, values in texts.groupby("key", sort=False).value:
+        expected["text_log", key] = len(values), " ".join(values)
+    got = {(r["source"], r["key"]): (r["records"], r["result"]) for r in text_topics.ordered_fold(spark, sf001).collect()}
+    assert got == {k: (n, str(result)) for k, (n, result) in expected.items()}
+
+
 def test_window_example(spark, tmp_path):
     write_log(tmp_path, "text_log", "windowing-input-topic",
               [("a", "a", 0), ("b", "hello", 1), ("c", "hello", 2), ("c", "world", 9), ("c", "hello", 10),
