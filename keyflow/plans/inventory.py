@@ -33,9 +33,9 @@ def purchases(spark: SparkSession, tables: str, topic: str = PURCHASE_TOPIC,
     return distinct_records(recs) if distinct else recs
 
 
-def inventory_totals(spark: SparkSession, tables: str) -> DataFrame:
+def inventory_totals(spark: SparkSession, tables: str, topic: str = PURCHASE_TOPIC) -> DataFrame:
     """Total quantity per product; unparsable quantities count as zero."""
-    return (purchases(spark, tables)
+    return (purchases(spark, tables, topic)
             .groupBy(F.col("key").alias("product"))
             .agg(F.sum("quantity").cast("long").alias("total_quantity")))
 

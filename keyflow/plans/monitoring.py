@@ -77,7 +77,8 @@ def scan_from_offset(spark: SparkSession, tables: str, reset: str = "earliest")
 OFFSET_CHUNK = 1 << 24
 
 
-def _offset_chunk(offset: str) -> Column:
+def offset_chunk(offset: str) -> Column:
+    """A range of offsets, the same for every partition."""
     return F.floor(F.col(offset) / F.lit(OFFSET_CHUNK)).cast("long")
 
 
@@ -86,7 +87,7 @@ def unread_records(records: DataFrame, starts: DataFrame) -> DataFrame:
     place = ["topic", "partition"]
     marks = starts.select(*place, F.col("start").alias("offset")).filter(F.col("offset").isNotNull())
     total = records.groupBy(*place).agg(F.count(F.lit(1)).alias("_total"))
-    return (ranks(records, marks, place, "offset", _offset_chunk).join(total, place, "left")
+    return (ranks(records, marks, place, "offset", offset_chunk).join(total, place, "left")
             .select(*place, F.col("offset").alias("start"), (F.coalesce("_total", F.lit(0)) - F.col("rank")).alias("unread")))
 
 
@@ -142,7 +143,7 @@ def consumer_lag_history(spark: SparkSession, tables: str) -> DataFrame:
     recs = range_buckets(_purchase_records(spark, tables, ["ts"]), place, "offset")
     seen = running_aggregate(recs, place, ["offset"], "_chunk", {"seen_ts": ("max", F.col("ts"))})
     there = ranks(seen, commits.withColumnRenamed("commit_ts", "seen_ts"), place, "seen_ts", lambda ts: time_bucket(ts, 3600), inclusive=True)
-    read = ranks(seen, commits.withColumnRenamed("committed_offset", "offset"), place, "offset", _offset_chunk)
+    read = ranks(seen, commits.withColumnRenamed("committed_offset", "offset"), place, "offset", offset_chunk)
     lags = (commits.join(there.select(*place, F.col("seen_ts").alias("commit_ts"), F.col("rank").alias("_there")), [*place, "commit_ts"])
             .join(read.select(*place, F.col("offset").alias("committed_offset"), F.col("rank").alias("_read")), [*place, "committed_offset"]))
     return (lags.groupBy("group_id", "topic", window_start("commit_ts", 3600).alias("hour_start"))
@@ -314,7 +315,7 @@ def start_offset_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     hours = hours.select(*place, "hour_start", F.min("_first").over(onwards).alias("offset"), F.sum("_n").over(onwards).alias("_later"),
                          F.sum("_n").over(Window.partitionBy(*place)).alias("_all"))
     records = F.col("_all") - F.col("rank")
-    return hours.join(ranks(recs, hours, place, "offset", _offset_chunk), [*place, "offset"]).select(
+    return hours.join(ranks(recs, hours, place, "offset", offset_chunk), [*place, "offset"]).select(
         *place, "hour_start", F.col("offset").alias("start_offset"), records.alias("records"), (records - F.col("_later")).alias("older"))
 
 

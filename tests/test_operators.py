@@ -6,7 +6,8 @@ import random
 from pyspark.sql import functions as F
 
 from keyflow.operators.aggregates import latest_by_key, ordered_concat
-from keyflow.operators.fold import ordered_fold
+from keyflow.operators.fold import chunked_fold, ordered_fold
+from keyflow.operators.history import state_periods, with_last_event
 from keyflow.operators.joins import eager_join_parts, interval_join
 from keyflow.operators.running import quantile_buckets, range_buckets, running_aggregate, time_bucket
 from keyflow.operators.transforms import branch_first_match, flat_map_records, merge_streams
@@ -143,6 +144,55 @@ def test_ordered_fold_matches_loop(spark):
         assert got[k] == (n, stock)
 
 
+def test_chunked_fold_shares_a_hot_key(spark):
+    rnd = random.Random(6)
+    rows = [("p" if rnd.random() < 0.9 else "q", str(rnd.randint(-9, 9)), rnd.randint(0, 9999)) for _ in range(500)]
+    df = range_buckets(records(spark, rows), ["key"], F.unix_micros("ts"), target_rows=40)
+    assert df.filter("key = 'p'").select("_chunk").distinct().count() > 8
+    join = lambda a, b: a + " " + b
+    out = chunked_fold(df, ["key"], ["ts", "partition", "offset"], "_chunk", "value", join, join, "string")
+    got = {r["key"]: (r["records"], r["result"]) for r in out.collect()}
+    for k in "pq":
+        values = [v for _, _, v in sorted((s, i, v) for i, (key, v, s) in enumerate(rows) if key == k)]
+        assert got[k] == (len(values), " ".join(values))
+
+
+def _events(spark, seed, n=300):
+    """Made-up events with many ties in time; a null state deletes."""
+    rnd = random.Random(seed)
+    rows = [(rnd.choice("aaab"), rnd.randint(0, 150), i, rnd.choice([None, "x", "x", "y"])) for i in range(n)]
+    df = spark.createDataFrame([(k, at(s), i, v) for k, s, i, v in rows] + [(None, at(0), n, "x")], "key string, ts timestamp, offset long, v string")
+    return rows, df.select("key", "ts", "offset", F.when(F.col("v").isNotNull(), F.struct("v")).alias("state"))
+
+
+def test_last_event_matches_loop(spark):
+    events, df = _events(spark, 3)
+    rnd = random.Random(4)
+    asked = [(i, rnd.choice(["a", "b", "c", None]), rnd.randint(-5, 160)) for i in range(200)]
+    rows = spark.createDataFrame([(i, k, at(s)) for i, k, s in asked], "id int, key string, ts timestamp")
+    got = {r["id"]: r["state"] and r["state"]["v"] for r in with_last_event(rows, df, "key", "ts", ["offset"], "state", chunk_rows=20).collect()}
+    assert len(got) == len(asked)
+    for i, key, s in asked:
+        before = [(t, o, v) for k, t, o, v in events if k == key and t <= s]
+        assert got[i] == (max(before)[2] if before else None)
+
+
+def test_state_periods_match_loop(spark):
+    events, df = _events(spark, 8)
+    got = sorted((r["key"], r["valid_from"], r["valid_to"], r["state"]["v"]) for r in state_periods(df, "key", "ts", ["offset"], "state", chunk_rows=20)
+                 .withColumns({c: F.unix_seconds(c) for c in ("valid_from", "valid_to")}).collect())
+    expected = []
+    for key in "ab":
+        last = {t: v for _, t, v in sorted((o, t, v) for k, t, o, v in events if k == key)}
+        state, since = None, None
+        for t, v in [*sorted(last.items()), (None, "the end")]:
+            if v != state:
+                if state is not None:
+                    expected.append((key, since, t, state))
+                state, since = v, t
+    assert got == expected
+
+
 def test_range_buckets_scale_with_rows_and_keep_running_sums_exact(spark):
     rnd = random.Random(9)
     rows = [(rnd.choice("ab"), rnd.randint(1, 5), rnd.randint(0, 100_000), o) for o in range(500)]
