@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -136,6 +137,25 @@ def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, doc_
                        chance(odds["text_codes"] + odds["meta_codes"] - prior).alias("quality_score"), chance(F.col("toxic_odds")).alias("toxic_score"), *also)
 
 
+def held_out_accuracy(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """How well each view and both together judge documents whose labels they never saw, by number of rounds.
+
+    A fifth of the labelled documents is kept from learning and calibration.
+    For each number of rounds from none: ``documents``, and the shares of the
+    good and of the bad ones that ``text_score``, ``meta_score`` and
+    ``quality_score`` judge rightly.
+    """
+    unseen = F.pmod(F.xxhash64("doc_id", F.lit("unseen")), F.lit(5)) == 0
+    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    reports = []
+    for turn in range(rounds + 1):
+        judged = score_quality(docs, known.where(~unseen), turn).join(known.where(unseen), "doc_id")
+        shares = [F.avg(F.when(F.col("quality") == label, ((F.col(f"{view}_score") >= 0.5) == (F.col("quality") == 1)).cast("int"))).alias(f"{view}_{name}")
+                  for view in ("text", "meta", "quality") for label, name in ((1, "good"), (0, "bad"))]
+        reports.append(judged.agg(F.lit(turn).alias("rounds"), F.count("*").alias("documents"), *shares))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality scores of all documents; ``keep`` is false where a bad or a toxic one is likelier."""
     scored = score_quality(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet"))

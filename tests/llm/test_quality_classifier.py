@@ -1,6 +1,6 @@
 import random
 
-from keyflow.llm.quality_classifier import score_quality
+from keyflow.llm.quality_classifier import held_out_accuracy, score_quality
 from keyflow.llm.toxic_wording import learn_wording
 
 
@@ -31,6 +31,17 @@ def test_held_out_accuracy(spark):
     assert right("meta_score") > 0.8
 
 
+def test_accuracy_by_rounds(spark):
+    rows = corpus(1200)
+    docs = spark.createDataFrame([r[:5] for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(r[0], r[5]) for r in rows[:600]] + [(None, 1), (3, None), (10**9, 1)], "doc_id long, quality int")
+    reports = held_out_accuracy(docs, labels, rounds=1).collect()
+    assert [r.rounds for r in reports] == [0, 1]
+    for r in reports:
+        assert 80 < r.documents < 160
+        assert min(r.quality_good, r.quality_bad, r.text_good, r.text_bad) > 0.9 and r.meta_good > 0.8
+
+
 def test_odd_tables(spark, make):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     docs = make([(1, None), (None, ""), (2, "x " * 50000), (2, "y"), (2, "y")])
