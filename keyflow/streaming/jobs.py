@@ -60,7 +60,7 @@ def start_inventory_totals(records: DataFrame, checkpoint: str, out: str,
     totals = (recs.filter(F.col("key").isNotNull())
               .groupBy(F.col("key").alias("product"))
               .agg(F.sum(int_or_zero("value")).cast("long").alias("total_quantity")))
-    return start_upserts(totals, checkpoint, out, available_now)
+    return start_upserts(totals, ["product"], checkpoint, out, available_now)
 
 
 def start_vacation_totals(records: DataFrame, checkpoint: str, out: str,
@@ -68,7 +68,7 @@ def start_vacation_totals(records: DataFrame, checkpoint: str, out: str,
     """Vacation days per employee id, upserted as records arrive."""
     topic, ddl = VACATIONS
     recs = _distinct(records.filter(F.col("topic") == topic), dedupe_within)
-    return start_upserts(sum_by_employee(typed_topic(recs, ddl)), checkpoint, out, available_now)
+    return start_upserts(sum_by_employee(typed_topic(recs, ddl)), ["employee_id"], checkpoint, out, available_now)
 
 
 def start_signup_first_names(records: DataFrame, checkpoint: str, out: str,
@@ -194,7 +194,7 @@ def _start_latest(rows: DataFrame, key: str, columns: list[str], order: tuple[st
     """
     row = F.struct(*columns, *order, deletes.alias(DELETED))
     last = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(row, F.struct(*order)).alias("_last"))
-    return start_upserts(last.select(key, "_last.*"), checkpoint, out, available_now)
+    return start_upserts(last.select(key, "_last.*"), [key], checkpoint, out, available_now)
 
 
 def late_records(query: StreamingQuery) -> int:

@@ -47,9 +47,9 @@ class VersionedTables:
                 out.append(int(n[2:]))
         return sorted(out)
 
-    def newest(self, spark: SparkSession, name: str) -> int:
-        """The number of the newest complete version, or -1 if there is none."""
-        return max(self._versions(spark, name), default=-1)
+    def newest(self, spark: SparkSession, name: str, before: int | None = None) -> int:
+        """The number of the newest complete version (below ``before``), or -1 if there is none."""
+        return max((v for v in self._versions(spark, name) if before is None or v < before), default=-1)
 
     def read(self, spark: SparkSession, name: str, batch_id: int, schema: str) -> DataFrame:
         """The newest version written by a batch before ``batch_id`` (empty if none)."""

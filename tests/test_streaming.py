@@ -11,7 +11,7 @@ from keyflow.plans.avro_records import Registry
 from keyflow.plans.text_topics import STATELESS_TOPIC
 from keyflow.streaming import jobs
 from keyflow.streaming.chunks import KeyedChunksStep, read_changelog, read_sum, read_text
-from keyflow.streaming.io import log_stream, read_upserts
+from keyflow.streaming.io import DELETED, UpsertSink, log_stream, read_upserts
 from keyflow.streaming.rollout import WaitingFramesStep
 
 SCHEMA = "topic string, partition int, offset long, ts timestamp, key string, value string"
@@ -151,6 +151,25 @@ def test_latest_by_key_stream_applies_deletes(spark, tmp_path):
     assert table == {"j": "6", "m": "7"}
 
 
+def test_snapshots_of_a_table(spark, tmp_path):
+    """Old batches are not read again; a batch that is run twice, or a snapshot cut short, changes nothing."""
+    path = str(tmp_path / "table")
+    sink = UpsertSink(path, ["k"], snapshot_every=2)
+    batches = [[("a", 1, False), ("b", 1, False)], [("b", 2, True), ("c", 2, False)], [("a", 3, False)], [("c", 4, True), ("d", 4, False)], [("b", 5, False)]]
+    frames = [spark.createDataFrame(rows, f"k string, v int, {DELETED} boolean") for rows in batches]
+    read = lambda: dict(tuple(r) for r in read_upserts(spark, path, ["k"]).collect())
+    tables = [{"a": 1, "b": 1}, {"a": 1, "c": 2}, {"a": 3, "c": 2}, {"a": 3, "d": 4}, {"a": 3, "d": 4, "b": 5}]
+    for i, table in enumerate(tables):
+        sink(frames[i], i)
+        assert read() == table
+        UpsertSink(path, ["k"], snapshot_every=2)(frames[i], i)
+        assert read() == table
+    files = read_upserts(spark, path, ["k"]).inputFiles()
+    assert any("_snapshots/table/v=3" in f for f in files)
+    (tmp_path / "table/_snapshots/table/v=4").mkdir()  # without its success marker
+    assert read() == tables[-1]
+
+
 def test_a_copy_that_lands_days_later_counts_once(spark, tmp_path):
     src, root = str(tmp_path / "src"), str(tmp_path)
     schema = spark.createDataFrame([], SCHEMA).schema
