@@ -215,3 +215,13 @@ def test_stream_time_with_small_chunks(spark):
     df = records(spark, [("k", "v", s) for s in (0, 86399, 1, 86400, 2, 5, 86500, 3)])
     out = flag_late(df, 10, 86400, chunk_rows=2)
     assert [r["offset"] for r in out.filter("late").orderBy("offset").collect()] == [4, 5, 7]
+
+
+def test_tasks_of_a_running_sum_are_not_merged(spark):
+    """Sorted rows take far more memory than their compressed shuffle, by whose size tasks are merged."""
+    log = spark.range(20_000).selectExpr("id % 50 AS key", "id AS ts", "1L AS v")
+    chunked = range_buckets(log, ["key"], "ts", target_rows=100)
+    out = running_aggregate(chunked, ["key"], ["ts"], "_chunk", {"n": ("sum", F.col("v"))}, distinct_on=["ts"])
+    tasks = out.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(r["count"] for r in tasks) == 20_000 and out.agg(F.max("n")).first()[0] == 400
