@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.running import range_buckets, ranks, running_aggregate, time_bucket
+from keyflow.operators.running import range_buckets, ranks, running_aggregate
 from keyflow.operators.windows import DEFAULT_GRACE_SECONDS, flag_late, window_start
 from keyflow.sources.logs import RECORD_ID, distinct_records, read_table
 
@@ -74,28 +74,25 @@ def scan_from_offset(spark: SparkSession, tables: str, reset: str = "earliest")
             .select("group_id", "topic", "partition", "offset", "ts", "key", "value"))
 
 
-OFFSET_CHUNK = 1 << 24
-
-
-def offset_chunk(offset: str) -> Column:
-    """A range of offsets, the same for every partition."""
-    return F.floor(F.col(offset) / F.lit(OFFSET_CHUNK)).cast("long")
-
-
 def unread_records(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each distinct ``start`` of a topic partition with ``unread``, the records at or after it."""
+    """Each distinct ``start`` of a topic partition with ``unread``, the records at or after it.
+
+    ``records`` may hold copies.  The end of each partition is ranked with the
+    starts: its rank is the number of all records.
+    """
     place = ["topic", "partition"]
+    ends = records.groupBy(*place).agg((F.max("offset") + 1).alias("offset"))
     marks = starts.select(*place, F.col("start").alias("offset")).filter(F.col("offset").isNotNull())
-    total = records.groupBy(*place).agg(F.count(F.lit(1)).alias("_total"))
-    return (ranks(records, marks, place, "offset", offset_chunk).join(total, place, "left")
-            .select(*place, F.col("offset").alias("start"), (F.coalesce("_total", F.lit(0)) - F.col("rank")).alias("unread")))
+    ranked = ranks(records, marks.unionByName(ends), place, "offset", once=True)
+    total = F.max("rank").over(Window.partitionBy(*place))
+    return ranked.select(*place, F.col("offset").alias("start"), (total - F.col("rank")).alias("unread"))
 
 
 def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
     """Records each group still has to read per topic partition, and its maximum."""
     pairs = group_pairs(spark, tables).select("group_id", "topic", "partition", "position")
     pairs = pairs.withColumn("start", F.coalesce("position", F.lit(-1)))
-    recs = _purchase_records(spark, tables, [])
+    recs = read_table(spark, tables, "purchase_log").select(*RECORD_ID)
     ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     out = (pairs.join(ends, ["topic", "partition"], "left")
            .join(unread_records(recs, pairs), ["topic", "partition", "start"], "left")
@@ -114,7 +111,7 @@ def reset_policy_start(spark: SparkSession, tables: str) -> DataFrame:
     starts at the first record, ``latest`` after the last, and ``none`` fails.
     """
     place = ["topic", "partition"]
-    recs = _purchase_records(spark, tables, [])
+    recs = read_table(spark, tables, "purchase_log").select(*RECORD_ID)
     ends = recs.groupBy(*place).agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"))
     committed = group_pairs(spark, tables).select("group_id", *place, "position")
     groups = committed.agg(F.collect_set("group_id").alias("_groups"))  # one row
@@ -142,8 +139,8 @@ def consumer_lag_history(spark: SparkSession, tables: str) -> DataFrame:
                .select("group_id", *place, "committed_offset", "commit_ts").distinct())
     recs = range_buckets(_purchase_records(spark, tables, ["ts"]), place, "offset")
     seen = running_aggregate(recs, place, ["offset"], "_chunk", {"seen_ts": ("max", F.col("ts"))})
-    there = ranks(seen, commits.withColumnRenamed("commit_ts", "seen_ts"), place, "seen_ts", lambda ts: time_bucket(ts, 3600), inclusive=True)
-    read = ranks(seen, commits.withColumnRenamed("committed_offset", "offset"), place, "offset", offset_chunk)
+    there = ranks(seen, commits.withColumnRenamed("commit_ts", "seen_ts"), place, "seen_ts", inclusive=True)
+    read = ranks(seen, commits.withColumnRenamed("committed_offset", "offset"), place, "offset")
     lags = (commits.join(there.select(*place, F.col("seen_ts").alias("commit_ts"), F.col("rank").alias("_there")), [*place, "commit_ts"])
             .join(read.select(*place, F.col("offset").alias("committed_offset"), F.col("rank").alias("_read")), [*place, "committed_offset"]))
     return (lags.groupBy("group_id", "topic", window_start("commit_ts", 3600).alias("hour_start"))
@@ -315,7 +312,7 @@ def start_offset_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     hours = hours.select(*place, "hour_start", F.min("_first").over(onwards).alias("offset"), F.sum("_n").over(onwards).alias("_later"),
                          F.sum("_n").over(Window.partitionBy(*place)).alias("_all"))
     records = F.col("_all") - F.col("rank")
-    return hours.join(ranks(recs, hours, place, "offset", offset_chunk), [*place, "offset"]).select(
+    return hours.join(ranks(recs, hours, place, "offset"), [*place, "offset"]).select(
         *place, "hour_start", F.col("offset").alias("start_offset"), records.alias("records"), (records - F.col("_later")).alias("older"))
 
 

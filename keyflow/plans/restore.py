@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.running import range_buckets, ranks, running_aggregate
-from keyflow.plans.monitoring import consumer_group_positions, offset_chunk
+from keyflow.plans.monitoring import consumer_group_positions
 from keyflow.session import scratch_path
 from keyflow.sources.logs import topic_scan
 
@@ -26,7 +26,7 @@ def write_restored_log(spark: SparkSession, tables: str, out: str) -> None:
      .write.partitionBy(*PLACE).parquet(f"{out}/records"))
 
     groups = consumer_group_positions(spark, tables).select("group_id", *PLACE, F.col("position").alias("offset"))
-    below = ranks(topic_scan(spark, tables, "purchase_log", columns=[]), groups, PLACE, "offset", offset_chunk)
+    below = ranks(topic_scan(spark, tables, "purchase_log", columns=[]), groups, PLACE, "offset")
     (groups.join(below, [*PLACE, "offset"]).select("group_id", *PLACE, F.col("offset").alias("old_position"), F.col("rank").alias("position"))
      .write.parquet(f"{out}/positions"))
 

@@ -12,6 +12,7 @@ from keyflow.operators.joins import eager_join_parts, interval_join
 from keyflow.operators.running import quantile_buckets, range_buckets, running_aggregate, time_bucket
 from keyflow.operators.transforms import branch_first_match, flat_map_records, merge_streams
 from keyflow.operators.windows import flag_late
+from keyflow.plans.monitoring import unread_records
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 ENVELOPE = "key string, value string, topic string, partition int, offset long, ts timestamp"
@@ -225,3 +226,12 @@ def test_tasks_of_a_running_sum_are_not_merged(spark):
     tasks = out.groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sum(r["count"] for r in tasks) == 20_000 and out.agg(F.max("n")).first()[0] == 400
+
+
+def test_unread_records_of_a_log_with_copies_and_wide_gaps(spark):
+    """Offsets may lie billions apart; copies count once, also at the position itself."""
+    offsets = [i * 10**10 for i in range(1, 101)]
+    log = spark.createDataFrame([("t", 0, o) for o in offsets + offsets[::3]], "topic string, partition int, offset long")
+    starts = spark.createDataFrame([("t", 0, -1), ("t", 0, 4 * 10**10), ("t", 0, 10**15), ("u", 0, 5)], "topic string, partition int, start long")
+    unread = {(r.topic, r.start): r.unread for r in unread_records(log, starts).collect()}
+    assert unread.items() >= {("t", -1): 100, ("t", 4 * 10**10): 97, ("t", 10**15): 0, ("u", 5): 0}.items()
