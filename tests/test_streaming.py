@@ -274,3 +274,12 @@ def test_frames_wait_for_their_schema(spark, tmp_path):
     step(batch(4, frames[:1]), 2)
     assert read("rejects", "reason") == {2: "unknown_schema", 3: "bad_body", 4: "bad_magic"}
     assert read("decoded", "offset").keys() == {0, 1, 40}
+
+
+def test_group_consumer_holds_no_record_ids_in_a_state_store(spark, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path)
+    land(spark, src, [(0, 1, 10, "apples", "5"), (0, 2, 11, "pears", "7"), (0, 1, 10, "apples", "5")])
+    schema = spark.createDataFrame([], SCHEMA).schema
+    run(jobs.start_group_consumer(log_stream(spark, src, schema, 1), "g", f"{root}/ck", f"{root}/groups"))
+    assert sorted(r.offset for r in spark.read.parquet(f"{root}/groups/group_id=g").collect()) == [1, 2]
+    assert not glob.glob(f"{root}/ck/state/*")
