@@ -44,7 +44,7 @@ class KeyedChunksStep:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = self.prepare(batch).withColumn("chunk", time_bucket("ts", HOUR)).withColumn("day", time_bucket("ts", 24 * HOUR))
-        days = [r.day for r in new.select("day").distinct().collect()]
+        days = [r.day for r in batch.select(time_bucket("ts", 24 * HOUR).alias("day")).distinct().collect()]
         earlier = self.tables.read_appended(spark, "records", batch_id, new.schema, "day", days)
         fresh = new.join(earlier.select(*RECORD_ID), list(RECORD_ID), "left_anti")
         touched = fresh.select(*CHUNK).distinct()
@@ -76,10 +76,12 @@ def read_text(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 def read_changelog(spark: SparkSession, out: str, sums: Sequence[str]) -> DataFrame:
     """Each record with its key, its own values and the key's running totals (``total_…``) up to it."""
-    rows = read_upserts(spark, f"{out}/updates", list(RECORD_ID))
+    # A batch writes all records of the hours that it touches, so an hour's last batch has its current rows.
+    here, batches = [*CHUNK, "_batch"], lambda name: spark.read.option("basePath", f"{out}/{name}").parquet(f"{out}/{name}/_batch=*")
+    rows = batches("updates")
     before = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     for name in sums:
-        hours = read_upserts(spark, f"{out}/{name}", CHUNK)
-        rows = rows.join(hours.select(*CHUNK, F.coalesce(F.sum(name).over(before), F.lit(0)).alias("_carried")), CHUNK)
+        hours = batches(name).groupBy(*CHUNK).agg(F.max_by(name, "_batch").alias(name), F.max("_batch").alias("_batch"))
+        rows = rows.join(hours.select(*here, F.coalesce(F.sum(name).over(before), F.lit(0)).alias("_carried")), here)
         rows = rows.withColumn(f"total_{name}", F.col(f"{name}_in_chunk") + F.col("_carried")).drop("_carried", f"{name}_in_chunk")
-    return rows.drop("chunk")
+    return rows.drop("chunk", "_batch")

@@ -283,3 +283,14 @@ def test_group_consumer_holds_no_record_ids_in_a_state_store(spark, tmp_path):
     run(jobs.start_group_consumer(log_stream(spark, src, schema, 1), "g", f"{root}/ck", f"{root}/groups"))
     assert sorted(r.offset for r in spark.read.parquet(f"{root}/groups/group_id=g").collect()) == [1, 2]
     assert not glob.glob(f"{root}/ck/state/*")
+
+
+def test_changelog_is_read_without_sorting_each_record_by_its_id(spark, tmp_path, capsys):
+    src, root = str(tmp_path / "src"), str(tmp_path)
+    land(spark, src, [(0, 1, 10, "apples", "5"), (0, 2, 11, "apples", "7")])
+    schema = spark.createDataFrame([], SCHEMA).schema
+    run(jobs.start_inventory_changelog(log_stream(spark, src, schema, 1), f"{root}/ck", f"{root}/state", f"{root}/log"))
+    log = read_changelog(spark, f"{root}/log", ["quantity"])
+    assert sorted(r.total_quantity for r in log.collect()) == [5, 12]
+    log.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
