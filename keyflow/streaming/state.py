@@ -70,10 +70,11 @@ class VersionedTables:
             fs.delete(old, True)
         return spark.read.schema(df.schema).parquet(path)
 
-    def append(self, name: str, batch_id: int, df: DataFrame, day_column: str) -> None:
-        """Write this batch's records of an append-only table, by day, in files of a sensible size."""
-        (df.hint("rebalance", day_column).write.mode("overwrite").partitionBy(day_column)
-         .parquet(f"{self.root}/{name}/batch={batch_id}"))
+    def append(self, name: str, batch_id: int, df: DataFrame, day_column: str) -> DataFrame:
+        """Write this batch's records of an append-only table, by day, in files of a sensible size; return them read back."""
+        path = f"{self.root}/{name}/batch={batch_id}"
+        df.hint("rebalance", day_column).write.mode("overwrite").partitionBy(day_column).parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def read_appended(self, spark: SparkSession, name: str, batch_id: int, schema: StructType, day_column: str,
                       days: Collection[int]) -> DataFrame:

@@ -285,6 +285,17 @@ def test_group_consumer_holds_no_record_ids_in_a_state_store(spark, tmp_path):
     assert not glob.glob(f"{root}/ck/state/*")
 
 
+def test_product_totals_hold_no_record_ids_in_a_state_store(spark, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for batch in ([(0, 1, 10, "apples", "5"), (0, 2, 11, "pears", "7")], [(0, 1, 10, "apples", "5"), (0, 3, 90_000, "apples", "1")], [(0, 4, 12, None, "5")]):
+        land(spark, src, batch)
+        run(jobs.start_inventory_totals(log_stream(spark, src, schema, 1), f"{root}/ck", f"{root}/totals"))
+    assert dict(tuple(r) for r in read_upserts(spark, f"{root}/totals", ["product"]).collect()) == {"apples": 6, "pears": 7}
+    assert spark.read.parquet(f"{root}/totals/_batch=1").count() == 1  # only the product that changed
+    assert not glob.glob(f"{root}/ck/state/*")
+
+
 def test_changelog_is_read_without_sorting_each_record_by_its_id(spark, tmp_path, capsys):
     src, root = str(tmp_path / "src"), str(tmp_path)
     land(spark, src, [(0, 1, 10, "apples", "5"), (0, 2, 11, "apples", "7")])
