@@ -272,3 +272,15 @@ def test_decoded_topics_are_written_by_status(spark, sf001, tmp_path):
     good, bad = avro_records.purchase_avro_ingest(spark, sf001), avro_records.purchase_frame_rejects(spark, sf001)
     assert stored.filter("status = 'ok'").select(*good.columns).exceptAll(good).count() == 0
     assert (stored.filter("status = 'ok'").count(), stored.filter("status <> 'ok'").count()) == (good.count(), bad.count())
+
+
+@pytest.mark.parametrize("job", [text_topics.key_stats, text_topics.tumbling_reduce])
+def test_reading_tasks_keep_no_set_of_records_to_find_copies(spark, tmp_path, capsys, job):
+    ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(topic, 0, o, ts, "k", v) for topic in (text_topics.AGGREGATIONS_TOPIC, text_topics.WINDOWING_TOPIC) for o, v in enumerate("abc")]
+    spark.createDataFrame(rows + rows, "topic string, partition int, offset long, ts timestamp, key string, value string").write.parquet(
+        str(tmp_path / "text_log.parquet"))
+    out = job(spark, str(tmp_path))
+    assert [(r["concatenation"], r["record_count"]) for r in out.collect()] == [("a b c", 3)]
+    out.explain()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*offset#", capsys.readouterr().out)
