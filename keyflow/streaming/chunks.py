Streamed changelogs: a batch is deduplicated once and its hours are stored once

Symptom: inventory_totals_changelog_streaming read each batch, and the earlier records of its days, several times over.
Evidence: over 454,500 purchase records the run read 6,897,677 rows and shuffled 118 MB, in 70 exchanges, 45 sorts and 16 merge joins. New records were worked out twice, and a full copy of the touched hours was written and read three times.
Fix: new records are appended first and read back; the hourly sums come from the updates just written; copies are only looked for among earlier records in the batch's range of offsets.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1744 -> 1122 s, shuffle 10.55 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 4.74 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8994 -> 5350 s, shuffle 63.29 -> 41.23 GB, spill 0.00 -> 0.00 GB, read 40.49 -> 29.69 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1909 -> 1242 s, shuffle 10.26 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 4.76 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -42,26 +42,24 @@ class KeyedChunksStep:
         self.prepare, self.sums, self.text, self.updates = prepare, list(sums), text, updates
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = self.prepare(batch).withColumn("chunk", time_bucket("ts", HOUR)).withColumn("day", time_bucket("ts", 24 * HOUR))
-        days = [r.day for r in batch.select(time_bucket("ts", 24 * HOUR).alias("day")).distinct().collect()]
-        earlier = self.tables.read_appended(spark, "records", batch_id, new.schema, "day", days)
-        fresh = new.join(earlier.select(*RECORD_ID), list(RECORD_ID), "left_anti")
-        touched = fresh.select(*CHUNK).distinct()
-        hours = (earlier.join(touched, CHUNK, "left_semi").withColumn("is_new", F.lit(False))
-                 .unionByName(fresh.withColumn("is_new", F.lit(True))))
-        hours = self.tables.write("hours", batch_id, hours)
-
+        day = time_bucket("ts", 24 * HOUR)
+        new = self.prepare(batch).withColumn("chunk", time_bucket("ts", HOUR)).withColumn("day", day)
+        earlier, known = self.tables.read_earlier("records", batch_id, batch.withColumn("day", day), new.schema)
+        fresh = self.tables.append("records", batch_id, new.join(known.select(*RECORD_ID), list(RECORD_ID), "left_anti"), "day")
+        hours = earlier.join(fresh.select(*CHUNK).distinct(), CHUNK, "left_semi").unionByName(fresh)
+        if self.text or not self.updates:  # else only the updates are made from them
+            hours = self.tables.write("hours", batch_id, hours)
+        summed = hours
         if self.updates:
             upto = Window.partitionBy(*CHUNK).orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
             rows = hours.select(*RECORD_ID, *CHUNK, *self.sums, *[F.sum(c).over(upto).cast("long").alias(f"{c}_in_chunk") for c in self.sums])
             UpsertSink(f"{self.out}/updates")(rows, batch_id)
+            summed = batch.sparkSession.read.schema(rows.schema).parquet(f"{self.out}/updates/_batch={batch_id}")
         for name in self.sums:
-            UpsertSink(f"{self.out}/{name}")(hours.groupBy(*CHUNK).agg(F.sum(name).cast("long").alias(name)), batch_id)
+            UpsertSink(f"{self.out}/{name}")(summed.groupBy(*CHUNK).agg(F.sum(name).cast("long").alias(name)), batch_id)
         if self.text:
             joined = F.expr(JOIN_TEXT.format(self.text, ", ".join(ARRIVAL_ORDER)))
             UpsertSink(f"{self.out}/{self.text}")(hours.groupBy(*CHUNK).agg(joined.alias(self.text)), batch_id)
-        self.tables.append("records", batch_id, hours.filter("is_new").drop("is_new"), "day")
 
 
 def read_sum(spark: SparkSession, out: str, name: str) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -87,3 +88,17 @@ class VersionedTables:
             return spark.createDataFrame([], schema)
         df = spark.read.schema(StructType(schema.fields).add("batch", "long")).option("basePath", str(p)).parquet(f"{self.root}/{name}/batch=*")
         return df.filter((df["batch"] < batch_id) & df[day_column].isin(list(days))).select(*schema.names)
+
+    def read_earlier(self, name: str, batch_id: int, batch: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+        """Appended records of the days of ``batch``, and those among them that a record of it can be a copy of.
+
+        ``batch`` has ``day`` and ``offset``.  A copy has the time and the offset of
+        its record, so files that hold only other offsets are skipped in the search
+        for copies.  Before anything is appended, the batch is not read.
+        """
+        spark = batch.sparkSession
+        fs, p = self._fs(spark, f"{self.root}/{name}")
+        extent = [F.collect_set("day"), F.min("offset"), F.max("offset")]
+        days, first, last = batch.select("day", "offset").agg(*extent).first() if fs.exists(p) else ([], None, None)
+        earlier = self.read_appended(spark, name, batch_id, schema, "day", days)
+        return earlier, earlier.filter(F.col("offset").between(first, last))

@@ -81,6 +81,26 @@ def test_replayed_batches_give_the_same_output(spark, tmp_path):
     assert first == read() == {(0, 1): 2, (1, 2): 6, (1, 1): 9}
 
 
+def test_changelog_prepares_each_record_once(spark, tmp_path):
+    """The second batch has a late record, and one with a known place but another value, which does not count."""
+    prepared = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def quantity(value):
+        prepared.add(1)
+        return int(value)
+
+    prepare = lambda batch: batch.select("topic", "partition", "offset", "ts", "key", quantity("value").alias("quantity")).distinct()
+    step = KeyedChunksStep(str(tmp_path / "state"), str(tmp_path / "out"), prepare, ["quantity"], updates=True)
+    row = lambda p, o, s, v: ("inventory_purchases", p, o, BASE + dt.timedelta(seconds=s), "apples", v)
+    for i, rows in enumerate([[row(0, 1, 10, "1"), row(0, 2, 20, "2"), row(1, 7, 90_000, "3")], [row(0, 3, 5, "4"), row(0, 2, 20, "9")]]):
+        step(spark.createDataFrame(rows, SCHEMA), i)
+    log = read_changelog(spark, str(tmp_path / "out"), ["quantity"]).collect()
+    assert {(r.partition, r.offset): r.total_quantity for r in log} == {(0, 3): 4, (0, 1): 5, (0, 2): 7, (1, 7): 10} and len(log) == 4
+    assert dict(map(tuple, read_sum(spark, str(tmp_path / "out"), "quantity").collect())) == {"apples": 10}
+    assert prepared.value == 5
+
+
 def test_key_stats_follow_record_time(spark, tmp_path):
     """A late record, a copy that lands after a restart, an emoji and an empty value."""
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
