@@ -101,6 +101,26 @@ def test_changelog_prepares_each_record_once(spark, tmp_path):
     assert prepared.value == 5
 
 
+def test_group_consumer_reads_a_first_batch_once(spark, tmp_path):
+    """The second batch has a copy from the first, a record before all others, and one without key and value."""
+    read, src, out = spark.sparkContext.accumulator(0), str(tmp_path / "src"), str(tmp_path / "out")
+
+    @F.udf("string")
+    def seen(value):
+        read.add(1)
+        return value
+
+    first, counts = [(0, 5, 10, "a", "1"), (0, 6, 20, "a", "2"), (1, 9, 90_000, "b", "3")], []
+    for rows in (first, [first[1], (0, 2, 20, "a", "4"), (1, 10, 15, None, None)]):
+        land(spark, src, rows)
+        stream = log_stream(spark, src, spark.createDataFrame([], SCHEMA).schema, 1).withColumn("value", seen("value"))
+        run(jobs.start_group_consumer(stream, "g", str(tmp_path / "ck"), out))
+        counts.append(read.value)
+    got = spark.read.parquet(f"{out}/group_id=g").select("partition", "offset", "key", "value").collect()
+    assert sorted(got, key=lambda r: r[:2]) == [(0, 2, "a", "4"), (0, 5, "a", "1"), (0, 6, "a", "2"), (1, 9, "b", "3"), (1, 10, None, None)]
+    assert counts[0] == 3
+
+
 def test_key_stats_follow_record_time(spark, tmp_path):
     """A late record, a copy that lands after a restart, an emoji and an empty value."""
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
