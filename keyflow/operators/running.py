Lag history ranks commits among the records once; running totals shuffle less

Symptom: consumer_lag_history shuffled five times as much as it read.
Evidence: over 4,545,000 purchase records (0.05 GB) it wrote 266 MB of shuffle data and read 641 MB, at 1,175 CPU seconds per GB. All records were shuffled eight times: to remove copies, for three running results, for the chunk totals of each, and once more because one of them needs fewer columns.
Fix: the end of a partition at a commit is found as the smallest later offset, so that ends and committed offsets are ranked in one pass. Running aggregates without copies add up chunk totals before the shuffle instead of after it.
Effect: at 1 GB of input CPU 1369 -> 1110 s, shuffle 2.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 470 -> 504 MB; at 6 GB of input CPU 6860 -> 4918 s, shuffle 17.28 -> 10.84 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.66 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 1408 -> 1282 s, shuffle 2.76 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 470 -> 504 MB.

@@ -103,15 +103,17 @@ def running_aggregate(df: DataFrame, by: Iterable[str], order: Iterable[str],
     by = list(by)
     order = list(order)
     chunk_col = F.col(chunk) if isinstance(chunk, str) else chunk
-    d = df.withColumn("_rk_chunk", chunk_col)
+    chunked = df.withColumn("_rk_chunk", chunk_col)
     keys = [*by, "_rk_chunk"]
-    d = d.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    d = chunked.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     if distinct_on is not None:
         d = d.distinct()
-    for name, (_, expr) in measures.items():
-        d = d.withColumn(f"_rk_in_{name}", expr)
+    inputs = {f"_rk_in_{name}": expr for name, (_, expr) in measures.items()}
+    # Totals are added up before the shuffle, unless copies must be removed first.
+    source = chunked if distinct_on is None else d
+    d = d.withColumns(inputs)
 
-    chunk_totals = d.groupBy(*keys).agg(
+    chunk_totals = source.withColumns(inputs).groupBy(*keys).agg(
         *[_AGG[kind](f"_rk_in_{name}").alias(f"_rk_tot_{name}")
           for name, (kind, _) in measures.items()])
     earlier = Window.partitionBy(*by).orderBy("_rk_chunk").rowsBetween(

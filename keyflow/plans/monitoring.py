@@ -19,6 +19,8 @@ from keyflow.operators.windows import DEFAULT_GRACE_SECONDS, flag_late, window_s
 from keyflow.sources.logs import RECORD_ID, distinct_records, read_table
 
 DEFAULT_RETENTION_MS = 168 * 3600 * 1000
+#: An offset after every record.
+PAST_ALL = 2**63 - 1
 RETENTION_AS_OF = dt.datetime(2026, 3, 30, tzinfo=dt.timezone.utc)
 
 
@@ -130,21 +132,28 @@ def consumer_lag_history(spark: SparkSession, tables: str) -> DataFrame:
     """Each group's largest lag per topic and hour, over the commits it made then.
 
     At the time of a commit the partition ended before the first record that is
-    later than the commit.  The largest record time seen so far never falls
-    along the offsets, so those records are counted by comparing it with the
-    commit time; the records below the committed offset are counted likewise.
+    later than the commit: read backwards in time, the smallest offset so far.
+    That end and the committed offset are then ranked among the records, and the
+    lag is the difference of their ranks.
     """
     place = ["topic", "partition"]
     commits = (read_table(spark, tables, "group_offsets").filter("committed_offset <> -1")
                .select("group_id", *place, "committed_offset", "commit_ts").distinct())
-    recs = range_buckets(_purchase_records(spark, tables, ["ts"]), place, "offset")
-    seen = running_aggregate(recs, place, ["offset"], "_chunk", {"seen_ts": ("max", F.col("ts"))})
-    there = ranks(seen, commits.withColumnRenamed("commit_ts", "seen_ts"), place, "seen_ts", inclusive=True)
-    read = ranks(seen, commits.withColumnRenamed("committed_offset", "offset"), place, "offset")
-    lags = (commits.join(there.select(*place, F.col("seen_ts").alias("commit_ts"), F.col("rank").alias("_there")), [*place, "commit_ts"])
-            .join(read.select(*place, F.col("offset").alias("committed_offset"), F.col("rank").alias("_read")), [*place, "committed_offset"]))
+    recs = _purchase_records(spark, tables, ["ts"])
+    commits = commits.withColumn("_back", -F.unix_micros("commit_ts"))
+    backwards = recs.select(*place, (-F.unix_micros("ts")).alias("_back"), "offset")
+    rows = backwards.unionByName(commits.select(*place, "_back").distinct(), allowMissingColumns=True)
+    # Commits have no offset, so they come before the records of their time, which are not later.
+    later = running_aggregate(range_buckets(rows, place, "_back", spread=backwards), place, ["_back", "offset"], "_chunk",
+                              {"_end": ("min", F.col("offset"))})
+    ends = later.filter(F.col("offset").isNull()).select(*place, "_back", F.coalesce("_end", F.lit(PAST_ALL)).alias("_end"))
+    bound = lambda offset, sign: F.struct(F.col(offset).alias("offset"), F.lit(sign).alias("_sign"))
+    bounds = (commits.join(ends, [*place, "_back"])
+              .select(*commits.columns, F.inline(F.array(bound("committed_offset", -1), bound("_end", 1)))))
+    lags = (bounds.join(ranks(recs, bounds, place, "offset"), [*place, "offset"])
+            .groupBy("group_id", *place, "committed_offset", "commit_ts").agg(F.sum(F.col("rank") * F.col("_sign")).alias("_lag")))
     return (lags.groupBy("group_id", "topic", window_start("commit_ts", 3600).alias("hour_start"))
-            .agg(F.max(F.greatest(F.col("_there") - F.col("_read"), F.lit(0))).alias("records_lag_max"), F.count(F.lit(1)).alias("commits")))
+            .agg(F.max(F.greatest("_lag", F.lit(0))).alias("records_lag_max"), F.count(F.lit(1)).alias("commits")))
 
 
 def traffic_rates(spark: SparkSession, tables: str, window_seconds: int = 3600) -> DataFrame:

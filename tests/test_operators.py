@@ -235,3 +235,12 @@ def test_unread_records_of_a_log_with_copies_and_wide_gaps(spark):
     starts = spark.createDataFrame([("t", 0, -1), ("t", 0, 4 * 10**10), ("t", 0, 10**15), ("u", 0, 5)], "topic string, partition int, start long")
     unread = {(r.topic, r.start): r.unread for r in unread_records(log, starts).collect()}
     assert unread.items() >= {("t", -1): 100, ("t", 4 * 10**10): 97, ("t", 10**15): 0, ("u", 5): 0}.items()
+
+
+def test_running_totals_shuffle_each_row_once(spark, capsys):
+    rows = spark.createDataFrame([("a", 1, 5, "x"), ("a", 2, None, "y"), ("a", 12, 7, "z"), ("b", 3, 1, None)], "key string, at int, v int, note string")
+    out = running_aggregate(rows, ["key"], ["at"], F.floor(F.col("at") / 10), {"total": ("sum", F.col("v"))})
+    out.explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 1
+    assert sorted((r["key"], r["at"], r["note"], r["total"]) for r in out.collect()) == [
+        ("a", 1, "x", 5), ("a", 2, "y", 5), ("a", 12, "z", 12), ("b", 3, None, 1)]
